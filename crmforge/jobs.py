@@ -514,3 +514,146 @@ def change_order(spark: SparkSession, folder: str) -> DataFrame:
     """Won and ongoing export deals in change order, cut into pages of 200."""
     from crmforge.operators.ordering import change_order as order_feeds
     return order_feeds(_export(spark, folder))
+
+
+# ---------------------------------------------------------------- per-resource sync steps
+
+def _resource_sync(spark: SparkSession, folder: str, step: str):
+    from crmforge.plans.resource_sync import ResourceSync
+    from crmforge.session import new_work_dir
+    return ResourceSync(spark, _landing(spark, folder), new_work_dir(spark, step))
+
+
+def sync_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every run's users; the users dimension. A reached bad flag fails."""
+    return normalize.enforce(_resource_sync(spark, folder, "sync-users").snapshot("users"), "users")
+
+
+def sync_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims_only(_resource_sync(spark, folder, "sync-products").snapshot("products"))
+
+
+def sync_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims_only(_resource_sync(spark, folder, "sync-sources").snapshot("sources"))
+
+
+def sync_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims_only(_resource_sync(spark, folder, "sync-campaigns").snapshot("campaigns"))
+
+
+def sync_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims_only(_resource_sync(spark, folder, "sync-organizations").snapshot("organizations"))
+
+
+def sync_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    return _dims_only(_resource_sync(spark, folder, "sync-contacts").snapshot("contacts"))
+
+
+def sync_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both deal feeds of every run where both landed usably."""
+    return _resource_sync(spark, folder, "sync-deals").deals()
+
+
+def sync_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """Land pipelines and their stage lists; the stage dimension. A bad position fails."""
+    return normalize.enforce(_resource_sync(spark, folder, "sync-funnels").funnels(),
+                             "pipeline_stages")
+
+
+# ---------------------------------------------------------------- runs over stored state
+
+_APPLIED: dict[tuple, object] = {}
+
+
+def _input_signature(folder: str) -> tuple:
+    import os
+    sig = [folder]
+    for name in ("api_pages", "sync_log"):
+        path = f"{folder.rstrip('/')}/{name}.parquet"
+        try:
+            st = os.stat(path)
+            sig.append((name, st.st_mtime_ns, st.st_size))
+        except OSError:
+            sig.append((name, None, None))
+    return tuple(sig)
+
+
+def applied_store(spark: SparkSession, folder: str, only_first: bool = False):
+    """A store with the folder's landed runs applied in order (all, or the first).
+
+    Within one process the applied store of an unchanged folder is reused.
+    """
+    from crmforge.plans.store import Store
+    from crmforge.plans.sync import SyncRunner
+    from crmforge.session import checkpoint_root, new_work_dir
+    key = (checkpoint_root(spark), only_first) + _input_signature(folder)
+    if key in _APPLIED:
+        return _APPLIED[key]
+    store = Store(spark, new_work_dir(spark, "sync-first" if only_first else "sync"))
+    store.seed(read_table(spark, folder, "sync_log"))
+    SyncRunner(store, _landing(spark, folder)).apply_pending(only_first=only_first)
+    _APPLIED[key] = store
+    return store
+
+
+def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal fact after applying every landed run in order."""
+    store = applied_store(spark, folder)
+    return store.deals(store.current_state())
+
+
+def sync_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal fact after applying the earliest landed run to empty state."""
+    store = applied_store(spark, folder, only_first=True)
+    return store.deals(store.current_state())
+
+
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: outcome, failed top-level chains, bad values, failed children, volume."""
+    store = applied_store(spark, folder)
+    return store.effective_journal().select(
+        "run_at", "status", "failed_top", "bad_values", "failed_children", "n_records")
+
+
+def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log: rows found before, then one row per applied run."""
+    return applied_store(spark, folder).sync_log()
+
+
+def sync_deal_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal-product bridge after applying every landed run."""
+    store = applied_store(spark, folder)
+    return store.table(store.current_state(), "deal_products")
+
+
+# ---------------------------------------------------------------- write modes
+
+def upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts after upserting each run's batch in clock order.
+
+    Upserting batches in order (each resolved to its last arrival) leaves,
+    for every key, the row of its last arrival over all batches, so the
+    result is computed as one last-arrival aggregation.
+    """
+    rec = _landing(spark, folder).records
+    contacts = rec.filter((F.col("resource") == "contacts") & F.col("id").isNotNull()).select(
+        "id", jsonx.as_text(jsonx.field("item", "name")).alias("name"),
+        jsonx.as_text(jsonx.field("item", "job_title")).alias("job_title"),
+        F.col("run_at").alias("synced_at"), "run_at", "page_no", "position")
+    return raw.latest(contacts, ["id"], raw.ORDER, ["id", "name", "job_title", "synced_at"])
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed deal-product pair with the run that first stored it."""
+    land = _landing(spark, folder)
+    pairs = extract.product_deal_fanout(land.records, land.chains)
+    return pairs.groupBy("deal_id", "product_id").agg(F.min("run_at").alias("first_run_at"))
+
+
+def full_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """The ongoing-deal snapshot of the latest run alone."""
+    land = _landing(spark, folder)
+    latest = land.pages.agg(F.max("run_at").alias("_latest"))
+    ongoing = land.records.filter((F.col("resource") == "deals_ongoing") & F.col("id").isNotNull())
+    return (ongoing.join(latest, ongoing["run_at"] == latest["_latest"], "inner")
+            .select("id", "run_at").distinct())
