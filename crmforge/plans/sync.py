@@ -144,10 +144,17 @@ class SyncRunner:
     def _arrivals(self) -> DataFrame:
         return self.spark.read.schema(ARRIVAL_SCHEMA).parquet(self.arrivals_path)
 
-    def _extract(self, epoch: int) -> None:
-        """Write every run's records once, partitioned by run."""
+    def _extract(self, epoch: int, since=None) -> None:
+        """Write the records of every run to apply once, partitioned by run.
+
+        A run's records depend on its own pages only, so runs before
+        ``since`` are not read.
+        """
         self.arrivals_path = f"{self.store.root}/arrivals-e{epoch}"
-        (extract_arrivals(self.landing).repartition("run_key", "kind")
+        landing = self.landing
+        if since is not None:
+            landing = Landing(self.landing.pages.filter(F.col("run_at") >= F.lit(since)))
+        (extract_arrivals(landing).repartition("run_key", "kind")
          .write.partitionBy("run_key").parquet(self.arrivals_path))
 
     # ------------------------------------------------------------------
@@ -173,7 +180,7 @@ class SyncRunner:
         epoch = self.store.next_epoch() if epoch is None else epoch
         rows = []
         if todo:
-            self._extract(epoch)
+            self._extract(epoch, since)
         self.landing.records.unpersist()
         self.landing.chains.unpersist()
         for info in todo:
@@ -181,8 +188,21 @@ class SyncRunner:
             rows.append(row)
             if row["status"] == "ok":
                 state = row["state"]
+        if rows:
+            if any(r["status"] == "ok" for r in rows):
+                self.finish_state(state)
+            # The journal rows are written last: they publish the runs.
+            self.store.append_journal(rows)
         return rows
 
+    def finish_state(self, state: str) -> None:
+        """Tables rebuilt from scratch by every run, written for the newest state only."""
+        store = self.store
+        deal_fact = store.deals(state)
+        normalize.deal_contacts(store.raw(state, "raw_deals"), deal_fact, store.dim(state, "contacts")) \
+            .write.parquet(f"{state}/deal_contacts")
+        normalize.deal_metrics(deal_fact).write.parquet(f"{state}/deal_metrics")
+
     # ------------------------------------------------------------------
     def apply_run(self, prev: str | None, info: RunInfo, epoch: int) -> dict:
         store, spark = self.store, self.spark
@@ -260,20 +280,15 @@ class SyncRunner:
             message = f"{bad} value(s) do not cast"
 
         if status == "ok":
-            deal_fact = store.deals(out)
-            contacts = normalize.deal_contacts(r["raw_deals"], deal_fact, d["contacts"])
-            contacts.write.parquet(f"{out}/deal_contacts")
+            # The product bridge only grows, so every published state keeps its own copy.
             grown = merge.insert_if_absent(
                 store.table(prev, "deal_products"),
-                normalize.bridge_pairs(r["raw_deal_products"], deal_fact, d["products"]),
+                normalize.bridge_pairs(r["raw_deal_products"], store.deals(out), d["products"]),
                 ["deal_id", "product_id"])
             grown.write.parquet(f"{out}/deal_products")
-            normalize.deal_metrics(deal_fact).write.parquet(f"{out}/deal_metrics")
 
         row = {"run_at": info.run_at, "epoch": epoch, "status": status, "error_message": message,
                "state": out if status == "ok" else None, "failed_top": info.failed_top,
                "bad_values": int(bad), "failed_children": info.failed_children,
                "n_records": info.n_records}
-        # The journal row is written last: it publishes the run.
-        store.append_journal([row])
         return row

@@ -51,6 +51,12 @@ def chain_key_equal(left: DataFrame, right: DataFrame, cols=CHAIN) -> Column:
     return cond
 
 
+def _lacks_id(item: Column) -> Column:
+    """A record whose id is missing or JSON null."""
+    ident = jsonx.field(item, "id")
+    return ident.isNull() | F.is_variant_null(ident)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse every landed page row.
 
@@ -88,8 +94,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         version.alias("version"),
         items.alias("items"),
         F.coalesce(F.size(items), F.lit(0)).alias("n_items"),
-        F.coalesce(F.size(F.filter(items, lambda x: jsonx.as_text(jsonx.field(x, "id")).isNull())),
-                   F.lit(0)).alias("n_no_id"),
+        F.coalesce(F.size(F.filter(items, _lacks_id)), F.lit(0)).alias("n_no_id"),
     )
 
 
