@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crmforge.operators import extract
+from crmforge.session import prepare
 from crmforge.sources import pages as P
 
 PAGE_COLUMNS = ["run_at", "resource", "scope_id", "page_no", "body", "error", "landed_at"]
@@ -21,6 +22,7 @@ class Landing:
     """Frames derived from a set of landed pages, built lazily once each."""
 
     def __init__(self, pages: DataFrame):
+        prepare(pages.sparkSession)
         self.pages = pages.select(*PAGE_COLUMNS)
 
     @classmethod

@@ -21,6 +21,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON objects with a repeated key resolve to the key's last value, as
+    # Python's json module does; without this a variant parse rejects them.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -44,12 +47,13 @@ def build_session(master: str | None = None, app_name: str = "crmforge",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the UTC and AQE settings to an existing session.
+    """Apply the UTC, JSON and AQE settings to an existing session.
 
     ANSI mode is left as the session has it: the jobs never rely on a cast
     raising, they test validity explicitly.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.adaptive.enabled", "true") != "true":
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     return spark

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crmforge.functions import casts, jsonx
 from crmforge.functions.clock import whole_second
 from crmforge.operators.merge import first_arrival_per_key
+from crmforge.session import prepare
 
 WON_WINDOW_DAYS = 366
 CHANGE_OVERLAP_HOURS = 1
@@ -27,6 +28,7 @@ def parse_lines(export: DataFrame) -> DataFrame:
     Adds ``problem`` (``empty``, ``unparseable``, ``no_id`` or NULL),
     ``item`` (the deal as a variant) and ``id``.
     """
+    prepare(export.sparkSession)
     rec = F.col("record")
     doc = jsonx.parse_doc(rec)
     first = F.regexp_extract(rec, r"^\s*(\S)", 1)
