@@ -97,8 +97,9 @@ class LandedModel:
 
 
 def _landing(spark: SparkSession, folder: str) -> Landing:
+    from crmforge.session import new_work_dir
     prepare(spark)
-    return Landing.read(spark, folder)
+    return Landing.read(spark, folder, new_work_dir(spark, "landing"))
 
 
 def _model(spark: SparkSession, folder: str) -> LandedModel:

@@ -19,15 +19,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Frames derived from a set of landed pages, built lazily once each."""
+    """Frames derived from a set of landed pages, built lazily once each.
 
-    def __init__(self, pages: DataFrame):
+    With a ``work_dir``, the chain table and the records of complete chains
+    are written there the first time they are needed and read back, so a
+    job that derives many tables from them parses the landed bodies once
+    instead of once per derived table (a written table also cuts lineage).
+    """
+
+    def __init__(self, pages: DataFrame, work_dir: str | None = None):
         prepare(pages.sparkSession)
         self.pages = pages.select(*PAGE_COLUMNS)
+        self.work_dir = work_dir
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Landing:
-        return cls(read_table(spark, folder, "api_pages"))
+    def read(cls, spark: SparkSession, folder: str, work_dir: str | None = None) -> Landing:
+        return cls(read_table(spark, folder, "api_pages"), work_dir)
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        if self.work_dir is None:
+            return df
+        path = f"{self.work_dir}/{name}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -39,11 +53,11 @@ class Landing:
 
     @cached_property
     def chains(self) -> DataFrame:
-        return P.page_chains(self.parsed, self.summary)
+        return self._kept(P.page_chains(self.parsed, self.summary), "chains")
 
     @cached_property
     def records(self) -> DataFrame:
-        return P.complete_records(self.parsed, self.chains)
+        return self._kept(P.complete_records(self.parsed, self.chains), "records")
 
     @cached_property
     def stage_fanout(self) -> DataFrame:

@@ -27,6 +27,7 @@ reads only its own partition.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,6 +139,8 @@ class SyncRunner:
     def __init__(self, store: Store, landing: Landing):
         self.store = store
         self.spark: SparkSession = store.spark
+        if landing.work_dir is None:
+            landing = Landing(landing.pages, f"{store.root}/landing-{uuid.uuid4().hex[:8]}")
         self.landing = landing
         self.arrivals_path: str | None = None
 
@@ -153,7 +156,8 @@ class SyncRunner:
         self.arrivals_path = f"{self.store.root}/arrivals-e{epoch}"
         landing = self.landing
         if since is not None:
-            landing = Landing(self.landing.pages.filter(F.col("run_at") >= F.lit(since)))
+            landing = Landing(self.landing.pages.filter(F.col("run_at") >= F.lit(since)),
+                              f"{self.store.root}/landing-e{epoch}")
         (extract_arrivals(landing).repartition("run_key", "kind")
          .write.partitionBy("run_key").parquet(self.arrivals_path))
 
@@ -161,10 +165,6 @@ class SyncRunner:
     def apply_pending(self, only_first: bool = False, since=None, epoch: int | None = None) -> list[dict]:
         """Apply every landed run not yet in the journal (or, with ``since``,
         every run at or after it again), oldest first."""
-        # Chains and records feed both the run summaries and the extraction;
-        # keep them for the preparation only.
-        self.landing.chains.persist()
-        self.landing.records.persist()
         infos = run_infos(self.landing)
         if only_first:
             infos = infos[:1]
@@ -181,8 +181,6 @@ class SyncRunner:
         rows = []
         if todo:
             self._extract(epoch, since)
-        self.landing.records.unpersist()
-        self.landing.chains.unpersist()
         for info in todo:
             row = self.apply_run(state, info, epoch)
             rows.append(row)

@@ -121,7 +121,7 @@ class RawDealStream:
         self.landed.add(batch, batch_id)
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         pages = self.landed.pages().filter(F.col("run_at").isin(*touched))
-        arrivals = raw.deal_arrivals(Landing(pages).records).withColumn(
+        arrivals = raw.deal_arrivals(Landing(pages, f"{self.root}/landing/{tag}").records).withColumn(
             "run_key", F.format_string("%017d", F.unix_micros("run_at")))
         arrivals.drop("run_at").write.parquet(f"{self.root}/arrivals/batch={tag}")
         manifest = self.spark.createDataFrame([(run_key(t), tag) for t in touched],
