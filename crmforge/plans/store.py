@@ -205,18 +205,25 @@ class Store:
         return 0 if got is None else int(got) + 1
 
     # ------------------------------------------------------------ tables
+    def _partitioned(self, path: str, schema: T.StructType) -> DataFrame:
+        """One reader per written folder, so its file listing is done once."""
+        cache = self.__dict__.setdefault("_readers", {})
+        if path not in cache:
+            cache[path] = self.spark.read.schema(schema).parquet(path)
+        return cache[path]
+
     def raw(self, state: str | None, table: str) -> DataFrame:
         cols = RAW_TABLES[table]
         if state is None:
             return self.spark.createDataFrame([], RAW_SCHEMA).select(*cols)
-        return (self.spark.read.schema(RAW_SCHEMA).parquet(f"{state}/raw")
+        return (self._partitioned(f"{state}/raw", RAW_SCHEMA)
                 .filter(F.col("table") == table).select(*cols))
 
     def dim(self, state: str | None, table: str, with_bad: bool = False) -> DataFrame:
         cols = DIM_TABLES[table] + (["bad_values"] if with_bad else [])
         if state is None:
             return self.spark.createDataFrame([], DIM_SCHEMA).select(*cols)
-        return (self.spark.read.schema(DIM_SCHEMA).parquet(f"{state}/dims")
+        return (self._partitioned(f"{state}/dims", DIM_SCHEMA)
                 .filter(F.col("table") == table).select(*cols))
 
     def deals(self, state: str | None, with_bad: bool = False) -> DataFrame:

@@ -30,7 +30,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,18 +258,24 @@ class SyncRunner:
         for table, df in dims.items():
             part = conform(df, DIM_SCHEMA, table)
             dims_all = part if dims_all is None else dims_all.unionByName(part)
-        dims_all.write.partitionBy("table").parquet(f"{out}/dims")
+        dims_check = Observation("dims")
+        dims_all = dims_all.observe(dims_check, F.sum("bad_values").alias("bad"))
 
-        d = {t: store.dim(out, t) for t in dims}
+        # Dimension keys are the raw keys, so the fact needs only the raw tables
+        # and can be written while the dimensions are.
+        stage_keys = r["raw_pipeline_stages"].filter(F.col("pipeline_id").isNotNull()).join(
+            r["raw_pipelines"].select(F.col("id").alias("pipeline_id")), "pipeline_id", "left_semi")
         fields = normalize.deal_fields(r["raw_deals"])
-        fresh = normalize.deals(normalize.admitted(fields, d["pipeline_stages"]), d["users"],
-                                d["sources"], d["campaigns"], d["organizations"])
-        deals = merge.upsert(store.deals(prev, with_bad=True), fresh, ["id"])
+        fresh = normalize.deals(normalize.admitted(fields, stage_keys), r["raw_users"],
+                                r["raw_sources"], r["raw_campaigns"], r["raw_organizations"])
+        # Stored rows passed their checks, so the sum over the new table is the
+        # sum over this run's admitted deals.
+        deals_check = Observation("deals")
+        deals = merge.upsert(store.deals(prev, with_bad=True), fresh, ["id"]).observe(
+            deals_check, F.sum("bad_values").alias("bad"))
+        dims_all.write.partitionBy("table").parquet(f"{out}/dims")
         deals.write.parquet(f"{out}/deals")
-
-        bad = (spark.read.schema(DIM_SCHEMA).parquet(f"{out}/dims").select("bad_values")
-               .unionByName(store.deals(out, with_bad=True).select("bad_values"))
-               .agg(F.sum("bad_values")).first()[0]) or 0
+        bad = int(dims_check.get.get("bad") or 0) + int(deals_check.get.get("bad") or 0)
         status = "ok" if not info.failed_top and bad == 0 else "error"
         message = None
         if info.failed_top:
@@ -281,7 +287,7 @@ class SyncRunner:
             # The product bridge only grows, so every published state keeps its own copy.
             grown = merge.insert_if_absent(
                 store.table(prev, "deal_products"),
-                normalize.bridge_pairs(r["raw_deal_products"], store.deals(out), d["products"]),
+                normalize.bridge_pairs(r["raw_deal_products"], store.deals(out), r["raw_products"]),
                 ["deal_id", "product_id"])
             grown.write.parquet(f"{out}/deal_products")
 
