@@ -96,10 +96,12 @@ class LandedModel:
                                self.named("organizations"))
 
 
-def _landing(spark: SparkSession, folder: str) -> Landing:
+def _landing(spark: SparkSession, folder: str, keep: bool = True) -> Landing:
+    """The folder's landed pages. With ``keep``, chains and records are
+    written once for jobs that derive several tables from them."""
     from crmforge.session import new_work_dir
     prepare(spark)
-    return Landing.read(spark, folder, new_work_dir(spark, "landing"))
+    return Landing.read(spark, folder, new_work_dir(spark, "landing") if keep else None)
 
 
 def _model(spark: SparkSession, folder: str) -> LandedModel:
@@ -114,23 +116,23 @@ def _dims_only(df: DataFrame) -> DataFrame:
 
 def page_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of every landed page row, in page order."""
-    return P.page_unnest(_landing(spark, folder).parsed)
+    return P.page_unnest(_landing(spark, folder, keep=False).parsed)
 
 
 def page_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Per request chain: its last page, status and record count."""
-    return _landing(spark, folder).chains.select(*P.CHAIN, "last_page", "status", "n_records")
+    return _landing(spark, folder, keep=False).chains.select(*P.CHAIN, "last_page", "status", "n_records")
 
 
 def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed page: copies and whether it is used, past the end or in a failed chain."""
-    land = _landing(spark, folder)
+    land = _landing(spark, folder, keep=False)
     return P.page_states(land.summary, land.chains)
 
 
 def snapshot_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Records of complete snapshot chains, per run."""
-    return extract.snapshot_extract(_landing(spark, folder).records)
+    return extract.snapshot_extract(_landing(spark, folder, keep=False).records)
 
 
 def stage_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,17 +155,17 @@ def fanout_isolation(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_present(spark: SparkSession, folder: str) -> DataFrame:
     """Fan-out records carrying both a parent and an id."""
-    return extract.key_present(_landing(spark, folder).records)
+    return extract.key_present(_landing(spark, folder, keep=False).records)
 
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Deal-product pairs of each run with their copy counts."""
-    return extract.distinct_pairs(_landing(spark, folder).records)
+    return extract.distinct_pairs(_landing(spark, folder, keep=False).records)
 
 
 def sync_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records received and chains failed per run and resource."""
-    return metrics.sync_counts(_landing(spark, folder).chains)
+    return metrics.sync_counts(_landing(spark, folder, keep=False).chains)
 
 
 def fanout_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,17 +176,17 @@ def fanout_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct record ids per run and resource."""
-    return metrics.approx_distinct_records(_landing(spark, folder).records)
+    return metrics.approx_distinct_records(_landing(spark, folder, keep=False).records)
 
 
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """The stamp carried by raw rows of each run and resource."""
-    return metrics.run_stamp(_landing(spark, folder).records)
+    return metrics.run_stamp(_landing(spark, folder, keep=False).records)
 
 
 def deal_feed_union(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, each deal of the won and ongoing feeds in its last fed version."""
-    arrivals = raw.deal_arrivals(_landing(spark, folder).records)
+    arrivals = raw.deal_arrivals(_landing(spark, folder, keep=False).records)
     last = merge.last_arrival(arrivals, ["run_at", "id"], ["feed_rank", "page_no", "position"],
                               ["resource", "status"])
     return last.select("run_at", "id", F.col("resource").alias("feed"), "status")
@@ -636,7 +638,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     for every key, the row of its last arrival over all batches, so the
     result is computed as one last-arrival aggregation.
     """
-    rec = _landing(spark, folder).records
+    rec = _landing(spark, folder, keep=False).records
     contacts = rec.filter((F.col("resource") == "contacts") & F.col("id").isNotNull()).select(
         "id", jsonx.as_text(jsonx.field("item", "name")).alias("name"),
         jsonx.as_text(jsonx.field("item", "job_title")).alias("job_title"),
