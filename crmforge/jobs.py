@@ -660,3 +660,12 @@ def full_replace(spark: SparkSession, folder: str) -> DataFrame:
     ongoing = land.records.filter((F.col("resource") == "deals_ongoing") & F.col("id").isNotNull())
     return (ongoing.join(latest, ongoing["run_at"] == latest["_latest"], "inner")
             .select("id", "run_at").distinct())
+
+
+# ---------------------------------------------------------------- monitoring
+
+def stale_ongoing_deals(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw deals still ongoing that the newest complete ongoing feed no longer lists."""
+    model = _model(spark, folder)
+    land = model.landing
+    return metrics.stale_ongoing_deals(land.records, land.chains, model.raw_deals)

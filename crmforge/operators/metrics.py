@@ -76,3 +76,28 @@ def run_stamp(records: DataFrame) -> DataFrame:
             .withColumn("synced_at", F.col("run_at"))
             .groupBy("run_at", "resource")
             .agg(F.min("synced_at").alias("synced_at"), F.count_distinct("id").alias("n_ids")))
+
+
+def stale_ongoing_deals(records: DataFrame, chains: DataFrame, raw_deals: DataFrame) -> DataFrame:
+    """Deals stored as ongoing that the newest complete ongoing feed does not list.
+
+    Lost deals never appear in either feed, so their raw status stays
+    ``ongoing``; these rows are the candidates to check. ``missing_feeds``
+    counts the complete ongoing feeds landed after the deal was last seen.
+    """
+    ongoing = records.filter(F.col("resource") == "deals_ongoing")
+    feed_runs = chains.filter((F.col("resource") == "deals_ongoing")
+                              & (F.col("status") == "complete")).select("run_at").distinct()
+    every_run = extract.runs(chains)
+    # For every run, the number of complete ongoing feeds after it: a small
+    # table (one row per run), joined on the run a deal was last seen in.
+    later = (every_run.join(feed_runs.withColumnRenamed("run_at", "_f"),
+                            F.col("_f") > F.col("run_at"), "left")
+             .groupBy("run_at").agg(F.count("_f").alias("missing_feeds")))
+    newest = feed_runs.agg(F.max("run_at").alias("latest_feed"))
+    listed = ongoing.join(newest, ongoing["run_at"] == newest["latest_feed"], "left_semi") \
+        .select(F.col("id").alias("_listed")).filter(F.col("_listed").isNotNull())
+    stale = (raw_deals.filter(F.col("status") == "ongoing")
+             .join(listed, raw_deals["id"] == listed["_listed"], "left_anti"))
+    return (stale.join(later, stale["synced_at"] == later["run_at"], "inner")
+            .select("id", F.col("synced_at").alias("last_seen"), "missing_feeds"))

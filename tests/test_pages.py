@@ -108,3 +108,19 @@ def test_fanout_and_isolation(spark):
     pairs = {(r.product_id, r.deal_id)
              for r in extract.product_deal_fanout(land.records, land.chains).collect()}
     assert pairs == {("x1", "d1")}
+
+
+def test_stale_ongoing_deals(spark):
+    from crmforge.operators import metrics, raw
+    run2 = "2024-06-01T12:05:00Z"
+    run3 = "2024-06-01T12:10:00Z"
+    rows = [page(RUN, "deals_ongoing", [{"id": "d1", "status": "ongoing"},
+                                        {"id": "d2", "status": "ongoing"}]),
+            page(run2, "deals_ongoing", [{"id": "d1", "status": "ongoing"}]),
+            page(run2, "deals_won", [{"id": "d3", "status": "won"}]),
+            page(run3, "deals_ongoing", [{"id": "d1", "status": "ongoing"}]),
+            page("2024-06-01T12:15:00Z", "deals_ongoing", [])]
+    land = Landing(pages_df(spark, rows))
+    out = metrics.stale_ongoing_deals(land.records, land.chains, raw.raw_deals(land.records)).collect()
+    assert sorted((r.id, r.missing_feeds) for r in out) == [("d1", 1), ("d2", 3)]
+    assert {r.id: r.last_seen for r in out}["d2"] == ts(RUN).replace(tzinfo=None)
