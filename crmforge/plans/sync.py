@@ -165,6 +165,12 @@ class SyncRunner:
     def apply_pending(self, only_first: bool = False, since=None, epoch: int | None = None) -> list[dict]:
         """Apply every landed run not yet in the journal (or, with ``since``,
         every run at or after it again), oldest first."""
+        if only_first:
+            # A run's records depend on its own pages (and products seen no
+            # later), so the earliest run needs nothing else.
+            first = self.landing.pages.agg(F.min("run_at")).first()[0]
+            self.landing = Landing(self.landing.pages.filter(F.col("run_at") == F.lit(first)),
+                                   f"{self.store.root}/landing-first")
         infos = run_infos(self.landing)
         if only_first:
             infos = infos[:1]
