@@ -212,6 +212,12 @@ class Store:
             cache[path] = self.spark.read.schema(schema).parquet(path)
         return cache[path]
 
+    def raw_all(self, state: str | None) -> DataFrame:
+        """Every raw table of a state, with its ``table`` column."""
+        if state is None:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return self._partitioned(f"{state}/raw", RAW_SCHEMA)
+
     def raw(self, state: str | None, table: str) -> DataFrame:
         cols = RAW_TABLES[table]
         if state is None:

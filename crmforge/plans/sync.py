@@ -60,6 +60,10 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("run_key", T.StringType()),
 ])
 
+# Order of arrivals within a run, most significant first (the run itself is
+# the same for every arrival of a batch).
+ARRIVAL_ORDER = ["feed_rank", "parent_page_no", "parent_position", "page_no", "position"]
+
 # Raw table fed by each snapshot resource.
 SNAPSHOT_TABLES = {
     "users": "raw_users", "products": "raw_products", "pipelines": "raw_pipelines",
@@ -214,37 +218,31 @@ class SyncRunner:
         arr = self._arrivals().filter(F.col("run_key") == run_key(info.run_at))
         usable = set(TOP_LEVEL_RESOURCES) - set(info.failed_top)
 
-        def batch(kind: str, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
-            return raw.latest(arr.filter(F.col("kind") == kind), keys, order, cols)
-
-        tables: dict[str, DataFrame] = {}
-        cols = RAW_TABLES
+        # Upserting a batch into a table keeps, per key, the batch's last
+        # arrival over the stored row; all keyed raw tables are merged in one
+        # aggregation, stored rows ranking below every arrival of the run.
+        kinds = [SNAPSHOT_TABLES[r] for r in SNAPSHOT_TABLES if r in usable]
         if {"deals_won", "deals_ongoing"} <= usable:
-            tables["raw_deals"] = merge.upsert(store.raw(prev, "raw_deals"),
-                                               batch("raw_deals", ["id"], raw.DEAL_ORDER, cols["raw_deals"]),
-                                               ["id"])
-        for resource, table in SNAPSHOT_TABLES.items():
-            if resource in usable:
-                tables[table] = merge.upsert(store.raw(prev, table),
-                                             batch(table, ["id"], raw.ORDER, cols[table]), ["id"])
+            kinds.append("raw_deals")
         if "pipelines" in usable:
-            tables["raw_pipeline_stages"] = merge.upsert(
-                store.raw(prev, "raw_pipeline_stages"),
-                batch("raw_pipeline_stages", ["id"], raw.STAGE_ORDER, cols["raw_pipeline_stages"]), ["id"])
-        for table in cols:
-            tables.setdefault(table, store.raw(prev, table))
+            kinds.append("raw_pipeline_stages")
+        raw_cols = [f.name for f in RAW_SCHEMA.fields]
+        stored = store.raw_all(prev).filter(F.col("table") != "raw_deal_products").select(
+            *raw_cols, F.lit(0).alias("_new"), *[F.lit(None).cast("int").alias(c) for c in ARRIVAL_ORDER])
+        fresh = arr.filter(F.col("kind").isin(*kinds)).select(
+            *[F.col("kind").alias("table") if c == "table" else F.col(c) for c in raw_cols],
+            F.lit(1).alias("_new"), *ARRIVAL_ORDER)
+        merged = merge.last_arrival(stored.unionByName(fresh), ["table", "id"],
+                                    ["_new", *ARRIVAL_ORDER], raw_cols)
         # The raw pair table holds this run's listings of stored products only.
-        products_now = tables["raw_products"].select(F.col("id").alias("product_id"))
+        products_now = merged.filter(F.col("table") == "raw_products").select(
+            F.col("id").alias("product_id"))
         pairs = (arr.filter(F.col("kind") == "pairs")
                  .join(products_now, "product_id", "left_semi")
                  .select("deal_id", "product_id").distinct()
                  .withColumn("synced_at", F.lit(info.run_at).cast("timestamp")))
-        tables["raw_deal_products"] = pairs
-
-        raw_all = None
-        for table, df in tables.items():
-            part = conform(df, RAW_SCHEMA, table)
-            raw_all = part if raw_all is None else raw_all.unionByName(part)
+        raw_all = merged.select(*raw_cols).unionByName(conform(pairs, RAW_SCHEMA, "raw_deal_products"))
+        cols = RAW_TABLES
         raw_all.write.partitionBy("table").parquet(f"{out}/raw")
 
         # Dimensions over the whole (re-read) raw tables.
