@@ -104,8 +104,8 @@ def _landing(spark: SparkSession, folder: str, keep: bool = True) -> Landing:
     return Landing.read(spark, folder, new_work_dir(spark, "landing") if keep else None)
 
 
-def _model(spark: SparkSession, folder: str) -> LandedModel:
-    return LandedModel(_landing(spark, folder))
+def _model(spark: SparkSession, folder: str, keep: bool = True) -> LandedModel:
+    return LandedModel(_landing(spark, folder, keep))
 
 
 def _dims_only(df: DataFrame) -> DataFrame:
@@ -214,27 +214,27 @@ def last_write_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per deal with promoted columns."""
-    return _model(spark, folder).raw_deals
+    return _model(spark, folder, keep=False).raw_deals
 
 
 def raw_simple(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per source, campaign, organization and contact."""
-    return _model(spark, folder).raw_simple
+    return _model(spark, folder, keep=False).raw_simple
 
 
 def raw_users(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per user."""
-    return _model(spark, folder).raw_users
+    return _model(spark, folder, keep=False).raw_users
 
 
 def raw_products(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per product."""
-    return _model(spark, folder).raw_products
+    return _model(spark, folder, keep=False).raw_products
 
 
 def raw_funnels(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per pipeline."""
-    return _model(spark, folder).raw_pipelines
+    return _model(spark, folder, keep=False).raw_pipelines
 
 
 def raw_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +255,11 @@ def raw_deal_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_truthy(spark: SparkSession, folder: str) -> DataFrame:
     """Promoted ids of each raw deal, by the truthy fallback."""
-    return _model(spark, folder).raw_deals.select("id", "pipeline_id", "stage_id", "owner_id")
+    return _model(spark, folder, keep=False).raw_deals.select("id", "pipeline_id", "stage_id", "owner_id")
 
 
 def _raw_deal_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.with_payload(_model(spark, folder).raw_deals)
+    return normalize.with_payload(_model(spark, folder, keep=False).raw_deals)
 
 
 def _text(name: str):
@@ -284,7 +284,7 @@ def _field_rows(df: DataFrame, fields: list[str], key_cols: list[str]) -> DataFr
 
 def cast_boolean(spark: SparkSession, folder: str) -> DataFrame:
     """User activity flags read as booleans, with validity."""
-    r = normalize.with_payload(_model(spark, folder).raw_users)
+    r = normalize.with_payload(_model(spark, folder, keep=False).raw_users)
     rows = _field_rows(r, ["active", "is_active"], ["id"])
     value, valid = casts.cast_boolean(F.col("text"))
     return rows.select("id", "field", "text", value.alias("value"), valid.alias("valid"))
@@ -348,29 +348,29 @@ def json_array_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_non_null(spark: SparkSession, folder: str) -> DataFrame:
     """Null-only fallback across alternative id fields of each raw deal."""
-    f = _model(spark, folder).deal_fields
+    f = _model(spark, folder, keep=False).deal_fields
     return f.select("id", "pipeline_id", "stage_id", "owner_any")
 
 
 def lateral_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of each raw deal's contact list."""
-    return normalize.contact_elements(_model(spark, folder).raw_deals)
+    return normalize.contact_elements(_model(spark, folder, keep=False).raw_deals)
 
 
 # ---------------------------------------------------------------- normalizers
 
 def normalize_users(spark: SparkSession, folder: str) -> DataFrame:
     """Typed users with the resolved active flag; a reached bad flag fails."""
-    return normalize.enforce(_model(spark, folder).users, "users")
+    return normalize.enforce(_model(spark, folder, keep=False).users, "users")
 
 
 def normalize_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder).products)
+    return _dims_only(_model(spark, folder, keep=False).products)
 
 
 def normalize_funnels(spark: SparkSession, folder: str) -> DataFrame:
     """Typed pipelines with their position; a bad order fails."""
-    return normalize.enforce(_model(spark, folder).pipelines, "pipelines")
+    return normalize.enforce(_model(spark, folder, keep=False).pipelines, "pipelines")
 
 
 def normalize_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,19 +379,19 @@ def normalize_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder).named("sources"))
+    return _dims_only(_model(spark, folder, keep=False).named("sources"))
 
 
 def normalize_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder).named("campaigns"))
+    return _dims_only(_model(spark, folder, keep=False).named("campaigns"))
 
 
 def normalize_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder).named("organizations"))
+    return _dims_only(_model(spark, folder, keep=False).named("organizations"))
 
 
 def normalize_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder).contacts)
+    return _dims_only(_model(spark, folder, keep=False).contacts)
 
 
 def normalize_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +420,7 @@ def deal_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Raw deals carrying both ids and non-empty creation and update times."""
-    f = normalize.required_fields(_model(spark, folder).deal_fields)
+    f = normalize.required_fields(_model(spark, folder, keep=False).deal_fields)
     return f.select("id", "pipeline_id", "stage_id")
 
 
