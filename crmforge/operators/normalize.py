@@ -120,35 +120,49 @@ def stages(raw_stages: DataFrame, pipeline_dim: DataFrame) -> DataFrame:
                     _bad(~pos_ok).alias("bad_values"))
 
 
-def deal_fields(raw_deals: DataFrame) -> DataFrame:
-    """Payload fields the fact reads, as text, with the required-field checks.
+def fact_references(v: str) -> dict[str, Column]:
+    """The keys a deal's fact row depends on, read from payload variant ``v``.
 
     ``pipeline_id`` and ``stage_id`` are the first non-null of two paths
     (``''`` counts as a value); ``pipeline.id`` and ``deal_stage_id`` are not
-    read here, unlike in the raw table's promoted ids.
+    read here, unlike in the raw table's promoted ids. ``owner_any`` is the
+    owner before it is checked against the users.
     """
+    return {
+        "pipeline_id": jsonx.first_non_null(_text(v, "pipeline_id"),
+                                            jsonx.as_text(jsonx.nested(v, "deal_pipeline"))),
+        "stage_id": jsonx.first_non_null(_text(v, "stage_id"),
+                                         jsonx.as_text(jsonx.nested(v, "deal_stage"))),
+        "owner_any": jsonx.first_non_null(_text(v, "owner_id"), _text(v, "user_id"),
+                                          jsonx.as_text(jsonx.nested(v, "user")),
+                                          jsonx.as_text(jsonx.nested(v, "owner"))),
+        "source_id": _text(v, "source_id"),
+        "campaign_id": _text(v, "campaign_id"),
+        "organization_id": _text(v, "organization_id"),
+    }
+
+
+def deal_fields(raw_deals: DataFrame) -> DataFrame:
+    """Payload fields the fact reads, as text, with the required-field checks."""
     r = with_payload(raw_deals)
     v = "_v"
+    refs = fact_references(v)
     return r.select(
         "id",
         _text(v, "name").alias("name"),
         _text(v, "status").alias("status"),
-        jsonx.first_non_null(_text(v, "pipeline_id"), jsonx.as_text(jsonx.nested(v, "deal_pipeline"))
-                             ).alias("pipeline_id"),
-        jsonx.first_non_null(_text(v, "stage_id"), jsonx.as_text(jsonx.nested(v, "deal_stage"))
-                             ).alias("stage_id"),
-        jsonx.first_non_null(_text(v, "owner_id"), _text(v, "user_id"),
-                             jsonx.as_text(jsonx.nested(v, "user")),
-                             jsonx.as_text(jsonx.nested(v, "owner"))).alias("owner_any"),
+        refs["pipeline_id"].alias("pipeline_id"),
+        refs["stage_id"].alias("stage_id"),
+        refs["owner_any"].alias("owner_any"),
         _text(v, "created_at").alias("created_text"),
         _text(v, "updated_at").alias("updated_text"),
         jsonx.empty_to_null(jsonx.first_non_null(_text(v, "closed_at"), _text(v, "win_time"))
                             ).alias("won_text"),
         jsonx.empty_to_null(jsonx.first_non_null(_text(v, "total_price"), _text(v, "amount"))
                             ).alias("amount_text"),
-        _text(v, "source_id").alias("source_id"),
-        _text(v, "campaign_id").alias("campaign_id"),
-        _text(v, "organization_id").alias("organization_id"),
+        refs["source_id"].alias("source_id"),
+        refs["campaign_id"].alias("campaign_id"),
+        refs["organization_id"].alias("organization_id"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crmforge.functions import casts, jsonx
 from crmforge.operators.merge import last_arrival
+from crmforge.operators.normalize import fact_references
 from crmforge.sources.pages import DEAL_FEEDS
 
 ORDER = ["run_at", "page_no", "position"]
@@ -62,15 +63,21 @@ def feed_rank() -> Column:
 
 
 def deal_arrivals(records: DataFrame) -> DataFrame:
-    """Every received deal with id, with its promoted columns and arrival order."""
+    """Every received deal with id, with its promoted columns and arrival order.
+
+    The ``ref_*`` columns carry the keys the deal's fact row depends on, so a
+    sync run can find the deals a new dimension key affects without parsing
+    stored payloads again.
+    """
     d = records.filter(F.col("resource").isin(*DEAL_FEEDS) & F.col("id").isNotNull())
+    refs = [col.alias(f"ref_{name}") for name, col in fact_references("item").items()]
     return d.select(
         "id", F.col("record").alias("payload"), F.col("run_at").alias("synced_at"),
         timestamp_of("item", "updated_at").alias("updated_at"),
         jsonx.as_text(jsonx.field("item", "status")).alias("status"),
         promoted_pipeline_id("item").alias("pipeline_id"),
         promoted_stage_id("item").alias("stage_id"),
-        promoted_owner_id("item").alias("owner_id"),
+        promoted_owner_id("item").alias("owner_id"), *refs,
         "run_at", "resource", feed_rank().alias("feed_rank"), "page_no", "position")
 
 

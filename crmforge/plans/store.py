@@ -39,6 +39,12 @@ RAW_SCHEMA = T.StructType([
     T.StructField("owner_id", T.StringType()),
     T.StructField("deal_id", T.StringType()),
     T.StructField("product_id", T.StringType()),
+    T.StructField("ref_pipeline_id", T.StringType()),
+    T.StructField("ref_stage_id", T.StringType()),
+    T.StructField("ref_owner_any", T.StringType()),
+    T.StructField("ref_source_id", T.StringType()),
+    T.StructField("ref_campaign_id", T.StringType()),
+    T.StructField("ref_organization_id", T.StringType()),
     T.StructField("table", T.StringType()),
 ])
 
@@ -218,6 +224,12 @@ class Store:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self._partitioned(f"{state}/raw", RAW_SCHEMA)
 
+    def raw_deals_with_refs(self, state: str) -> DataFrame:
+        """Raw deals with the keys their fact rows depend on."""
+        refs = [f.name for f in RAW_SCHEMA.fields if f.name.startswith("ref_")]
+        return (self._partitioned(f"{state}/raw", RAW_SCHEMA)
+                .filter(F.col("table") == "raw_deals").select(*RAW_TABLES["raw_deals"], *refs))
+
     def raw(self, state: str | None, table: str) -> DataFrame:
         cols = RAW_TABLES[table]
         if state is None:

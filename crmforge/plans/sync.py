@@ -52,6 +52,12 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("owner_id", T.StringType()),
     T.StructField("deal_id", T.StringType()),
     T.StructField("product_id", T.StringType()),
+    T.StructField("ref_pipeline_id", T.StringType()),
+    T.StructField("ref_stage_id", T.StringType()),
+    T.StructField("ref_owner_any", T.StringType()),
+    T.StructField("ref_source_id", T.StringType()),
+    T.StructField("ref_campaign_id", T.StringType()),
+    T.StructField("ref_organization_id", T.StringType()),
     T.StructField("feed_rank", T.IntegerType()),
     T.StructField("parent_page_no", T.IntegerType()),
     T.StructField("parent_position", T.IntegerType()),
@@ -137,6 +143,12 @@ def run_infos(landing: Landing) -> list[RunInfo]:
                     int(r["n_records"] or 0)) for r in info.collect()]
 
 
+def _stage_keys(raw_stages: DataFrame, raw_pipelines: DataFrame) -> DataFrame:
+    """(id, pipeline_id) of stored stages whose pipeline is stored."""
+    return raw_stages.filter(F.col("pipeline_id").isNotNull()).join(
+        raw_pipelines.select(F.col("id").alias("pipeline_id")), "pipeline_id", "left_semi")
+
+
 class SyncRunner:
     """Applies landed runs to a store, oldest first."""
 
@@ -203,6 +215,37 @@ class SyncRunner:
             self.store.append_journal(rows)
         return rows
 
+    def _affected_deals(self, prev: str, out: str, stage_keys: DataFrame,
+                        deal_batch: DataFrame | None) -> DataFrame:
+        """Raw deals whose fact row this run can change.
+
+        Keys are never removed from raw tables, so a stored deal's row only
+        changes when its raw record arrives again, when its (stage, pipeline)
+        pair becomes a known stage, or when an owner, source, campaign or
+        organization it names becomes known. Every other deal keeps its row,
+        exactly as if all raw deals were normalized again.
+        """
+        store = self.store
+        deals = store.raw_deals_with_refs(out)
+        parts = []
+        if deal_batch is not None:
+            parts.append(deals.join(deal_batch.select("id").distinct(), "id", "left_semi"))
+        old_keys = _stage_keys(store.raw(prev, "raw_pipeline_stages"), store.raw(prev, "raw_pipelines"))
+        new_keys = (stage_keys.select("id", "pipeline_id")
+                    .subtract(old_keys.select("id", "pipeline_id"))
+                    .toDF("_stage", "_pipeline"))
+        parts.append(deals.join(new_keys, (F.col("ref_stage_id") == F.col("_stage"))
+                                & (F.col("ref_pipeline_id") == F.col("_pipeline")), "left_semi"))
+        for table, ref in (("raw_users", "ref_owner_any"), ("raw_sources", "ref_source_id"),
+                           ("raw_campaigns", "ref_campaign_id"),
+                           ("raw_organizations", "ref_organization_id")):
+            fresh_ids = store.raw(out, table).select("id").subtract(store.raw(prev, table).select("id"))
+            parts.append(deals.join(fresh_ids.toDF("_key"), F.col(ref) == F.col("_key"), "left_semi"))
+        affected = parts[0]
+        for p in parts[1:]:
+            affected = affected.unionByName(p)
+        return affected.dropDuplicates(["id"]).select(*RAW_TABLES["raw_deals"])
+
     def finish_state(self, state: str) -> None:
         """Tables rebuilt from scratch by every run, written for the newest state only."""
         store = self.store
@@ -265,11 +308,12 @@ class SyncRunner:
         dims_check = Observation("dims")
         dims_all = dims_all.observe(dims_check, F.sum("bad_values").alias("bad"))
 
-        # Dimension keys are the raw keys, so the fact needs only the raw tables
-        # and can be written while the dimensions are.
-        stage_keys = r["raw_pipeline_stages"].filter(F.col("pipeline_id").isNotNull()).join(
-            r["raw_pipelines"].select(F.col("id").alias("pipeline_id")), "pipeline_id", "left_semi")
-        fields = normalize.deal_fields(r["raw_deals"])
+        # Dimension keys are the raw keys, so the fact needs only the raw tables.
+        stage_keys = _stage_keys(r["raw_pipeline_stages"], r["raw_pipelines"])
+        candidates = r["raw_deals"] if prev is None else self._affected_deals(
+            prev, out, stage_keys, deal_batch=arr.filter(F.col("kind") == "raw_deals")
+            if "raw_deals" in kinds else None)
+        fields = normalize.deal_fields(candidates)
         fresh = normalize.deals(normalize.admitted(fields, stage_keys), r["raw_users"],
                                 r["raw_sources"], r["raw_campaigns"], r["raw_organizations"])
         # Stored rows passed their checks, so the sum over the new table is the
