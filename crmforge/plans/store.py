@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crmforge.session import path_exists
+
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("payload", T.StringType()),
@@ -168,12 +170,10 @@ class Store:
 
     # ------------------------------------------------------------ journal
     def _read_optional(self, path: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # an absent folder reads as an empty table
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        """A folder's table, or an empty one when nothing was written there yet."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def journal(self) -> DataFrame:
         return self._read_optional(self.journal_path, JOURNAL_SCHEMA)

@@ -6,7 +6,8 @@ late for their run. Each micro-batch (``foreachBatch``):
 1. copies its pages into the store's own landing area, one folder per
    batch attempt (a replayed batch only adds identical copies of pages,
    which chain checks count once);
-2. finds the earliest run the batch touches, and
+2. finds the earliest run whose chain outcomes the batch changed (or that
+   was never applied), and
 3. re-applies every run from that one on, in clock order, on top of the
    state published before it.
 
@@ -33,6 +34,7 @@ from crmforge.operators import raw
 from crmforge.plans.landing import PAGE_COLUMNS, Landing
 from crmforge.plans.store import Store, run_key
 from crmforge.plans.sync import SyncRunner
+from crmforge.session import path_exists
 
 API_PAGES_SCHEMA = T.StructType([
     T.StructField("run_at", T.TimestampType()),
@@ -66,6 +68,13 @@ class _LandingCopy:
     def pages(self) -> DataFrame:
         return self.spark.read.schema(API_PAGES_SCHEMA).parquet(self.path).select(*PAGE_COLUMNS)
 
+    def chain_rows(self, runs: list) -> set[tuple]:
+        """Chain outcomes of some runs, as received so far (small: one row per chain)."""
+        if not path_exists(self.spark, self.path):
+            return set()
+        pages = self.pages().filter(F.col("run_at").isin(*runs))
+        return {tuple(r) for r in Landing(pages).chains.collect()}
+
 
 class SyncStream:
     """``foreachBatch`` handler applying landed runs to a store."""
@@ -78,12 +87,20 @@ class SyncStream:
             self.store.seed(seed_log)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("run_at")).first()[0]
-        if earliest is None:
+        touched = [r[0] for r in batch.select("run_at").distinct().collect()]
+        if not touched:
             return
+        before = self.landed.chain_rows(touched)
         self.landed.add(batch, batch_id)
+        after = self.landed.chain_rows(touched)
+        # Only a run whose chains changed (or that was never applied) needs
+        # applying; copies and pages past a chain's end change nothing.
+        applied = {r["run_at"] for r in self.store.applied()}
+        redo = {row[0] for row in before ^ after} | {t for t in touched if t not in applied}
+        if not redo:
+            return
         runner = SyncRunner(self.store, Landing(self.landed.pages()))
-        runner.apply_pending(since=earliest)
+        runner.apply_pending(since=min(redo))
 
     def start(self, pages: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str = "5 minutes") -> StreamingQuery:
@@ -107,12 +124,9 @@ class RawDealStream:
 
     def _manifest(self) -> DataFrame:
         schema = "run_key string, batch string"
-        try:
-            return self.spark.read.schema(schema).json(f"{self.root}/manifest")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        if not path_exists(self.spark, f"{self.root}/manifest"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(f"{self.root}/manifest")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = [r[0] for r in batch.select("run_at").distinct().collect()]
