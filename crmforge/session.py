@@ -8,11 +8,9 @@ folder, because executors and later runs read what is written there.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs; they are applied to a session that does not set them.
 REQUIRED_CONF = {
@@ -59,36 +57,28 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs keep written tables.
 
-    When the setting is absent on a local session (tests, a laptop) a fresh
-    folder is created and registered. On a cluster the setting is required,
-    since a machine-local folder is not visible to other executors.
+    Executors, restarted drivers and later runs all read what is written
+    there, so the jobs never choose a folder of their own.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="crmforge-ckpt-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder of its own under the checkpoint root, one per job invocation."""
-    root = checkpoint_root(spark)
-    path = f"{root}/crmforge/{purpose}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("/") or root.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new path under the checkpoint root, one per call; Spark creates the folder on writing."""
+    return f"{checkpoint_root(spark)}/crmforge/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored as a table in the shared folder and read back, which cuts its lineage."""
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
