@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmforge.llm.decontaminate import find_benchmark_items
+from crmforge.llm.language import identify, train_languages
+from crmforge.llm.pieces import decode, encode
 from crmforge.llm.repeats import remove_repeats
 from crmforge.llm.simhash import near_duplicates
 
@@ -13,6 +18,34 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_vocabulary_path() -> str:
+    """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item, its similarity and its place."""
+    return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of each document, and whether decoding them returns its text."""
+    path = piece_vocabulary_path()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    decoded = decode(encode(docs, path), path)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                          (F.col("decoded") == F.translate("text", "\u2581", " ")).alias("restored"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document, learnt from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_languages(docs.where(~held_out))
+    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document once strings of 100 bytes that occurred earlier are cut out."""
     result = remove_repeats(_table(spark, folder, "documents"))

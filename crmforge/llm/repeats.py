@@ -17,7 +17,7 @@ string by string through hashes instead, so no task holds its texts.
 
 Defined results: a null text counts as empty; texts shorter than ``width``
 stay whole; rows without an id are left out; rows that repeat an id and its
-text each get the result of that one document. Other columns are ignored.
+text each get the result of that one document.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crmforge.llm.anchors import anchor_runs
 from crmforge.llm.arrow_text import joined_bytes, text_slices
@@ -43,17 +44,26 @@ SORT_BYTES = 1 << 20
 RUN = "anchor long, content long, doc_id long, start int, n int"
 PIECE = "anchor long, content long, doc_id long, start int, n int, piece binary"
 OWNED = "doc_id long, start int, n int"
-RESULT = "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
+ADDED = "n_bytes long, spans array<struct<start:int,end:int>>, kept binary"
 
 
 def remove_repeats(docs: DataFrame, width: int = 100, id_column: str = "doc_id",
-                   text_column: str = "text", crowd: int = CROWD) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, removed ``spans`` [start, end) and the ``kept`` bytes."""
+                   text_column: str = "text", crowd: int = CROWD, whole_characters: bool = False) -> DataFrame:
+    """The documents with the ``kept`` bytes in place of the text, its former ``n_bytes`` and removed ``spans``.
+
+    Spans are [start, end) in bytes. With ``whole_characters`` they grow to
+    character limits, so that the kept bytes are valid UTF-8. Other columns are
+    carried along; those named like a new one are replaced.
+    """
     if width < 32:
         raise ValueError("width must be at least 32 bytes")
     spark = docs.sparkSession
-    docs = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-            .where("doc_id is not null"))
+    added = StructType.fromDDL(ADDED)
+    carried = [c for c in docs.columns if c not in (id_column, text_column, "doc_id", "text", *added.names)]
+    whole = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                        F.struct(*carried).alias("carried") if carried else F.lit(None).cast("int").alias("carried")
+                        ).where("doc_id is not null")
+    docs = whole.select("doc_id", "text")
 
     runs = docs.mapInArrow(lambda batches: _describe(batches, width), RUN)
     owners = (runs.repartition("anchor").groupBy("anchor", "content")
@@ -73,8 +83,10 @@ def remove_repeats(docs: DataFrame, width: int = 100, id_column: str = "doc_id",
               .agg(F.min(F.struct("doc_id", "start", "n")).alias("first")).select("first.*"))
     settled = sorted_pieces.union(hashed).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n")).alias("settled"))
-    return (docs.join(plan.select("doc_id", "owned"), "doc_id", "left").join(settled, "doc_id", "left")
-            .mapInArrow(lambda batches: _keep(batches, width), RESULT))
+    joined = whole.join(plan.select("doc_id", "owned"), "doc_id", "left").join(settled, "doc_id", "left")
+    schema = StructType([whole.schema["doc_id"], whole.schema["carried"], *added.fields])
+    return (joined.mapInArrow(lambda batches: _keep(batches, width, whole_characters), schema)
+            .select("doc_id", *(F.col("carried")[c].alias(c) for c in carried), *added.names))
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -183,17 +195,33 @@ def _removed_spans(n_bytes: int, first_starts: list[dict], width: int) -> list[t
     return spans
 
 
-def _keep(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _at_characters(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans with characters that they cut through taken in; spans that then touch become one."""
+    out: list[tuple[int, int]] = []
+    for begin, end in spans:
+        while begin > 0 and raw[begin] & 0xC0 == 0x80:
+            begin -= 1
+        while end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end += 1
+        if out and begin <= out[-1][1]:
+            begin = out.pop()[0]
+        out.append((begin, end))
+    return out
+
+
+def _keep(batches: Iterator[pa.RecordBatch], width: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in text_slices(batches):
-        docs, sizes, cuts, kept = batch.column("doc_id"), [], [], []
+        sizes, cuts, kept = [], [], []
         for text, owned, settled in zip(*(batch.column(c).to_pylist() for c in ("text", "owned", "settled"))):
             raw = (text or "").encode()
             spans = _removed_spans(len(raw), (owned or []) + (settled or []), width) if len(raw) >= width else []
+            if whole_characters:
+                spans = _at_characters(raw, spans)
             edges = [0, *(x for span in spans for x in span), len(raw)]
             sizes.append(len(raw))
             cuts.append([{"start": a, "end": b} for a, b in spans])
             kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
         yield pa.RecordBatch.from_arrays(
-            [docs, pa.array(sizes, pa.int64()), pa.array(cuts, span_type), pa.array(kept, pa.binary())],
-            names=["doc_id", "n_bytes", "spans", "kept"])
+            [batch.column("doc_id"), batch.column("carried"), pa.array(sizes, pa.int64()), pa.array(cuts, span_type),
+             pa.array(kept, pa.binary())], names=["doc_id", "carried", "n_bytes", "spans", "kept"])

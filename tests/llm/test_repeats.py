@@ -56,3 +56,12 @@ def test_empty_table_and_repeated_rows(spark):
     assert repeats.remove_repeats(empty).count() == 0
     twice = spark.createDataFrame([(7, "word " * 10 + "end", "", 0)] * 2, SCHEMA)
     assert [len(r.spans) for r in repeats.remove_repeats(twice).collect()] == [0, 0]
+
+
+def test_carries_columns_and_whole_characters(spark):
+    shared = "é" * 40 + " passage "
+    rows = [(1, "a" + shared * 2, "x", 5), (2, "é" + shared * 2 + "é", "y", 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, spans string, n_chars int")
+    got = {r.doc_id: r for r in repeats.remove_repeats(df, whole_characters=True).collect()}
+    assert [got[k].n_chars for k in (1, 2)] == [5, 6]
+    assert all(set(bytes(r.kept).decode()) <= set(shared + "a") for r in got.values())
