@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crmforge.llm.decontaminate import find_benchmark_items
 from crmforge.llm.language import identify, train_languages
+from crmforge.llm.likelihood import score_texts
 from crmforge.llm.pieces import decode, encode
 from crmforge.llm.repeats import remove_repeats
 from crmforge.llm.simhash import near_duplicates
@@ -58,3 +59,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to, by fingerprints of 3-word shingles."""
     return near_duplicates(_table(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-probability of each document under a model learnt from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(docs.select("doc_id", "text", (~held_out).alias("is_training")), piece_vocabulary_path())
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
