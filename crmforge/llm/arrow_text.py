@@ -1,4 +1,4 @@
-"""Text columns inside Arrow batches: bounded slices and raw bytes."""
+"""Arrow batches inside tasks: bounded slices of texts, raw bytes, whole groups of sorted rows."""
 
 from __future__ import annotations
 
@@ -31,3 +31,22 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.empty(0, np.uint8)
     return data, offsets[1:] - offsets[0]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``column`` as tables of about ``limit`` bytes that never cut a group."""
+    waiting, size = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        waiting.append(batch)
+        size += batch.nbytes
+        keys = batch.column(column).to_numpy()
+        if size < limit or keys[0] == keys[-1] == waiting[0].column(column)[0].as_py():
+            continue
+        cut = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
+        yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]).combine_chunks()
+        waiting = [batch.slice(cut)]
+        size = waiting[0].nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crmforge.llm.anchors import anchor_runs
-from crmforge.llm.arrow_text import joined_bytes, text_slices
+from crmforge.llm.arrow_text import joined_bytes, text_slices, whole_groups
 from crmforge.llm.suffixes import equal_neighbours, suffix_array
 from crmforge.session import written
 
@@ -129,25 +129,11 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int, crowd: int) -> Iterator[
 
 def _first_occurrences(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Starts that hold the first occurrence of their string, from pieces sorted by anchor."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        anchors = batch.column("anchor").to_numpy()
-        if size < SORT_BYTES or anchors[0] == anchors[-1] == waiting[0].column("anchor")[0].as_py():
-            continue
-        # The last anchor may go on in the next batch.
-        cut = int(np.searchsorted(anchors, anchors[-1]))
-        yield from _sort_groups([*waiting[:-1], batch.slice(0, cut)], width)
-        waiting = [batch.slice(cut)]
-        size = waiting[0].nbytes
-    yield from _sort_groups(waiting, width)
-
-
-def _sort_groups(batches: list[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(batches).combine_chunks() if batches else None
-    if table is None or not len(table):
-        return
+    for table in whole_groups(batches, "anchor", SORT_BYTES):
+        yield from _sort_groups(table, width)
+
+
+def _sort_groups(table: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
     anchors = table.column("anchor").to_numpy()
     sizes = np.cumsum(table.column("n").to_numpy().astype(np.int64) + width - 1)
     heads = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
