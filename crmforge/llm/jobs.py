@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmforge.llm.decontaminate import find_benchmark_items
+from crmforge.llm.embeddings import near_vectors
 from crmforge.llm.language import identify, train_languages
+from crmforge.llm.licences import find_licences
 from crmforge.llm.likelihood import score_texts
 from crmforge.llm.pieces import decode, encode
 from crmforge.llm.repeats import remove_repeats
 from crmforge.llm.simhash import near_duplicates
+from crmforge.llm.urls import judge_urls
+
+#: Hosts with path beginnings whose pages are known to be wanted or not.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +73,19 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(docs.select("doc_id", "text", (~held_out).alias("is_training")), piece_vocabulary_path())
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by the listed rules and by what they teach about each host."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents name or quote."""
+    return find_licences(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies each embedding has, and the first vector of its group."""
+    return near_vectors(_table(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
