@@ -1,8 +1,9 @@
 """Licence recognition: known sentences in the order that a licence rule lists them.
 
-Texts are cut into sentences at line ends and after ``.``, ``!`` or ``?`` with
-white space; letters are lower-cased and everything but letters and digits
-becomes one space. Sentences that belong to a licence text get their identifier,
+Texts are cut into sentences after ``.``, ``!``, ``?`` or ``:`` with white space and
+at line ends; as licence texts are often wrapped, they are read a second time with
+single line ends as spaces. Letters are lower-cased and everything but letters and
+digits becomes one space. Sentences that belong to a licence text get their identifier,
 and a rule fits a text that holds all its identifiers in the rule's order.
 
 Everything is built-in column expressions. The known sentences and rules below
@@ -48,10 +49,11 @@ RULES: dict[str, list[str]] = {
 }
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences in order; empty ones keep their place."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.lower(text), r"[.!?]\s+|[\r\n]+", "\n"), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(cleaned, "\n"), lambda s: F.trim(s))
+def sentences(text: Column, wrapped: bool = False) -> Column:
+    """Normalised sentences in order; with ``wrapped`` only blank lines end one, besides punctuation."""
+    end = r"[.!?:]\s+|\n\s*\n" if wrapped else r"[.!?:]\s+|[\r\n]+"
+    marked = F.regexp_replace(F.lower(text), end, "\u0001")
+    return F.transform(F.split(F.regexp_replace(marked, r"[^\p{L}\p{N}\x01]+", " "), "\u0001"), lambda s: F.trim(s))
 
 
 def find_licences(docs: DataFrame, rules: dict[str, list[str]] = RULES, id_column: str = "doc_id",
@@ -60,18 +62,19 @@ def find_licences(docs: DataFrame, rules: dict[str, list[str]] = RULES, id_colum
     spark = docs.sparkSession
     listed = sorted({sentence for parts in rules.values() for sentence in parts})
     known = _known_sentences(spark, listed)
-    found = (docs.select(F.col(id_column), F.posexplode(sentences(F.col(text_column))).alias("place", "sentence"))
+    text = F.col(text_column)
+    views = docs.select(F.col(id_column), F.posexplode(F.array(sentences(text), sentences(text, wrapped=True))).alias("view", "parts"))
+    found = (views.select(id_column, "view", F.posexplode("parts").alias("place", "sentence"))
              .join(F.broadcast(known), "sentence")
-             .groupBy(id_column).agg(F.array_sort(F.collect_set(F.struct("place", "number"))).alias("found")))
+             .groupBy(id_column, "view").agg(F.array_sort(F.collect_set(F.struct("place", "number"))).alias("found")))
     code = lambda number: F.concat(F.lit("|"), number.cast("string"), F.lit("|"))
     found = found.withColumn("order", F.array_join(F.transform("found", lambda x: code(x["number"])), ""))
     number = {sentence: k for k, sentence in enumerate(listed)}
     wanted = spark.createDataFrame([(name, number[parts[0]], "%" + "%".join(f"|{number[p]}|" for p in parts) + "%", len(parts))
                                     for name, parts in rules.items()], "licence string, number int, pattern string, n_sentences int")
-    starts = found.select(id_column, "order", F.explode("found").alias("at")).groupBy(id_column, "order", "at.number").agg(
-        F.min("at.place").alias("first_sentence"))
-    return starts.join(F.broadcast(wanted), "number").where(F.expr("order LIKE pattern")).select(
-        id_column, "licence", "first_sentence", "n_sentences")
+    starts = found.select(id_column, "order", F.explode("found").alias("at")).select(id_column, "order", "at.number", "at.place")
+    return starts.join(F.broadcast(wanted), "number").where(F.expr("order LIKE pattern")).groupBy(id_column, "licence").agg(
+        F.min("place").alias("first_sentence"), F.first("n_sentences").alias("n_sentences"))
 
 
 def _known_sentences(spark: SparkSession, listed: list[str]) -> DataFrame:

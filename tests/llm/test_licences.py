@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 from crmforge.llm.licences import RULES, find_licences
 
 
 def test_ordered_rules(spark):
-    full = {name: " ".join(parts) for name, parts in RULES.items()}
+    full = {name: "\n\n".join(textwrap.fill(part, 70) for part in parts) for name, parts in RULES.items()}
     rows = [(k, f"Some prose here.\n{text.upper()}\n\nMore prose!") for k, text in enumerate(full.values())]
     mit = RULES["MIT"]
     rows += [(50, mit[1] + "\n" + mit[0]), (51, mit[0]), (52, "  * " + mit[0] + "\n  * text.\n  * " + mit[1]), (53, None), (54, ""),
