@@ -4,7 +4,9 @@ A text is a sequence of words, then one end. A word's probability sums over
 every way to build it from the pieces of an existing vocabulary: a forward
 recursion in log space over the lattice of matching pieces. Words seen in
 training are edges of that lattice as well, weighted by their discounted
-counts; the discounted mass is what unseen spellings share. Piece weights start
+counts; the discounted mass is what unseen spellings share. Words that the text
+itself has used are edges too, weighted by their share of it so far, which makes
+up for vocabulary and language differing between texts. Piece weights start
 from the order of the vocabulary's scores and are re-estimated from the corpus
 by expectation-maximisation.
 
@@ -37,7 +39,10 @@ from crmforge.session import written
 END = b""
 LATTICE_CHARS = 1 << 17
 FREQUENT_WORDS = 250_000
-SUMS = "doc_id long, word string, n long, n_tokens long, n_known long, base_score double, score double"
+#: Highest weight of a text's own words, and the number of tokens at which half of it is reached.
+OWN_WEIGHT, OWN_TOKENS = 0.4, 50
+SUMS = ("doc_id long, word string, n long, n_tokens long, n_known long, base_score double, score double, "
+        "again array<struct<open:double,own:double>>")
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -163,7 +168,9 @@ def score_texts(docs: DataFrame, vocabulary_path: str, rounds: int = 2, frequent
     discount = once / (once + 2 * twice) if once and twice else 0.5
     spare = math.log(discount * distinct / total) if total else 0.0
     vocabulary = load_vocabulary(vocabulary_path)
-    weights = learn_piece_weights(words.where("n > 0 and word <> ''"), vocabulary, rounds)
+    # Each distinct word counts once: the pieces are there to spell words not seen yet, not frequent ones.
+    spellings = words.where("n > 0 and word <> ''").withColumn("n", F.lit(1).cast("long"))
+    weights = learn_piece_weights(spellings, vocabulary, rounds)
     shared = spark.sparkContext.broadcast((vocabulary, weights))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +191,12 @@ def score_texts(docs: DataFrame, vocabulary_path: str, rounds: int = 2, frequent
         {word: k for k, word in enumerate(table.column("word").cast(pa.binary()).to_pylist())},
         *(table.column(c).to_numpy() for c in ("base", "score"))))
     partial = written(spark, docs.select("doc_id", "text").mapInArrow(lambda batches: _sum_common(batches, common.value), SUMS), "text-sums")
-    rare = partial.where("word is not null").select("doc_id", "word", "n").join(scored, "word").select(
+    again = F.aggregate("again", F.lit(0.0), lambda total, x: total + F.log10(
+        x["open"] * F.pow(F.lit(10.0), F.col("log_p")) + x["own"]))
+    rare = partial.where("word is not null").select("doc_id", "word", "n", F.col("score").alias("fixed"), "again").join(
+        scored.withColumnRenamed("score", "log_p"), "word").select(
         "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("seen") > 0, F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.col("base")).alias("base_score"), (F.col("n") * F.col("score")).alias("score"))
+        (F.col("n") * F.col("base")).alias("base_score"), (F.col("fixed") + F.col("log_p") + F.coalesce(again, F.lit(0.0))).alias("score"))
     sums = partial.where("word is null").select(rare.columns).union(rare).groupBy("doc_id").agg(
         *(F.sum(c).alias(c) for c in rare.columns[1:]))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
@@ -206,18 +216,46 @@ def _least_frequent(scored: DataFrame, limit: int) -> int:
     return least
 
 
+def _earlier_uses(codes: np.ndarray) -> np.ndarray:
+    """For each place, how often its value occurred before."""
+    order = np.argsort(codes, kind="stable")
+    ranked = codes[order]
+    heads = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    uses = np.empty(len(codes), np.int64)
+    uses[order] = np.arange(len(codes)) - np.repeat(heads, np.diff(np.append(heads, len(codes))))
+    return uses
+
+
 def _sum_common(batches: Iterator[pa.RecordBatch], common: tuple) -> Iterator[pa.RecordBatch]:
-    """Per text one row of sums over common words, and one row for each other word."""
+    """Per text one row of sums over common words, and one row for each other word.
+
+    The row of another word holds what its first use adds to the score besides
+    the word's own, and for each later use the weights of model and text.
+    """
     number, base, score = common
-    base, score = np.append(base, 0.0), np.append(score, 0.0)
     for batch in text_slices(batches):
         rows: list[tuple] = []
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             tokens = _tokens(text)
-            at = np.fromiter((number.get(token, -1) for token in tokens), np.int64, len(tokens))
-            others = Counter(tokens[k] for k in np.flatnonzero(at < 0).tolist())
-            rows.append((doc, None, None, len(tokens), len(tokens) - others.total(), float(base[at].sum()), float(score[at].sum())))
-            rows.extend((doc, word.decode(), n, None, None, None, None) for word, n in others.items())
-        types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                         names=["doc_id", "word", "n", "n_tokens", "n_known", "base_score", "score"])
+            codes = np.fromiter((number.get(token, -1) for token in tokens), np.int64, len(tokens))
+            missing = np.flatnonzero(codes < 0)
+            others: dict[bytes, int] = {}
+            codes[missing] = [len(number) + others.setdefault(tokens[k], len(others)) for k in missing.tolist()]
+            place, uses = np.arange(len(tokens)), _earlier_uses(codes)
+            own = OWN_WEIGHT * uses / (place + OWN_TOKENS)
+            left = 1 - OWN_WEIGHT * place / (place + OWN_TOKENS)
+            known = codes < len(number)
+            at = codes[known]
+            rows.append((doc, None, None, len(tokens), len(at), float(base[at].sum()),
+                         float(np.log10(left[known] * 10 ** score[at] + own[known]).sum()), None))
+            names, n = list(others), np.bincount(codes[missing] - len(number), minlength=len(others)).tolist()
+            first = missing[uses[missing] == 0]
+            fixed = np.log10(left[first]).tolist()
+            again: dict[int, list] = {}
+            for k in missing[uses[missing] > 0].tolist():
+                again.setdefault(int(codes[k]) - len(number), []).append({"open": left[k], "own": own[k]})
+            rows.extend((doc, word.decode(), n[k], None, None, None, fixed[k], again.get(k)) for k, word in enumerate(names))
+        types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
+                 pa.list_(pa.struct([("open", pa.float64()), ("own", pa.float64())]))]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
+            "doc_id", "word", "n", "n_tokens", "n_known", "base_score", "score", "again"])

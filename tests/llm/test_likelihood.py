@@ -66,3 +66,10 @@ def test_counts_and_base_score(spark, frequent):
         assert -math.inf < r.score < 0
     assert score_texts(df.where("false"), PATH).count() == 0
     assert score_texts(df.where("doc_id = 4"), PATH).first().n_known == 0
+
+
+def test_score_does_not_depend_on_the_common_table(spark):
+    rows = [(k, t, k % 2 == 0) for k, t in enumerate(["a b a c a b", "b new new words new a", "c c c", "x a x"])]
+    df = spark.createDataFrame(rows, "doc_id int, text string, is_training boolean")
+    scores = [{r.doc_id: r.score for r in score_texts(df, PATH, frequent=n).collect()} for n in (1000, 2, 0)]
+    assert all(math.isclose(scores[0][k], other[k]) for other in scores[1:] for k in scores[0])
