@@ -12,12 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Parsing a document wrapped as {"v": <doc>} yields the document itself as a
-# variant, whatever its top-level type (object, array or scalar).
-_WRAP_SCHEMA = "struct<v: variant, _bad: string>"
-_WRAP_OPTIONS = {"columnNameOfCorruptRecord": "_bad"}
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,9 +21,16 @@ def parse_doc(text: Column | str) -> Column:
 
     ``v`` is the parsed document; ``_bad`` is set when the text is not JSON.
     NULL text gives a NULL struct.
+
+    The document is parsed as the first of two array elements. Text that closes
+    the array early, adds elements or leaves something open cannot end in the
+    second one, a mark derived from the text itself.
     """
     t = _col(text)
-    return F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), _WRAP_SCHEMA, _WRAP_OPTIONS)
+    mark = F.concat(F.lit("#"), F.xxhash64(t).cast("string"))
+    parts = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "array<variant>", {"allowSingleQuotes": "false"})
+    whole = F.coalesce((F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == mark), F.lit(False))
+    return F.when(t.isNotNull(), F.struct(F.when(whole, F.get(parts, F.lit(0))).alias("v"), F.when(~whole, t).alias("_bad")))
 
 
 def parse_variant(text: Column | str) -> Column:

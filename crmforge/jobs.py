@@ -14,6 +14,7 @@ Two views of the landed pages exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,16 +97,20 @@ class LandedModel:
                                self.named("organizations"))
 
 
-def _landing(spark: SparkSession, folder: str, keep: bool = True) -> Landing:
-    """The folder's landed pages. With ``keep``, chains and records are
-    written once for jobs that derive several tables from them."""
+def _landing(spark: SparkSession, folder: str, keep: bool = True, resources: Sequence[str] | None = None) -> Landing:
+    """The folder's landed pages, only those of ``resources`` if given. With
+    ``keep``, chains and records are written once for jobs that derive several
+    tables from them."""
     from crmforge.session import new_work_dir
     prepare(spark)
-    return Landing.read(spark, folder, new_work_dir(spark, "landing") if keep else None)
+    pages = read_table(spark, folder, "api_pages")
+    if resources:
+        pages = pages.where(F.col("resource").isin(*resources))
+    return Landing(pages, new_work_dir(spark, "landing") if keep else None)
 
 
-def _model(spark: SparkSession, folder: str, keep: bool = True) -> LandedModel:
-    return LandedModel(_landing(spark, folder, keep))
+def _model(spark: SparkSession, folder: str, keep: bool = True, resources: Sequence[str] | None = None) -> LandedModel:
+    return LandedModel(_landing(spark, folder, keep, resources))
 
 
 def _dims_only(df: DataFrame) -> DataFrame:
@@ -132,12 +137,12 @@ def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Records of complete snapshot chains, per run."""
-    return extract.snapshot_extract(_landing(spark, folder, keep=False).records)
+    return extract.snapshot_extract(_landing(spark, folder, keep=False, resources=extract.SNAPSHOT_RESOURCES).records)
 
 
 def stage_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Stages of the pipelines fetched in each run, tagged with the requested parent."""
-    return _landing(spark, folder).stage_fanout.select(
+    return _landing(spark, folder, resources=["pipelines", "stages"]).stage_fanout.select(
         "run_at", "pipeline_id", "page_no", "position", "id", "record")
 
 
@@ -155,12 +160,12 @@ def fanout_isolation(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_present(spark: SparkSession, folder: str) -> DataFrame:
     """Fan-out records carrying both a parent and an id."""
-    return extract.key_present(_landing(spark, folder, keep=False).records)
+    return extract.key_present(_landing(spark, folder, keep=False, resources=["product_deals", "stages"]).records)
 
 
 def distinct_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Deal-product pairs of each run with their copy counts."""
-    return extract.distinct_pairs(_landing(spark, folder, keep=False).records)
+    return extract.distinct_pairs(_landing(spark, folder, keep=False, resources=["product_deals"]).records)
 
 
 def sync_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +191,7 @@ def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_feed_union(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, each deal of the won and ongoing feeds in its last fed version."""
-    arrivals = raw.deal_arrivals(_landing(spark, folder, keep=False).records)
+    arrivals = raw.deal_arrivals(_landing(spark, folder, keep=False, resources=P.DEAL_FEEDS).records)
     last = merge.last_arrival(arrivals, ["run_at", "id"], ["feed_rank", "page_no", "position"],
                               ["resource", "status"])
     return last.select("run_at", "id", F.col("resource").alias("feed"), "status")
@@ -214,32 +219,32 @@ def last_write_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per deal with promoted columns."""
-    return _model(spark, folder, keep=False).raw_deals
+    return _model(spark, folder, keep=False, resources=P.DEAL_FEEDS).raw_deals
 
 
 def raw_simple(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per source, campaign, organization and contact."""
-    return _model(spark, folder, keep=False).raw_simple
+    return _model(spark, folder, keep=False, resources=["sources", "campaigns", "organizations", "contacts"]).raw_simple
 
 
 def raw_users(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per user."""
-    return _model(spark, folder, keep=False).raw_users
+    return _model(spark, folder, keep=False, resources=["users"]).raw_users
 
 
 def raw_products(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per product."""
-    return _model(spark, folder, keep=False).raw_products
+    return _model(spark, folder, keep=False, resources=["products"]).raw_products
 
 
 def raw_funnels(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per pipeline."""
-    return _model(spark, folder, keep=False).raw_pipelines
+    return _model(spark, folder, keep=False, resources=["pipelines"]).raw_pipelines
 
 
 def raw_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Last received payload per stage with the requested parent pipeline."""
-    return _model(spark, folder).raw_stages
+    return _model(spark, folder, resources=["pipelines", "stages"]).raw_stages
 
 
 def raw_deal_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,11 +260,11 @@ def raw_deal_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_truthy(spark: SparkSession, folder: str) -> DataFrame:
     """Promoted ids of each raw deal, by the truthy fallback."""
-    return _model(spark, folder, keep=False).raw_deals.select("id", "pipeline_id", "stage_id", "owner_id")
+    return _model(spark, folder, keep=False, resources=P.DEAL_FEEDS).raw_deals.select("id", "pipeline_id", "stage_id", "owner_id")
 
 
 def _raw_deal_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize.with_payload(_model(spark, folder, keep=False).raw_deals)
+    return normalize.with_payload(_model(spark, folder, keep=False, resources=P.DEAL_FEEDS).raw_deals)
 
 
 def _text(name: str):
@@ -284,7 +289,7 @@ def _field_rows(df: DataFrame, fields: list[str], key_cols: list[str]) -> DataFr
 
 def cast_boolean(spark: SparkSession, folder: str) -> DataFrame:
     """User activity flags read as booleans, with validity."""
-    r = normalize.with_payload(_model(spark, folder, keep=False).raw_users)
+    r = normalize.with_payload(_model(spark, folder, keep=False, resources=["users"]).raw_users)
     rows = _field_rows(r, ["active", "is_active"], ["id"])
     value, valid = casts.cast_boolean(F.col("text"))
     return rows.select("id", "field", "text", value.alias("value"), valid.alias("valid"))
@@ -292,7 +297,7 @@ def cast_boolean(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_int(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline and stage ordering fields read as integers, with validity."""
-    model = _model(spark, folder)
+    model = _model(spark, folder, resources=["pipelines", "stages"])
     p = _field_rows(normalize.with_payload(model.raw_pipelines).withColumn("resource", F.lit("pipelines")),
                     ["order"], ["resource", "id"])
     s = _field_rows(normalize.with_payload(model.raw_stages).withColumn("resource", F.lit("stages")),
@@ -354,44 +359,44 @@ def first_non_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def lateral_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of each raw deal's contact list."""
-    return normalize.contact_elements(_model(spark, folder, keep=False).raw_deals)
+    return normalize.contact_elements(_model(spark, folder, keep=False, resources=P.DEAL_FEEDS).raw_deals)
 
 
 # ---------------------------------------------------------------- normalizers
 
 def normalize_users(spark: SparkSession, folder: str) -> DataFrame:
     """Typed users with the resolved active flag; a reached bad flag fails."""
-    return normalize.enforce(_model(spark, folder, keep=False).users, "users")
+    return normalize.enforce(_model(spark, folder, keep=False, resources=["users"]).users, "users")
 
 
 def normalize_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder, keep=False).products)
+    return _dims_only(_model(spark, folder, keep=False, resources=["products"]).products)
 
 
 def normalize_funnels(spark: SparkSession, folder: str) -> DataFrame:
     """Typed pipelines with their position; a bad order fails."""
-    return normalize.enforce(_model(spark, folder, keep=False).pipelines, "pipelines")
+    return normalize.enforce(_model(spark, folder, keep=False, resources=["pipelines"]).pipelines, "pipelines")
 
 
 def normalize_funnel_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed stages of known pipelines; a bad chosen position fails."""
-    return normalize.enforce(_model(spark, folder).stages, "pipeline_stages")
+    return normalize.enforce(_model(spark, folder, resources=["pipelines", "stages"]).stages, "pipeline_stages")
 
 
 def normalize_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder, keep=False).named("sources"))
+    return _dims_only(_model(spark, folder, keep=False, resources=["sources"]).named("sources"))
 
 
 def normalize_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder, keep=False).named("campaigns"))
+    return _dims_only(_model(spark, folder, keep=False, resources=["campaigns"]).named("campaigns"))
 
 
 def normalize_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder, keep=False).named("organizations"))
+    return _dims_only(_model(spark, folder, keep=False, resources=["organizations"]).named("organizations"))
 
 
 def normalize_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_model(spark, folder, keep=False).contacts)
+    return _dims_only(_model(spark, folder, keep=False, resources=["contacts"]).contacts)
 
 
 def normalize_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,13 +419,14 @@ def normalize_deal_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deal_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal count and value per pipeline, stage and status."""
-    return normalize.deal_metrics(_dims_only(_model(spark, folder).deals))
+    """Deal count and value per pipeline, stage and status, in a new table; a bad value on an admitted deal fails."""
+    from crmforge.session import written
+    return written(spark, normalize.deal_metrics(normalize_deals(spark, folder)), "deal-metrics")
 
 
 def deal_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Raw deals carrying both ids and non-empty creation and update times."""
-    f = normalize.required_fields(_model(spark, folder, keep=False).deal_fields)
+    f = normalize.required_fields(_model(spark, folder, keep=False, resources=P.DEAL_FEEDS).deal_fields)
     return f.select("id", "pipeline_id", "stage_id")
 
 
@@ -473,9 +479,9 @@ def last_successful_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: the won cutoff and the incremental bound as UTC text."""
-    land = _landing(spark, folder)
+    prepare(spark)
     log = read_table(spark, folder, "sync_log")
-    per_run = runlog.cursor_as_of(extract.runs(land.chains), log)
+    per_run = runlog.cursor_as_of(extract.runs(read_table(spark, folder, "api_pages")), log)
     return per_run.select("run_at", bound_text(won_cutoff(F.col("run_at"))).alias("cutoff"),
                           bound_text(changed_since(F.col("last_ok"))).alias("since"))
 
@@ -521,35 +527,35 @@ def change_order(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per-resource sync steps
 
-def _resource_sync(spark: SparkSession, folder: str, step: str):
+def _resource_sync(spark: SparkSession, folder: str, step: str, resources: Sequence[str] | None = None):
     from crmforge.plans.resource_sync import ResourceSync
     from crmforge.session import new_work_dir
-    return ResourceSync(spark, _landing(spark, folder), new_work_dir(spark, step))
+    return ResourceSync(spark, _landing(spark, folder, resources=resources), new_work_dir(spark, step))
 
 
 def sync_users(spark: SparkSession, folder: str) -> DataFrame:
     """Land every run's users; the users dimension. A reached bad flag fails."""
-    return normalize.enforce(_resource_sync(spark, folder, "sync-users").snapshot("users"), "users")
+    return normalize.enforce(_resource_sync(spark, folder, "sync-users", ["users"]).snapshot("users"), "users")
 
 
 def sync_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_resource_sync(spark, folder, "sync-products").snapshot("products"))
+    return _dims_only(_resource_sync(spark, folder, "sync-products", ["products"]).snapshot("products"))
 
 
 def sync_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_resource_sync(spark, folder, "sync-sources").snapshot("sources"))
+    return _dims_only(_resource_sync(spark, folder, "sync-sources", ["sources"]).snapshot("sources"))
 
 
 def sync_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_resource_sync(spark, folder, "sync-campaigns").snapshot("campaigns"))
+    return _dims_only(_resource_sync(spark, folder, "sync-campaigns", ["campaigns"]).snapshot("campaigns"))
 
 
 def sync_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_resource_sync(spark, folder, "sync-organizations").snapshot("organizations"))
+    return _dims_only(_resource_sync(spark, folder, "sync-organizations", ["organizations"]).snapshot("organizations"))
 
 
 def sync_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    return _dims_only(_resource_sync(spark, folder, "sync-contacts").snapshot("contacts"))
+    return _dims_only(_resource_sync(spark, folder, "sync-contacts", ["contacts"]).snapshot("contacts"))
 
 
 def sync_deals(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,37 +571,14 @@ def sync_funnels(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runs over stored state
 
-_APPLIED: dict[tuple, object] = {}
-
-
-def _input_signature(folder: str) -> tuple:
-    import os
-    sig = [folder]
-    for name in ("api_pages", "sync_log"):
-        path = f"{folder.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
-
-
 def applied_store(spark: SparkSession, folder: str, only_first: bool = False):
-    """A store with the folder's landed runs applied in order (all, or the first).
-
-    Within one process the applied store of an unchanged folder is reused.
-    """
+    """A new store with the folder's landed runs applied in order (all, or the first)."""
     from crmforge.plans.store import Store
     from crmforge.plans.sync import SyncRunner
-    from crmforge.session import checkpoint_root, new_work_dir
-    key = (checkpoint_root(spark), only_first) + _input_signature(folder)
-    if key in _APPLIED:
-        return _APPLIED[key]
+    from crmforge.session import new_work_dir
     store = Store(spark, new_work_dir(spark, "sync-first" if only_first else "sync"))
     store.seed(read_table(spark, folder, "sync_log"))
     SyncRunner(store, _landing(spark, folder)).apply_pending(only_first=only_first)
-    _APPLIED[key] = store
     return store
 
 
@@ -638,7 +621,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     for every key, the row of its last arrival over all batches, so the
     result is computed as one last-arrival aggregation.
     """
-    rec = _landing(spark, folder, keep=False).records
+    rec = _landing(spark, folder, keep=False, resources=["contacts"]).records
     contacts = rec.filter((F.col("resource") == "contacts") & F.col("id").isNotNull()).select(
         "id", jsonx.as_text(jsonx.field("item", "name")).alias("name"),
         jsonx.as_text(jsonx.field("item", "job_title")).alias("job_title"),

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmforge.functions import casts, jsonx
+from crmforge.session import written
 
 DEAL_COLS = ["id", "name", "status", "pipeline_id", "stage_id", "owner_id", "won_at",
              "created_at", "updated_at", "amount", "source_id", "campaign_id", "organization_id"]
@@ -55,16 +56,16 @@ def with_payload(raw: DataFrame) -> DataFrame:
 
 
 def enforce(df: DataFrame, what: str) -> DataFrame:
-    """Fail when a row of ``df`` has a value that does not cast.
+    """The rows of ``df``, stored; fails when any of them has a value that does not cast.
 
-    The check is folded into the ``id`` projection, so it is evaluated only
-    on rows that reach the output. Apply it last, to a result that is
-    collected or written, not to an input of further joins.
+    The check covers every row before any is returned, so it does not depend
+    on which columns or rows the caller goes on to read.
     """
-    message = F.concat(F.lit(f"{what}: a value does not cast, id "), F.col("id").cast("string"))
-    guarded = F.when(F.col("bad_values") > 0, F.raise_error(message)).otherwise(F.col("id"))
-    return df.select(*[guarded.alias("id") if c == "id" else F.col(c)
-                       for c in df.columns if c != "bad_values"])
+    stored = written(df.sparkSession, df, what)
+    bad = stored.where("bad_values > 0").agg(F.count(F.lit(1)), F.min(F.col("id").cast("string"))).first()
+    if bad[0]:
+        raise ValueError(f"{what}: {bad[0]} row(s) have a value that does not cast, first id {bad[1]}")
+    return stored.drop("bad_values")
 
 
 def users(raw_users: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions import jsonx
+from crmforge.session import written
 from crmforge.sources import export as X
 
 FEEDS = ("won", "ongoing")
@@ -32,6 +33,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index within the (sorted) partition in the lower 33.
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range limits are sampled anew by each evaluation, so local numbers and counts must come from one.
+    tagged = written(spark, tagged, "ranked")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -95,6 +95,7 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("bad_values", T.LongType()),
     T.StructField("failed_children", T.LongType()),
     T.StructField("n_records", T.LongType()),
+    T.StructField("chains", T.StringType()),
 ])
 
 LOG_SCHEMA = "source string, last_synced_at timestamp, status string, error_message string"

@@ -30,7 +30,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,6 +86,7 @@ class RunInfo:
     failed_top: list[str]
     failed_children: int
     n_records: int
+    chains: str
 
 
 def _run_key_col(ts: str = "run_at"):
@@ -136,11 +137,18 @@ def run_infos(landing: Landing) -> list[RunInfo]:
     children = (extract.fanout_isolation(landing.records, chains)
                 .groupBy("run_at").agg(F.count(F.lit(1)).alias("failed_children")))
     volume = chains.groupBy("run_at").agg(
+        chain_digest(chains).alias("chains"),
         F.sum(F.when(F.col("status") == "complete", F.col("n_records"))).alias("n_records"))
     info = (extract.runs(chains).join(failed, "run_at", "left").join(children, "run_at", "left")
             .join(volume, "run_at", "left").orderBy("run_at"))
     return [RunInfo(r["run_at"], list(r["failed_top"] or []), int(r["failed_children"] or 0),
-                    int(r["n_records"] or 0)) for r in info.collect()]
+                    int(r["n_records"] or 0), r["chains"]) for r in info.collect()]
+
+
+def chain_digest(chains: DataFrame) -> Column:
+    """One value per group of chains that changes with any of their outcomes."""
+    return F.sum(F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in chains.columns)).cast(
+        "decimal(38,0)")).cast("string")
 
 
 def _stage_keys(raw_stages: DataFrame, raw_pipelines: DataFrame) -> DataFrame:
@@ -159,6 +167,8 @@ class SyncRunner:
             landing = Landing(landing.pages, f"{store.root}/landing-{uuid.uuid4().hex[:8]}")
         self.landing = landing
         self.arrivals_path: str | None = None
+        # Folders of an attempt that was stopped are never written again.
+        self.attempt = uuid.uuid4().hex[:8]
 
     def _arrivals(self) -> DataFrame:
         return self.spark.read.schema(ARRIVAL_SCHEMA).parquet(self.arrivals_path)
@@ -169,11 +179,11 @@ class SyncRunner:
         A run's records depend on its own pages only, so runs before
         ``since`` are not read.
         """
-        self.arrivals_path = f"{self.store.root}/arrivals-e{epoch}"
+        self.arrivals_path = f"{self.store.root}/arrivals-e{epoch}-{self.attempt}"
         landing = self.landing
         if since is not None:
             landing = Landing(self.landing.pages.filter(F.col("run_at") >= F.lit(since)),
-                              f"{self.store.root}/landing-e{epoch}")
+                              f"{self.store.root}/landing-e{epoch}-{self.attempt}")
         (extract_arrivals(landing).repartition("run_key", "kind")
          .write.partitionBy("run_key").parquet(self.arrivals_path))
 
@@ -186,7 +196,7 @@ class SyncRunner:
             # later), so the earliest run needs nothing else.
             first = self.landing.pages.agg(F.min("run_at")).first()[0]
             self.landing = Landing(self.landing.pages.filter(F.col("run_at") == F.lit(first)),
-                                   f"{self.store.root}/landing-first")
+                                   f"{self.store.root}/landing-first-{self.attempt}")
         infos = run_infos(self.landing)
         if only_first:
             infos = infos[:1]
@@ -205,14 +215,12 @@ class SyncRunner:
             self._extract(epoch, since)
         for info in todo:
             row = self.apply_run(state, info, epoch)
-            rows.append(row)
             if row["status"] == "ok":
                 state = row["state"]
-        if rows:
-            if any(r["status"] == "ok" for r in rows):
                 self.finish_state(state)
-            # The journal rows are written last: they publish the runs.
-            self.store.append_journal(rows)
+            # The journal row is written last: it publishes the run before the next one starts.
+            self.store.append_journal([row])
+            rows.append(row)
         return rows
 
     def _affected_deals(self, prev: str, out: str, stage_keys: DataFrame,
@@ -247,7 +255,7 @@ class SyncRunner:
         return affected.dropDuplicates(["id"]).select(*RAW_TABLES["raw_deals"])
 
     def finish_state(self, state: str) -> None:
-        """Tables rebuilt from scratch by every run, written for the newest state only."""
+        """Tables that every successful run rebuilds from scratch."""
         store = self.store
         deal_fact = store.deals(state)
         normalize.deal_contacts(store.raw(state, "raw_deals"), deal_fact, store.dim(state, "contacts")) \
@@ -257,7 +265,7 @@ class SyncRunner:
     # ------------------------------------------------------------------
     def apply_run(self, prev: str | None, info: RunInfo, epoch: int) -> dict:
         store, spark = self.store, self.spark
-        out = store.state_path(info.run_at, epoch)
+        out = f"{store.state_path(info.run_at, epoch)}-{self.attempt}"
         arr = self._arrivals().filter(F.col("run_key") == run_key(info.run_at))
         usable = set(TOP_LEVEL_RESOURCES) - set(info.failed_top)
 
@@ -342,5 +350,5 @@ class SyncRunner:
         row = {"run_at": info.run_at, "epoch": epoch, "status": status, "error_message": message,
                "state": out if status == "ok" else None, "failed_top": info.failed_top,
                "bad_values": int(bad), "failed_children": info.failed_children,
-               "n_records": info.n_records}
+               "n_records": info.n_records, "chains": info.chains}
         return row

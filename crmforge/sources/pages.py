@@ -39,8 +39,6 @@ TOP_LEVEL_RESOURCES = SNAPSHOT_RESOURCES + ("deals_won", "deals_ongoing")
 CHILD_RESOURCES = ("stages", "product_deals")
 DEAL_FEEDS = ("deals_won", "deals_ongoing")
 
-CHAIN_STATUSES = ("error", "malformed", "conflict", "gap", "no_last_page", "complete")
-
 
 def chain_key_equal(left: DataFrame, right: DataFrame, cols=CHAIN) -> Column:
     """Join condition on chain columns; a NULL scope_id matches NULL."""
@@ -118,7 +116,7 @@ def page_summary(parsed: DataFrame) -> DataFrame:
     """One row per distinct landed page (chain and page number)."""
     return parsed.groupBy(*PAGE).agg(
         F.count(F.lit(1)).alias("n_copies"),
-        F.count_distinct("version").alias("n_versions"),
+        (F.min("version") != F.max("version")).alias("conflict"),
         F.max("is_last").alias("any_last"),
         F.max("has_error").alias("any_error"),
         F.max(F.col("kind") == "malformed").alias("any_malformed"),
@@ -149,7 +147,7 @@ def page_chains(parsed: DataFrame, summary: DataFrame | None = None) -> DataFram
         F.first("last_page").alias("last_page"),
         F.max("any_error").alias("err"),
         F.max("any_malformed").alias("bad"),
-        F.max(F.col("n_versions") > 1).alias("conflict"),
+        F.max("conflict").alias("conflict"),
         F.count_distinct(F.when(F.col("page_no") >= 1, F.col("page_no"))).alias("n_pages"),
         F.max("page_no").alias("max_page"),
         F.sum("n_items").alias("n_items"),

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmforge.operators import raw
 from crmforge.plans.landing import PAGE_COLUMNS, Landing
 from crmforge.plans.store import Store, run_key
-from crmforge.plans.sync import SyncRunner
+from crmforge.plans.sync import SyncRunner, chain_digest
 from crmforge.session import path_exists
 
 API_PAGES_SCHEMA = T.StructType([
@@ -68,12 +68,10 @@ class _LandingCopy:
     def pages(self) -> DataFrame:
         return self.spark.read.schema(API_PAGES_SCHEMA).parquet(self.path).select(*PAGE_COLUMNS)
 
-    def chain_rows(self, runs: list) -> set[tuple]:
-        """Chain outcomes of some runs, as received so far (small: one row per chain)."""
-        if not path_exists(self.spark, self.path):
-            return set()
-        pages = self.pages().filter(F.col("run_at").isin(*runs))
-        return {tuple(r) for r in Landing(pages).chains.collect()}
+    def digests(self, runs: list) -> dict:
+        """What the chains of some runs amount to, as received so far (one value per run)."""
+        chains = Landing(self.pages().filter(F.col("run_at").isin(*runs))).chains
+        return {r.run_at: r.chains for r in chains.groupBy("run_at").agg(chain_digest(chains).alias("chains")).collect()}
 
 
 class SyncStream:
@@ -90,13 +88,17 @@ class SyncStream:
         touched = [r[0] for r in batch.select("run_at").distinct().collect()]
         if not touched:
             return
-        before = self.landed.chain_rows(touched)
         self.landed.add(batch, batch_id)
-        after = self.landed.chain_rows(touched)
-        # Only a run whose chains changed (or that was never applied) needs
-        # applying; copies and pages past a chain's end change nothing.
-        applied = {r["run_at"] for r in self.store.applied()}
-        redo = {row[0] for row in before ^ after} | {t for t in touched if t not in applied}
+        # A run is applied again when its chains differ from those it was last
+        # applied with, or when a stopped attempt had applied an earlier run
+        # again but not this one. Copies and pages past a chain's end change nothing.
+        redo, newest, applied = set(), -1, {}
+        for row in self.store.applied():
+            applied[row["run_at"]] = row["chains"]
+            if row["epoch"] < newest:
+                redo.add(row["run_at"])
+            newest = max(newest, row["epoch"])
+        redo |= {run for run, chains in self.landed.digests(touched).items() if applied.get(run) != chains}
         if not redo:
             return
         runner = SyncRunner(self.store, Landing(self.landed.pages()))
