@@ -87,15 +87,15 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", text_column
     parents = near.where("said_by is null").join(before, ["hash", "block"]).select(
         "message_id", F.coalesce("near", "far").alias("parent_id")).where("parent_id is not null")
 
+    # Open rows do not know yet whether the message at their top opens the conversation.
     chain = written(spark, parsed.select("message_id").join(parents, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-        F.col("parent_id").isNotNull().cast("int").alias("depth")), "replies")
-    while True:
-        above = chain.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more")).where("more > 0")
-        if chain.join(above, "top", "left_semi").isEmpty():
-            break
-        chain = written(spark, chain.join(above, "top", "left").select(
-            "message_id", "parent_id", F.coalesce("higher", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "replies")
+        F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("open")), "replies")
+    while not (unsettled := chain.where("open")).isEmpty():
+        above = chain.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"),
+                             F.col("open").alias("still"))
+        moved = unsettled.join(above, "top").select("message_id", "parent_id", F.col("higher").alias("top"),
+                                                    (F.col("depth") + F.col("more")).alias("depth"), F.col("still").alias("open"))
+        chain = written(spark, chain.where("not open").union(moved), "replies")
     return parsed.join(chain, "message_id").select(
         "message_id", F.col("top").alias("conversation_id"), "parent_id", "depth", F.col("own_text").alias("text"))
