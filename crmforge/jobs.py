@@ -571,14 +571,14 @@ def sync_funnels(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runs over stored state
 
-def applied_store(spark: SparkSession, folder: str, only_first: bool = False):
+def applied_store(spark: SparkSession, folder: str, only_first: bool = False, metrics_definition=None):
     """A new store with the folder's landed runs applied in order (all, or the first)."""
     from crmforge.plans.store import Store
-    from crmforge.plans.sync import SyncRunner
+    from crmforge.plans.sync import SyncRunner, deals_per_stage
     from crmforge.session import new_work_dir
     store = Store(spark, new_work_dir(spark, "sync-first" if only_first else "sync"))
     store.seed(read_table(spark, folder, "sync_log"))
-    SyncRunner(store, _landing(spark, folder)).apply_pending(only_first=only_first)
+    SyncRunner(store, _landing(spark, folder), metrics_definition or deals_per_stage).apply_pending(only_first=only_first)
     return store
 
 
@@ -612,6 +612,29 @@ def sync_deal_products(spark: SparkSession, folder: str) -> DataFrame:
     return store.table(store.current_state(), "deal_products")
 
 
+def sync_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: outcome, the request bounds it used, the next run's bound and the records received."""
+    received = [*P.TOP_LEVEL_RESOURCES, "stages", "product_deals"]
+    return applied_store(spark, folder).effective_journal().select(
+        "run_at", "status", *(bound_text(F.col(c)).alias(c) for c in ("cutoff", "since", "next_since")),
+        *(F.col("received")[r].alias(r) for r in received))
+
+
+def supplied_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Won business per month and owner, kept by the sync as its derived metrics table."""
+    return applied_store(spark, folder, metrics_definition=metrics.won_business).metrics()
+
+
+def deal_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each deal in the fact, with the runs between which it held."""
+    return applied_store(spark, folder).deal_history()
+
+
+def stage_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Stages whose parent pipeline changed between runs."""
+    return raw.stage_moves(_landing(spark, folder, resources=["pipelines", "stages"]).stage_fanout)
+
+
 # ---------------------------------------------------------------- write modes
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,3 +101,12 @@ def stale_ongoing_deals(records: DataFrame, chains: DataFrame, raw_deals: DataFr
              .join(listed, raw_deals["id"] == listed["_listed"], "left_anti"))
     return (stale.join(later, stale["synced_at"] == later["run_at"], "inner")
             .select("id", F.col("synced_at").alias("last_seen"), "missing_feeds"))
+
+
+def won_business(tables: dict[str, DataFrame]) -> DataFrame:
+    """Number and exact value of won deals per month and owner, as a metrics definition of a sync."""
+    won = tables["deals"].where(F.col("status") == "won").groupBy(
+        F.trunc(F.to_date("won_at"), "month").alias("month"), "owner_id").agg(
+        F.count(F.lit(1)).alias("n_deals"), F.sum("amount").cast("decimal(38,6)").alias("total_amount"))
+    owners = tables["users"].select(F.col("id").alias("owner_id"), F.col("name").alias("owner"))
+    return won.join(owners, "owner_id", "left").select("month", "owner_id", "owner", "n_deals", "total_amount")

@@ -12,7 +12,7 @@ order columns; ``latest`` reduces arrivals to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions import casts, jsonx
@@ -123,3 +123,13 @@ def raw_simple(records: DataFrame) -> DataFrame:
 
 def raw_stages(fanout: DataFrame) -> DataFrame:
     return latest(stage_arrivals(fanout), ["id"], STAGE_ORDER, RAW_STAGE_COLS)
+
+
+def stage_moves(fanout: DataFrame) -> DataFrame:
+    """Each change of a stage's parent pipeline between two runs that list the stage."""
+    parents = last_arrival(fanout, ["id", "run_at"], STAGE_ORDER[1:], ["pipeline_id"])
+    earlier = Window.partitionBy("id").orderBy("run_at")
+    return parents.select(
+        "id", "run_at", F.lag("run_at").over(earlier).alias("from_run_at"),
+        F.lag("pipeline_id").over(earlier).alias("from_pipeline_id"),
+        F.col("pipeline_id").alias("to_pipeline_id")).where(F.col("from_pipeline_id") != F.col("to_pipeline_id"))

@@ -8,6 +8,8 @@ tables to a new folder, and a row appended to the journal publishes it::
     <root>/state/<run>-e<epoch>/raw/    the raw tables, partitioned by table
     <root>/state/<run>-e<epoch>/dims/   the dimensions, partitioned by table
     <root>/state/<run>-e<epoch>/deals/, deal_contacts/, deal_products/, deal_metrics/
+    <root>/state/<run>-e<epoch>/deal_versions/   the deals that this run added or changed
+    <root>/state/<run>-e<epoch>/child_records/   records received per pipeline and per product
 
 The current state is the folder of the latest run whose effective journal
 row (the row with the highest epoch for that run) says ``ok``. A failed run
@@ -24,11 +26,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crmforge.functions.clock import changed_since, won_cutoff
 from crmforge.session import path_exists
+from crmforge.sources.runlog import worker_cursor
 
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -78,7 +82,10 @@ DEAL_SCHEMA = T.StructType([
     T.StructField("bad_values", T.IntegerType()),
 ])
 
+VERSION_SCHEMA = T.StructType([*DEAL_SCHEMA.fields, T.StructField("valid_from", T.TimestampType())])
+
 PAIR_SCHEMAS = {
+    "child_records": "resource string, parent_id string, n_records bigint",
     "deal_contacts": "deal_id string, contact_id string",
     "deal_products": "deal_id string, product_id string",
     "deal_metrics": "pipeline_id string, stage_id string, status string, n_deals bigint, "
@@ -96,6 +103,10 @@ JOURNAL_SCHEMA = T.StructType([
     T.StructField("failed_children", T.LongType()),
     T.StructField("n_records", T.LongType()),
     T.StructField("chains", T.StringType()),
+    T.StructField("received", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("cutoff", T.TimestampType()),
+    T.StructField("since", T.TimestampType()),
+    T.StructField("next_since", T.TimestampType()),
 ])
 
 LOG_SCHEMA = "source string, last_synced_at timestamp, status string, error_message string"
@@ -202,6 +213,17 @@ class Store:
             "error_message")
         return seed.unionByName(runs)
 
+    def request_bounds(self, run_at) -> dict:
+        """What a run starting at ``run_at`` has to request: won deals closed
+        after ``cutoff`` and changed after ``since`` (NULL before the first ok
+        run); ``next_since`` is the bound that follows once this run is ok."""
+        at = F.lit(run_at).cast("timestamp")
+        seed = self._read_optional(self.seed_path, LOG_SCHEMA).where(F.col("last_synced_at") <= at)
+        runs = self.effective_journal().where(F.col("run_at") < at).select(
+            F.lit("worker").alias("source"), F.col("run_at").alias("last_synced_at"), "status", "error_message")
+        return worker_cursor(seed.unionByName(runs)).select(
+            won_cutoff(at).alias("cutoff"), "since", changed_since(at).alias("next_since")).first().asDict()
+
     def applied(self) -> list[dict]:
         """Effective journal rows, oldest run first (one small row per run)."""
         rows = self.effective_journal().orderBy("run_at").collect()
@@ -257,6 +279,33 @@ class Store:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{state}/{name}")
 
+    def tables(self, state: str) -> dict[str, DataFrame]:
+        """Every stored table of a state by name, but for the metrics derived from them."""
+        return {
+            **{name: self.raw(state, name) for name in RAW_TABLES},
+            **{name: self.dim(state, name) for name in DIM_TABLES},
+            "deals": self.deals(state),
+            **{name: self.table(state, name) for name in ("deal_contacts", "deal_products", "child_records")}}
+
+    def metrics(self) -> DataFrame:
+        """The derived metrics of the current state, with the columns of their definition."""
+        state = self.current_state()
+        if state is None:
+            raise ValueError("no run has succeeded yet, so there are no metrics")
+        return self.spark.read.parquet(f"{state}/deal_metrics")
+
+    def deal_history(self) -> DataFrame:
+        """Every version of each deal with the span of ok runs over which it held.
+
+        Each run stores only the deals it changed, so the history grows with
+        the changes and not with runs times deals.
+        """
+        states = [f"{r['state']}/deal_versions" for r in self.applied() if r["status"] == "ok"]
+        versions = self.spark.read.schema(VERSION_SCHEMA).parquet(*states) if states else \
+            self.spark.createDataFrame([], VERSION_SCHEMA)
+        following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+        return versions.select(*DEAL_COLS, "valid_from", following.alias("valid_to"))
+
     def current_state(self) -> str | None:
         """Folder of the latest successfully applied run, if any."""
         ok = [r for r in self.applied() if r["status"] == "ok"]

@@ -13,7 +13,8 @@ A run takes the records of its complete chains and
 5. appends its log row, which publishes the run.
 
 A run fails when one of its top-level chains is not complete or holds a
-record without id, or when a value the normalizers must cast does not cast.
+record without id, when a value the normalizers must cast does not cast, or
+when the definition of the derived metrics fails.
 A failed run publishes nothing and only leaves an ``error`` log row. Failed
 child chains (stages of one pipeline, deals of one product) are skipped
 and do not fail the run.
@@ -28,6 +29,7 @@ reads only its own partition.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +38,7 @@ from pyspark.sql import types as T
 
 from crmforge.operators import extract, merge, normalize, raw
 from crmforge.plans.landing import Landing
-from crmforge.plans.store import DIM_SCHEMA, RAW_SCHEMA, RAW_TABLES, Store, conform, run_key
+from crmforge.plans.store import DEAL_SCHEMA, DIM_SCHEMA, RAW_SCHEMA, RAW_TABLES, VERSION_SCHEMA, Store, conform, run_key
 from crmforge.sources.pages import TOP_LEVEL_RESOURCES
 
 ARRIVAL_SCHEMA = T.StructType([
@@ -78,6 +80,15 @@ SNAPSHOT_TABLES = {
 }
 
 
+#: Derives the metrics table from the stored tables, given by name.
+MetricsDefinition = Callable[[dict[str, DataFrame]], DataFrame]
+
+
+def deals_per_stage(tables: dict[str, DataFrame]) -> DataFrame:
+    """The metrics kept unless the caller supplies a definition."""
+    return normalize.deal_metrics(tables["deals"])
+
+
 @dataclass
 class RunInfo:
     """What is known about a run before it is applied."""
@@ -87,6 +98,7 @@ class RunInfo:
     failed_children: int
     n_records: int
     chains: str
+    received: dict[str, int]
 
 
 def _run_key_col(ts: str = "run_at"):
@@ -138,11 +150,14 @@ def run_infos(landing: Landing) -> list[RunInfo]:
                 .groupBy("run_at").agg(F.count(F.lit(1)).alias("failed_children")))
     volume = chains.groupBy("run_at").agg(
         chain_digest(chains).alias("chains"),
-        F.sum(F.when(F.col("status") == "complete", F.col("n_records"))).alias("n_records"))
+        F.sum(F.when(F.col("status") == "complete", F.col("n_records"))).alias("n_records"),
+        *(F.sum(F.when(F.col("scope_id").isNull() & (F.col("resource") == r), F.col("n_records"))).alias(r)
+          for r in TOP_LEVEL_RESOURCES))
     info = (extract.runs(chains).join(failed, "run_at", "left").join(children, "run_at", "left")
             .join(volume, "run_at", "left").orderBy("run_at"))
     return [RunInfo(r["run_at"], list(r["failed_top"] or []), int(r["failed_children"] or 0),
-                    int(r["n_records"] or 0), r["chains"]) for r in info.collect()]
+                    int(r["n_records"] or 0), r["chains"], {name: r[name] or 0 for name in TOP_LEVEL_RESOURCES})
+            for r in info.collect()]
 
 
 def chain_digest(chains: DataFrame) -> Column:
@@ -160,8 +175,9 @@ def _stage_keys(raw_stages: DataFrame, raw_pipelines: DataFrame) -> DataFrame:
 class SyncRunner:
     """Applies landed runs to a store, oldest first."""
 
-    def __init__(self, store: Store, landing: Landing):
+    def __init__(self, store: Store, landing: Landing, metrics: MetricsDefinition = deals_per_stage):
         self.store = store
+        self.metrics = metrics
         self.spark: SparkSession = store.spark
         if landing.work_dir is None:
             landing = Landing(landing.pages, f"{store.root}/landing-{uuid.uuid4().hex[:8]}")
@@ -214,10 +230,14 @@ class SyncRunner:
         if todo:
             self._extract(epoch, since)
         for info in todo:
-            row = self.apply_run(state, info, epoch)
+            row = self.apply_run(state, info, epoch) | self.store.request_bounds(info.run_at)
+            if row["status"] == "ok":
+                row |= self.finish_state(row["state"])
             if row["status"] == "ok":
                 state = row["state"]
-                self.finish_state(state)
+                row["received"] = info.received | self._child_totals(state)
+            else:
+                row["next_since"] = row["since"]
             # The journal row is written last: it publishes the run before the next one starts.
             self.store.append_journal([row])
             rows.append(row)
@@ -254,13 +274,25 @@ class SyncRunner:
             affected = affected.unionByName(p)
         return affected.dropDuplicates(["id"]).select(*RAW_TABLES["raw_deals"])
 
-    def finish_state(self, state: str) -> None:
-        """Tables that every successful run rebuilds from scratch."""
+    def _child_totals(self, state: str) -> dict[str, int]:
+        """Records received for all pipelines and for all products of a run."""
+        sums = self.store.table(state, "child_records").groupBy("resource").agg(F.sum("n_records").alias("n"))
+        return {"stages": 0, "product_deals": 0} | {r["resource"]: r["n"] for r in sums.collect()}
+
+    def finish_state(self, state: str) -> dict:
+        """Write the tables that every successful run rebuilds from scratch.
+
+        Returns what a failing metrics definition changes in the run's journal row.
+        """
         store = self.store
         deal_fact = store.deals(state)
         normalize.deal_contacts(store.raw(state, "raw_deals"), deal_fact, store.dim(state, "contacts")) \
             .write.parquet(f"{state}/deal_contacts")
-        normalize.deal_metrics(deal_fact).write.parquet(f"{state}/deal_metrics")
+        try:
+            self.metrics(store.tables(state)).write.parquet(f"{state}/deal_metrics")
+        except Exception as problem:  # the definition is the caller's code: whatever it raises fails the run
+            return {"status": "error", "state": None, "error_message": f"metrics: {problem}"}
+        return {}
 
     # ------------------------------------------------------------------
     def apply_run(self, prev: str | None, info: RunInfo, epoch: int) -> dict:
@@ -324,10 +356,17 @@ class SyncRunner:
         fields = normalize.deal_fields(candidates)
         fresh = normalize.deals(normalize.admitted(fields, stage_keys), r["raw_users"],
                                 r["raw_sources"], r["raw_campaigns"], r["raw_organizations"])
-        # Stored rows passed their checks, so the sum over the new table is the
-        # sum over this run's admitted deals.
+        # Only deals that differ from their stored row are a new version.
+        # Stored rows passed their checks, so a bad value always differs and
+        # the sum over the new table is the sum over this run's admitted deals.
+        stored_deals = store.deals(prev, with_bad=True)
+        changed = conform(fresh, DEAL_SCHEMA)
+        if prev is not None:
+            changed = changed.subtract(stored_deals.select(changed.columns))
+        changed.withColumn("valid_from", F.lit(info.run_at).cast("timestamp")).write.parquet(f"{out}/deal_versions")
+        changed = spark.read.schema(VERSION_SCHEMA).parquet(f"{out}/deal_versions")
         deals_check = Observation("deals")
-        deals = merge.upsert(store.deals(prev, with_bad=True), fresh, ["id"]).observe(
+        deals = merge.upsert(stored_deals, changed, ["id"]).observe(
             deals_check, F.sum("bad_values").alias("bad"))
         dims_all.write.partitionBy("table").parquet(f"{out}/dims")
         deals.write.parquet(f"{out}/deals")
@@ -346,6 +385,13 @@ class SyncRunner:
                 normalize.bridge_pairs(r["raw_deal_products"], store.deals(out), r["raw_products"]),
                 ["deal_id", "product_id"])
             grown.write.parquet(f"{out}/deal_products")
+            listed = arr.filter(F.col("kind") == "pairs").join(
+                r["raw_products"].select(F.col("id").alias("product_id")), "product_id", "left_semi")
+            per_product = listed.groupBy(F.lit("product_deals").alias("resource"), F.col("product_id").alias("parent_id"))
+            per_pipeline = arr.filter(F.col("kind") == "raw_pipeline_stages").groupBy(
+                F.lit("stages").alias("resource"), F.col("pipeline_id").alias("parent_id"))
+            per_product.agg(F.count(F.lit(1)).alias("n_records")).unionByName(
+                per_pipeline.agg(F.count(F.lit(1)).alias("n_records"))).write.parquet(f"{out}/child_records")
 
         row = {"run_at": info.run_at, "epoch": epoch, "status": status, "error_message": message,
                "state": out if status == "ok" else None, "failed_top": info.failed_top,

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crmforge.operators import raw
 from crmforge.plans.landing import PAGE_COLUMNS, Landing
 from crmforge.plans.store import Store, run_key
-from crmforge.plans.sync import SyncRunner, chain_digest
+from crmforge.plans.sync import MetricsDefinition, SyncRunner, chain_digest, deals_per_stage
 from crmforge.session import path_exists
 
 API_PAGES_SCHEMA = T.StructType([
@@ -77,8 +77,10 @@ class _LandingCopy:
 class SyncStream:
     """``foreachBatch`` handler applying landed runs to a store."""
 
-    def __init__(self, spark: SparkSession, store_root: str, seed_log: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, store_root: str, seed_log: DataFrame | None = None,
+                 metrics: MetricsDefinition = deals_per_stage):
         self.spark = spark
+        self.metrics = metrics
         self.store = Store(spark, store_root)
         self.landed = _LandingCopy(spark, store_root)
         if seed_log is not None:
@@ -101,7 +103,7 @@ class SyncStream:
         redo |= {run for run, chains in self.landed.digests(touched).items() if applied.get(run) != chains}
         if not redo:
             return
-        runner = SyncRunner(self.store, Landing(self.landed.pages()))
+        runner = SyncRunner(self.store, Landing(self.landed.pages()), self.metrics)
         runner.apply_pending(since=min(redo))
 
     def start(self, pages: DataFrame, checkpoint: str, available_now: bool = True,
