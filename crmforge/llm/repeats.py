@@ -9,10 +9,11 @@ How it scales: a text is described by runs of string starts that share a
 content-defined anchor (see ``anchors``), about one run per 38 bytes. Equal
 strings have equal anchors, so grouping by anchor brings all candidates
 together, and runs with equal content collapse to their first occurrence
-before and after the shuffle. Only runs that share an anchor and still differ,
-which happens at the edges of repeated passages, have their text fetched and
-suffix-sorted; adjacent suffixes with a common prefix of ``width`` bytes are
-equal strings. An anchor with more than ``crowd`` different runs is compared
+before and after the shuffle. Runs are dealt out by anchor and content, so a
+passage that very many documents embed in different text fills no single task.
+Only runs that share an anchor and still differ, which happens at the edges of
+repeated passages, have their text fetched and suffix-sorted; adjacent suffixes
+with a common prefix of ``width`` bytes are equal strings. An anchor with more than ``crowd`` different runs is compared
 string by string through hashes instead, so no task holds its texts.
 
 Defined results: a null text counts as empty; texts shorter than ``width``
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,12 +67,13 @@ def remove_repeats(docs: DataFrame, width: int = 100, id_column: str = "doc_id",
     docs = whole.select("doc_id", "text")
 
     runs = docs.mapInArrow(lambda batches: _describe(batches, width), RUN)
-    owners = (runs.repartition("anchor").groupBy("anchor", "content")
-              .agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
-              .withColumn("crowd", F.count(F.lit(1)).over(Window.partitionBy("anchor"))))
+    # Written once and read twice: to count the different runs of each anchor, and to tell every run that count.
+    owners = written(spark, runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")),
+                     "repeat-runs")
+    crowds = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     place = F.struct("first.start", "first.n")
-    plan = written(spark, owners.groupBy("first.doc_id").agg(
-        F.collect_list(F.when(F.col("crowd") == 1, place)).alias("owned"),
+    plan = written(spark, owners.join(crowds, "anchor", "left").groupBy("first.doc_id").agg(
+        F.collect_list(F.when(F.col("crowd").isNull(), place)).alias("owned"),
         F.collect_list(F.when(F.col("crowd") > 1, F.struct("first.start", "first.n", "anchor", "crowd"))).alias("open")),
         "repeat-plan")
 
