@@ -6,7 +6,7 @@ with each landed page counted once however many copies landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.operators import extract
@@ -88,12 +88,12 @@ def stale_ongoing_deals(records: DataFrame, chains: DataFrame, raw_deals: DataFr
     ongoing = records.filter(F.col("resource") == "deals_ongoing")
     feed_runs = chains.filter((F.col("resource") == "deals_ongoing")
                               & (F.col("status") == "complete")).select("run_at").distinct()
-    every_run = extract.runs(chains)
-    # For every run, the number of complete ongoing feeds after it: a small
-    # table (one row per run), joined on the run a deal was last seen in.
-    later = (every_run.join(feed_runs.withColumnRenamed("run_at", "_f"),
-                            F.col("_f") > F.col("run_at"), "left")
-             .groupBy("run_at").agg(F.count("_f").alias("missing_feeds")))
+    # For every run, the number of complete ongoing feeds after it: one ordered
+    # pass over one short row per run, joined on the run a deal was last seen in.
+    complete = (F.col("resource") == "deals_ongoing") & (F.col("status") == "complete")
+    after = Window.orderBy(F.desc("run_at")).rowsBetween(Window.unboundedPreceding, -1)
+    later = chains.groupBy("run_at").agg(F.max(complete.cast("long")).alias("fed")).select(
+        "run_at", F.coalesce(F.sum("fed").over(after), F.lit(0)).alias("missing_feeds"))
     newest = feed_runs.agg(F.max("run_at").alias("latest_feed"))
     listed = ongoing.join(newest, ongoing["run_at"] == newest["latest_feed"], "left_semi") \
         .select(F.col("id").alias("_listed")).filter(F.col("_listed").isNotNull())

@@ -7,7 +7,7 @@ latest ``ok`` row; error rows never move it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions.clock import changed_since
@@ -32,10 +32,13 @@ def worker_cursor(log: DataFrame, source: str = WORKER) -> DataFrame:
 def cursor_as_of(runs: DataFrame, log: DataFrame, source: str = WORKER) -> DataFrame:
     """For each run, the source's latest ``ok`` time at or before the run.
 
-    An as-of lookup between two small metadata tables (runs and log rows),
-    written as a range join followed by a per-run maximum.
+    One ordered pass over both time lists together. They hold one short row
+    per run, so the pass stays small however much the runs received.
     """
     ok = log.filter((F.col("source") == source) & (F.col("status") == "ok")).select(
-        F.col("last_synced_at").alias("_t"))
-    joined = runs.join(ok, ok["_t"] <= runs["run_at"], "left")
-    return joined.groupBy("run_at").agg(F.max("_t").alias("last_ok"))
+        F.col("last_synced_at").alias("at"), F.col("last_synced_at").alias("ok_at"), F.lit(False).alias("is_run"))
+    both = ok.unionByName(runs.select(
+        F.col("run_at").alias("at"), F.lit(None).cast("timestamp").alias("ok_at"), F.lit(True).alias("is_run")).distinct())
+    # Rows of equal time belong to each other's frame, so a log row at the run's own time counts.
+    latest = F.max("ok_at").over(Window.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return both.select(F.col("at").alias("run_at"), latest.alias("last_ok"), "is_run").where("is_run").drop("is_run")
