@@ -5,12 +5,13 @@ host and all its subdomains; of several that fit, the longest decides.
 
 URLs that no rule fits are judged by templates. Each host has a tree of path
 segments: a segment with digits, or one of very many values at its place,
-becomes a wildcard. A branch whose labelled URLs are allowed about as often as
-those of its parent merges with the parent; one that differs clearly stands on
-its own. A template is rejected when the share of allowed URLs among its
-labelled ones, smoothed towards the overall share, is below ``min_purity``. Labels
-are the verdicts of the rules, so URLs that look like blocked ones on a host are
-blocked with them; without labels a URL is allowed.
+becomes a wildcard. A branch without labelled URLs, or whose labelled URLs are
+allowed about as often as those of its parent, merges with the parent, and so on
+level by level up to the host as a whole; one that differs clearly stands on its
+own. A template is rejected when the share of allowed URLs in the branch it ends
+up in, smoothed towards the overall share, is below ``min_purity``. Labels are the
+verdicts of the rules, so URLs on a host whose known pages are blocked are blocked
+with them; a host without labels has the overall share.
 
 How it scales: everything is built-in column expressions. URLs collapse to host
 and template before any tree work, so a host with a third of all URLs is a few
@@ -70,6 +71,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], min_purity: float = 0.2,
         id_column, "host", "path", "rule", F.coalesce("listed", "learnt", F.lit("allow")).alias("verdict"))
 
 
+def _merged_branch(above: Column, branch: Column) -> Column:
+    """``above`` if ``branch`` has no labels or is allowed about as often, otherwise ``branch``."""
+    labelled = F.greatest(F.lit(1), branch["labelled"])
+    share = above["allowed"] / F.greatest(F.lit(1), above["labelled"])
+    similar = F.abs(branch["allowed"] / labelled - share) <= 2 * F.sqrt(share * (1 - share) / labelled)
+    return F.when((branch["labelled"] == 0) | similar, above).otherwise(branch)
+
+
 def _template_purity(shapes: DataFrame) -> DataFrame:
     """Smoothed share of allowed URLs of the branch that each host and shape belongs to."""
     segments = shapes.select("host", "shape", "urls", F.posexplode("shape").alias("depth", "segment"))
@@ -81,19 +90,18 @@ def _template_purity(shapes: DataFrame) -> DataFrame:
     template = F.transform(F.array_sort(F.collect_list(F.struct("depth", F.coalesce("wild", "segment").alias("segment")))),
                            lambda x: x["segment"])
     templates = segments.join(rare, ["host", "depth", "segment"], "left").groupBy("host", "shape").agg(template.alias("template"))
-    named = shapes.join(templates, ["host", "shape"]).withColumn(
-        "parent", F.slice("template", 1, F.greatest(F.lit(0), F.size("template") - 1)))
-
+    named = shapes.join(templates, ["host", "shape"])
     tallies = [F.sum("labelled").alias("labelled"), F.sum("allowed").alias("allowed")]
     overall = shapes.agg(((F.sum("allowed") + 1) / (F.sum("labelled") + 2)).alias("prior"))
-    leaves = named.groupBy("host", "parent", "template").agg(*tallies)
-    parents = leaves.groupBy("host", "parent").agg(F.sum("labelled").alias("of_parent"), F.sum("allowed").alias("allowed_in_parent"))
-    share = F.col("allowed_in_parent") / F.greatest(F.lit(1), "of_parent")
-    error = F.sqrt(share * (1 - share) / F.greatest(F.lit(1), "labelled"))
-    similar = F.abs(F.col("allowed") / F.greatest(F.lit(1), "labelled") - share) <= 2 * error
-    merged = (F.col("labelled") == 0) | similar
-    labelled, allowed = F.when(merged, F.col("of_parent")).otherwise(F.col("labelled")), F.when(
-        merged, F.col("allowed_in_parent")).otherwise(F.col("allowed"))
-    judged = leaves.join(parents, ["host", "parent"]).join(F.broadcast(overall)).select(
-        "host", "template", ((allowed + PRIOR_WEIGHT * F.col("prior")) / (labelled + PRIOR_WEIGHT)).alias("purity"))
+    leaves = named.groupBy("host", "template").agg(*tallies)
+
+    # Every branch a template lies in, from the host as a whole (level 0) to the template itself.
+    inside = leaves.withColumn("level", F.explode(F.sequence(F.lit(0), F.size("template")))).withColumn(
+        "branch", F.md5(F.array_join(F.slice("template", F.lit(1), F.col("level")), "/")))
+    branches = inside.groupBy("host", "level", "branch").agg(*tallies)
+    line = inside.select("host", "template", "level", "branch").join(branches, ["host", "level", "branch"]).groupBy(
+        "host", "template").agg(F.array_sort(F.collect_list(F.struct("level", "labelled", "allowed"))).alias("line"))
+    judged = line.join(F.broadcast(overall)).select("host", "template", F.aggregate(
+        F.slice("line", F.lit(2), F.size("line")), F.element_at("line", 1), _merged_branch).alias("branch"), "prior").select(
+        "host", "template", ((F.col("branch.allowed") + PRIOR_WEIGHT * F.col("prior")) / (F.col("branch.labelled") + PRIOR_WEIGHT)).alias("purity"))
     return named.select("host", "shape", "template").join(judged, ["host", "template"]).select("host", "shape", "purity")

@@ -37,6 +37,9 @@ def test_templates_follow_labels(spark):
     """Addresses made up for the test: a host of blocked pages takes its unlisted pages with it."""
     urls = [f"http://bad.com/de/{k}" for k in range(80)] + ["http://bad.com/xx/7", "http://other.net/xx/7"]
     urls += [f"http://good.com/fr/{k}" for k in range(80)] + ["http://good.com/yy"]
+    urls += [f"http://both.com/{'de' if k % 2 else 'fr'}/{k}" for k in range(80)] + ["http://both.com/zz/a/b/c", "http://both.com/de"]
     got = {r.path + r.host: r.verdict for r in judge_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), RULES, min_purity=0.5).collect()}
     assert got["/xx/7other.net"] == "allow" and got["/yygood.com"] == "allow"
+    assert got["/xx/7bad.com"] == "block"
+    assert got["/zz/a/b/cboth.com"] == "allow" and got["/deboth.com"] == "block"
