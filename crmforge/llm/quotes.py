@@ -1,9 +1,12 @@
 """Conversations rebuilt from messages that quote one another.
 
-Lines that begin with ``>`` are quoted text, one level per mark. Passages
-without their marks are normalised (lower case, single spaces) and hashed, and
-so is what each message says itself. A message answers the nearest earlier one
-whose own text is the passage it quotes at the first level.
+Lines that begin with ``>`` are quoted text, one level per mark. What a message
+quotes at each level and what it says itself are normalised (lower case, single
+spaces) and hashed: all of it together, each paragraph and each line, so a reply
+may quote any part of a message in whole lines, or parts of several. Each quoted
+passage leads to the nearest earlier message that said it. A message answers the
+one found at the shallowest level; there the longest passage decides, then the
+later message. Deeper levels count when no message quoted above them is known.
 
 How it scales: the nearest earlier message is found inside blocks of message
 ids first and then among one row per text and block, so a greeting that a third
@@ -30,38 +33,55 @@ from crmforge.llm.arrow_text import text_slices
 from crmforge.session import written
 
 BLOCK_IDS = 1 << 16
-PARSED = "message_id long, own_text string, own_hash long, quoted_hash long, quote_depth int"
+PARSED = "message_id long, own_text string, said array<long>, quoted array<struct<hash:long,level:int,length:int>>"
+_QUOTED = pa.struct([("hash", pa.int64()), ("level", pa.int32()), ("length", pa.int32())])
 _MARKS = re.compile(r"(?:>[ \t]?)+")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 
 
-def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
-    """What the message says itself, and its quoted passages as (level, text)."""
-    passages: list[tuple[int, list[str]]] = []
+def _runs(text: str) -> list[tuple[int, str]]:
+    """Neighbouring lines of one quotation level as (level, text without marks); level 0 is the message's own."""
+    runs: list[tuple[int, list[str]]] = []
     for line in text.split("\n"):
         marks = _MARKS.match(line)
         level = marks[0].count(">") if marks else 0
-        if not passages or passages[-1][0] != level:
-            passages.append((level, []))
-        passages[-1][1].append(line[marks.end():] if marks else line)
-    own = "\n".join("\n".join(lines) for level, lines in passages if not level).strip()
-    return own, [(level, "\n".join(lines)) for level, lines in passages if level]
+        if not runs or runs[-1][0] != level:
+            runs.append((level, []))
+        runs[-1][1].append(line[marks.end():] if marks else line)
+    return [(level, "\n".join(lines)) for level, lines in runs]
+
+
+def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
+    """What the message says itself, and its quoted passages as (level, text)."""
+    runs = _runs(text)
+    return "\n".join(part for level, part in runs if not level).strip(), [run for run in runs if run[0]]
 
 
-def _hash(text: str) -> int | None:
-    words = " ".join(text.lower().split())
-    return xxhash.xxh3_64_intdigest(words.encode()) - (1 << 63) if words else None
+def _passages(texts: list[str]) -> dict[int, int]:
+    """Hash and length of the texts together, of each paragraph and of each line."""
+    parts = {"\n".join(texts)}
+    for text in texts:
+        parts.update(_BLANK_LINES.split(text), text.split("\n"))
+    words = {" ".join(part.lower().split()) for part in parts} - {""}
+    return {xxhash.xxh3_64_intdigest(w.encode()) - (1 << 63): len(w) for w in words}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         rows = []
         for number, text in zip(batch.column("message_id").to_pylist(), batch.column("text").to_pylist()):
-            own, quoted = split_quotes(text or "")
-            direct = [passage for level, passage in quoted if level == 1]
-            rows.append((number, own, _hash(own), _hash("\n".join(direct)), max((level for level, _ in quoted), default=0)))
-        types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32())
+            levels: dict[int, list[str]] = {0: []}
+            for level, part in _runs(text or ""):
+                levels.setdefault(level, []).append(part)
+            own = levels.pop(0)
+            asked: dict[int, dict[str, int]] = {}
+            for level in sorted(levels):
+                for known, length in _passages(levels[level]).items():
+                    asked.setdefault(known, {"hash": known, "level": level, "length": length})
+            rows.append((number, "\n".join(own).strip(), list(_passages(own)), list(asked.values())))
+        types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(_QUOTED))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                         names=["message_id", "own_text", "own_hash", "quoted_hash", "quote_depth"])
+                                         names=["message_id", "own_text", "said", "quoted"])
 
 
 def link_replies(messages: DataFrame, id_column: str = "message_id", text_column: str = "text",
@@ -76,16 +96,20 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", text_column
         "message_id is not null").groupBy("message_id").agg(F.min("text").alias("text"))
     parsed = written(spark, unique.mapInArrow(_parse, PARSED), "messages")
 
-    said = parsed.where("own_hash is not null").select(F.col("own_hash").alias("hash"), "message_id", F.col("message_id").alias("said_by"))
-    asked = parsed.where("quoted_hash is not null").select(F.col("quoted_hash").alias("hash"), "message_id", F.lit(None).cast("long"))
+    said = parsed.select(F.explode("said").alias("hash"), "message_id", F.col("message_id").alias("said_by"),
+                         F.lit(None).cast("int").alias("level"), F.lit(None).cast("int").alias("length"))
+    asked = parsed.select("message_id", F.explode("quoted").alias("part")).select(
+        "part.hash", "message_id", F.lit(None).cast("long").alias("said_by"), "part.level", "part.length")
     events = said.union(asked).withColumn("block", F.floor(F.col("message_id") / block_ids))
     earlier = Window.partitionBy("hash", "block").orderBy("message_id", F.col("said_by").isNotNull())
     near = events.withColumn("near", F.last("said_by", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     latest = events.groupBy("hash", "block").agg(F.max("said_by").alias("latest"))
     before = latest.select("hash", "block", F.last("latest", True).over(
         Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("far"))
-    parents = near.where("said_by is null").join(before, ["hash", "block"]).select(
-        "message_id", F.coalesce("near", "far").alias("parent_id")).where("parent_id is not null")
+    found = near.where("said_by is null").join(before, ["hash", "block"]).select(
+        "message_id", "level", "length", F.coalesce("near", "far").alias("parent_id")).where("parent_id is not null")
+    parents = found.groupBy("message_id").agg(
+        F.max(F.struct(-F.col("level"), "length", "parent_id"))["parent_id"].alias("parent_id"))
 
     # Open rows do not know yet whether the message at their top opens the conversation.
     chain = written(spark, parsed.select("message_id").join(parents, "message_id", "left").select(

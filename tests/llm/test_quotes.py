@@ -33,3 +33,21 @@ def test_chains(spark, block):
     expected = {k: (root(k), parent.get(k), depth(k), own[k]) for k in own}
     assert got == expected | {1001: (1001, None, 0, ""), 1002: (1002, None, 0, ""), 1003: (1003, None, 0, "a" * 200000)}
     assert link_replies(df.where("false")).count() == 0
+
+
+def test_partial_and_deeper_quotes(spark):
+    """Messages made up for the test: replies to parts, to two messages, and to one that is missing."""
+    texts = {
+        1: "Good morning\n\nWhere is the\nblue folder?\n\nWhen do we meet?",
+        2: "Good morning\n\nThe printer is broken.",
+        3: "> Good morning\n>\n> Where is the blue\n> folder?\n\nOn the shelf.",
+        4: "> When do we meet?\nAt noon.",
+        5: "> > When do we meet?\n> A line nobody sent\nFine.",
+        6: "> > Where is the\n> > blue folder?\n> On the shelf.\nThanks!",
+        7: "> At noon.\n\nGood.\n\n> The printer is broken.\n\nAgain?",
+        8: "> blue folder?\nFound it.",
+        9: "> Good.\n> \n> Again?\nYes.",
+    }
+    got = {r.message_id: (r.parent_id, r.conversation_id) for r in link_replies(
+        spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (3, 1), 7: (2, 2), 8: (1, 1), 9: (7, 2)}
