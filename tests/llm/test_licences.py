@@ -22,6 +22,21 @@ def test_ordered_rules(spark):
     assert find_licences(df.where("false")).count() == 0
 
 
+def test_longer_rule_replaces_shorter(spark):
+    two, three = RULES["BSD-2-Clause"], RULES["BSD-3-Clause"]
+    named = three[2].replace("the copyright holder", "Example University")
+    wide = "\n".join(two) + "\n" + textwrap.fill(three[2], 70)
+    texts = ["\n".join(three), "\n".join([*two, named]), wide, "\n".join([*two, "Other words.", *three]), "\n".join([*three, *two]),
+             "\n".join(RULES["BSD-4-Clause"]), RULES["ISC"][0].replace("and/or", "and"),
+             "The tool is free software; " + "\n".join(RULES["GPL-2.0-or-later"]), "This program is free software: " + RULES["AGPL-3.0-or-later"][0]]
+    got = {}
+    for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        got.setdefault(r.doc_id, set()).add(r.licence)
+    both = {"BSD-2-Clause", "BSD-3-Clause"}
+    assert got == {0: {"BSD-3-Clause"}, 1: {"BSD-3-Clause"}, 2: {"BSD-3-Clause"}, 3: both, 4: both, 5: {"BSD-4-Clause"}, 6: {"ISC"},
+                   7: {"GPL-2.0-or-later"}, 8: {"AGPL-3.0-or-later"}}
+
+
 def test_native_plan_and_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = find_licences(docs)
