@@ -3,9 +3,10 @@
 A document is read in windows of as many words as an item has. Each window gets
 a SimHash fingerprint of its word shingles; an index over eight blocks of the
 item fingerprints returns every item within ``RADIUS`` bits, because of so many
-differing bits at most one can fall in the emptiest block. Each such item is
-then compared exactly: the weight of common shingles (their number of
-occurrences) over the weight of all, which must reach ``threshold``.
+differing bits at most ``BLOCK_BITS`` can fall in the emptiest block. Each such item
+is then compared exactly: the weight of common shingles (their number of
+occurrences) over the weight of all, which must reach ``threshold``. A document with
+fewer words than an item is one window, compared exactly without fingerprints.
 
 Windows in which too few shingles belong to any item cannot reach the
 threshold; they are skipped before fingerprinting, which loses no match.
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from crmforge.llm.arrow_text import text_slices
 
 BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
+BLOCK_BITS = 2
+RADIUS = (BLOCK_BITS + 1) * BLOCKS - 1
 ITEMS_PER_PASS = 10_000
 MATCH = "doc_id long, item_id long, similarity double, first_word int, n_words int"
 #: Every ASCII byte but letters and digits separates words.
@@ -106,10 +108,10 @@ class ItemIndex:
             self.maybe[size][(shingles >> np.uint64(42)).astype(np.int64)] = True
         self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
         self.sizes = np.array(self.sizes)
-        # Per window size and block: which items lie within one bit of each block value.
-        one_off = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= 1
+        # Per window size and block: which items lie within ``BLOCK_BITS`` of each block value.
+        alike = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)) <= BLOCK_BITS
         self.of_size = {n: np.flatnonzero(self.sizes == n) for n in set(self.sizes.tolist())}
-        self.blocks = {n: [one_off[:, self.prints[own, k]] for k in range(BLOCKS)] for n, own in self.of_size.items()}
+        self.blocks = {n: [alike[:, self.prints[own, k]] for k in range(BLOCKS)] for n, own in self.of_size.items()}
 
     def candidates(self, fingerprints: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         """Pairs of a fingerprint's place and an item of ``size`` words within the radius."""
@@ -121,6 +123,19 @@ class ItemIndex:
         close = np.bitwise_count(self.prints[item] ^ fingerprints[window]).sum(axis=1) <= RADIUS
         return zip(window[close].tolist(), item[close].tolist())
 
+    def longer_items(self, words: int, shingles: np.ndarray, listed: int, size: int, threshold: float) -> Iterator[tuple[int, float]]:
+        """Items of more than ``words`` words that a whole text matches, of whose shingles ``listed`` belong to items."""
+        text = None
+        for window in self.by_size[size]:
+            both = len(shingles) + window - size + 1
+            if window <= words or listed < threshold * (both - listed):
+                continue
+            text = text or Counter(shingles.tolist())
+            for item in self.of_size[window].tolist():
+                common = (text & self.weights[item]).total()
+                if common >= threshold * (both - common):
+                    yield item, common / (both - common)
+
     def matches(self, words: np.ndarray, threshold: float) -> dict[int, tuple[float, int]]:
         """Best similarity and window start per item index."""
         best: dict[int, tuple[float, int]] = {}
@@ -134,6 +149,8 @@ class ItemIndex:
             places = np.flatnonzero(listed)
             if not len(places):
                 continue
+            for item, similarity in self.longer_items(len(words), shingles, len(places), size, threshold):
+                best[item] = (similarity, 0)
             longest = max(self.by_size[size])
             # Stretches of text around listed shingles; windows elsewhere hold none.
             for part in np.split(places, np.flatnonzero(np.diff(places) > longest) + 1):
@@ -156,9 +173,10 @@ class ItemIndex:
 
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        out = [(doc, index.ids[item], similarity, at, int(index.sizes[item]))
+        out = [(doc, index.ids[item], similarity, at, min(len(words), int(index.sizes[item])))
                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-               for item, (similarity, at) in index.matches(_words(text), threshold).items()]
+               for words in [_words(text)]
+               for item, (similarity, at) in index.matches(words, threshold).items()]
         if out:
             types = (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],

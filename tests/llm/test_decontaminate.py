@@ -41,6 +41,17 @@ def test_equals_all_windows(spark):
     assert got == expected and len({d for d, _ in got}) >= 30
 
 
+def test_shorter_documents_and_exact_threshold(spark):
+    """Items made up for the test: one word deleted, and one word changed so that the similarity is just 0.8."""
+    items = [[f"i{k}w{n}" for n in range(49)] for k in range(1000)]
+    docs = [(k, " ".join(w[:24] + ["changed"] * (k >= 100) + w[25:])) for k, w in enumerate(items)]
+    docs += [(2000, " ".join(items[0][:40])), (2001, " ".join(items[0][:39]))]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(
+        [(k, " ".join(w)) for k, w in enumerate(items)], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {
+        (k, k, 0, 49 if k >= 100 else 48) for k in range(1000)} | {(2000, 0, 0, 40)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
