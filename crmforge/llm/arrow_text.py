@@ -41,12 +41,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str, limit: int) ->
             continue
         waiting.append(batch)
         size += batch.nbytes
-        keys = batch.column(column).to_numpy()
-        if size < limit or keys[0] == keys[-1] == waiting[0].column(column)[0].as_py():
+        last = batch.column(column)[-1].as_py()
+        if size < limit or waiting[0].column(column)[0].as_py() == last:
             continue
-        cut = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
-        yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, cut)]).combine_chunks()
-        waiting = [batch.slice(cut)]
-        size = waiting[0].nbytes
+        k = len(waiting) - 1  # the last group may begin in an earlier batch and go on in the next one
+        while k and waiting[k].column(column)[0].as_py() == last == waiting[k - 1].column(column)[-1].as_py():
+            k -= 1
+        cut = int(np.searchsorted(waiting[k].column(column).to_numpy(), last))
+        yield pa.Table.from_batches([*waiting[:k], waiting[k].slice(0, cut)]).combine_chunks()
+        waiting = [waiting[k].slice(cut), *waiting[k + 1:]]
+        size = sum(part.nbytes for part in waiting)
     if waiting:
         yield pa.Table.from_batches(waiting).combine_chunks()
