@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmforge.llm import byte_pairs
 from crmforge.llm.decontaminate import find_benchmark_items
 from crmforge.llm.embeddings import near_vectors
+from crmforge.llm.filter_audit import audit_filters, posting_lists
 from crmforge.llm.language import identify, train_languages
 from crmforge.llm.licences import find_licences
 from crmforge.llm.likelihood import score_texts
 from crmforge.llm.pieces import decode, encode
+from crmforge.llm.ranking import best_documents
 from crmforge.llm.repeats import remove_repeats
 from crmforge.llm.simhash import near_duplicates
 from crmforge.llm.urls import judge_urls
@@ -89,3 +92,22 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """How many near copies each embedding has, and the first vector of its group."""
     return near_vectors(_table(spark, folder, "embeddings")).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE token ids, and the digest of the bytes they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    tokens = byte_pairs.decode(byte_pairs.encode(docs, path).drop("text"), path)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and order of five text filters, what each step removes and which good documents it costs."""
+    return audit_filters(posting_lists(_table(spark, folder, "documents")), _table(spark, folder, "labels"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
