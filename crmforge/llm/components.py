@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` holds columns ``a`` and ``b``. Each round points every node at the
     smallest of its neighbours (first over larger, then over smaller ones) until
     all links lead straight to the smallest node of their component. Minima are
-    combined before the shuffle, so a node with very many links costs no single
-    task more than others; every round is a written table, so a lost executor
+    combined before the shuffle and stored before they are joined back, so Spark can
+    split the links of one very common node among tasks; every round is a written table, so a lost executor
     repeats one round at most. Links with a null end are ignored.
     """
     spark = links.sparkSession
@@ -38,6 +38,7 @@ def _point(edges: DataFrame, which, own: bool) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min("least").alias("root"))
     if own:
         smallest = smallest.select("node", F.least("node", "root").alias("root"))
+    smallest = written(edges.sparkSession, smallest, "smallest-neighbours")
     joined = edges.join(smallest, "node")
     if which is not None:
         return joined.where(which).select(F.col("least").alias("node"), F.col("root").alias("least"))

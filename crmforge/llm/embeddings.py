@@ -15,9 +15,9 @@ How it scales: equal vectors are one entry with a weight. A bucket of more than
 buckets are compared in full without one task holding them. Tasks return counts
 and spanning links, never all pairs.
 
-Defined results: vectors that are null, zero, hold null or non-finite
-components, or differ in length from most others link with nothing. Rows
-without an id are left out; rows that repeat an id add up.
+Defined results: vectors that are null, zero, or hold null or non-finite
+components link with nothing; others link with vectors of their own length, one
+length at a time. Rows without an id are left out; rows that repeat an id add up.
 """
 
 from __future__ import annotations
@@ -48,16 +48,23 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
                           F.col(vector_column).cast("array<double>").alias("vector")).where("vec_id is not null")
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = rows.where(~bad & F.exists("vector", lambda x: x != 0))
-    size = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    entries = written(spark, usable.where(F.size("vector") == size["size"]).groupBy("vector").agg(
+    named = spark.createDataFrame([], "vector array<double>, n_links long, component_id long")
+    for length in usable.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect():
+        named = named.union(_links_of_length(usable, length["size"], length["count"], threshold, recall, block))
+    return rows.join(named, "vector", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _links_of_length(usable: DataFrame, size: int, count: int, threshold: float, recall: float, block: int) -> DataFrame:
+    """Links and component of each distinct vector of one length."""
+    spark = usable.sparkSession
+    entries = written(spark, usable.where(F.size("vector") == size).groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")), "vectors")
 
     agree = 1 - math.acos(threshold) / math.pi  # chance that a pair at the threshold shares a sign bit
-    bits = min(size["size"], 30, max(4, math.ceil(math.log2(max(2, size["count"]) / 64))))
+    bits = min(size, 30, max(4, math.ceil(math.log2(max(2, count) / 64))))
     tables = math.ceil(math.log(1 - recall) / math.log(1 - agree ** bits)) if recall < 1 else 1
-    rotations = _rotations(size["size"], math.ceil(tables / (size["size"] // bits)))
+    rotations = _rotations(size, math.ceil(tables / (size // bits)))
     coded = entries.mapInArrow(lambda batches: _encode(batches, rotations, bits, tables), "id long, weight long, "
                                "keys array<int>, factor double, vector array<double>")
     placed = coded.select("*", F.posexplode("keys").alias("table", "key"))
@@ -74,11 +81,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
 
     groups = connected_components(found.where("root is not null").select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = (entries.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return (entries.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("vector", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    return rows.join(named, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
 
 
 def _rotations(size: int, number: int) -> np.ndarray:

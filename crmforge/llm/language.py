@@ -6,13 +6,15 @@ text the bits of each language are counted, corrected for the share of unknown
 n-grams the filter would wrongly confirm, and the language with the largest
 corrected share is the answer; the share itself is the score.
 
-Training reads whole texts of at most about ``max_texts`` labelled rows, chosen
-by a hash of their text, so its cost and the filter's size do not grow with the
-corpus. Only the filter (one to eight bytes a slot) is sent to the executors.
+Training reads whole texts of at most about ``max_texts`` labelled rows, an equal
+number per language, chosen by a hash of their text, so its cost does not grow with
+the corpus. Only the filter (one to eight bytes a slot for every 64 languages) is
+sent to the executors.
 
 Defined results: a null text or one without a letter gives ``und`` and score 0.
 A text of which no n-gram is known gets the most common training language with
-score 0. Rows without text or label are not used for training.
+score 0. Rows without text or label are not used for training; without any
+training row every text gets ``und`` and score 0.
 """
 
 from __future__ import annotations
@@ -39,10 +41,10 @@ _CLEAN = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)],
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slots`` hold language bits; ``languages`` name the bits, most common first."""
+    """``slots`` hold language bits, 64 languages an array; ``languages`` name the bits, most common first."""
 
     languages: tuple[str, ...]
-    slots: np.ndarray
+    slots: tuple[np.ndarray, ...]
     false_rates: np.ndarray
 
 
@@ -68,21 +70,26 @@ def train_languages(labelled: DataFrame, text_column: str = "text", label_column
         "text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes, key=lambda x: (-sizes[x], x)))
-    if not 0 < len(languages) <= 64:
-        raise ValueError(f"training needs 1 to 64 languages, found {len(languages)}")
-    share = min(1.0, max_texts / sum(sizes.values()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    groups = [languages[k:k + 64] for k in range(0, len(languages), 64)]
+    slots = tuple(_train_group(rows, group, sizes, max_texts // len(languages), min_count) for group in groups)
+    filled = [np.count_nonzero(part & part.dtype.type(1 << k)) / len(part) for part, group in zip(slots, groups) for k in range(len(group))]
+    return LanguageFilter(languages, slots, np.array(filled) ** len(_HASHES))
+
+
+def _train_group(rows: DataFrame, languages: tuple[str, ...], sizes: dict[str, int], texts_each: int, min_count: int) -> np.ndarray:
+    """The slots of up to 64 languages."""
+    of_language = lambda values: F.element_at(F.create_map(*(F.lit(x) for pair in zip(languages, values) for x in pair)), F.col("lang"))
+    share = of_language([min(1.0, texts_each / sizes[name]) * 1_000_003 for name in languages])
+    sample = rows.where(F.col("lang").isin(*languages)).where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share)
     counted = (sample.mapInArrow(_count_grams, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    bits = F.element_at(F.create_map(*(x for k, name in enumerate(languages) for x in (
-        F.lit(name), F.lit((1 << k) - (1 << 64) * (k == 63))))), F.col("lang"))
+    bits = of_language([(1 << k) - (1 << 64) * (k == 63) for k in range(len(languages))])
     masks = (counted.groupBy("gram").agg(F.bit_or(bits.cast("long")).alias("mask")).mapInArrow(_spread, "slot int, mask long")
              .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())
     kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().nbytes)
     slots = np.zeros(1 << SLOT_BITS, kind)
     slots[masks.column("slot").to_numpy()] = masks.column("mask").to_numpy().astype(np.int64).view(np.uint64).astype(kind)
-    filled = np.array([np.count_nonzero(slots & kind(1 << k)) for k in range(len(languages))]) / len(slots)
-    return LanguageFilter(languages, slots, filled ** len(_HASHES))
+    return slots
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +128,17 @@ def identify(docs: DataFrame, model: LanguageFilter, text_column: str = "text",
 
 
 def _predict(texts: list[str | None], model: LanguageFilter) -> tuple[np.ndarray, np.ndarray]:
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     texts = [text or "" for text in texts]
     grams, sizes, used = _grams(texts)
-    found = np.bitwise_and.reduce([model.slots[s] for s in _slots(grams)]) * used[:len(grams)]
+    places = _slots(grams)
+    found = [np.bitwise_and.reduce([slots[s] for s in places]) * used[:len(grams)] for slots in model.slots]
     heads = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     total = np.maximum(1, np.add.reduceat(used.astype(np.int32), heads))
-    shares = np.stack([np.add.reduceat(((found >> found.dtype.type(k)) & found.dtype.type(1)).astype(np.int32), heads)
-                       / total for k in range(len(model.languages))], axis=1)
+    in_language = lambda bits, k: (bits >> bits.dtype.type(k)) & bits.dtype.type(1)
+    shares = np.stack([np.add.reduceat(in_language(found[k // 64], k % 64).astype(np.int32), heads) / total
+                       for k in range(len(model.languages))], axis=1)
     shares = np.clip((shares - model.false_rates) / np.maximum(1e-9, 1 - model.false_rates), 0, 1)
     best = shares.argmax(axis=1)
     known = np.array([any(map(str.isalpha, text)) for text in texts])

@@ -18,7 +18,8 @@ string by string through hashes instead, so no task holds its texts.
 
 Defined results: a null text counts as empty; texts shorter than ``width``
 stay whole; rows without an id are left out; rows that repeat an id and its
-text each get the result of that one document.
+text each get the result of that one document; different texts under one id are
+documents of their own, in the order of a hash of the text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from pyspark.sql.types import StructType
 from crmforge.llm.anchors import anchor_runs
 from crmforge.llm.arrow_text import joined_bytes, text_slices, whole_groups
 from crmforge.llm.suffixes import equal_neighbours, suffix_array
+from crmforge.operators.ordering import global_rank
 from crmforge.session import written
 
 #: Different runs of one anchor that are suffix-sorted together at most.
@@ -64,13 +66,18 @@ def remove_repeats(docs: DataFrame, width: int = 100, id_column: str = "doc_id",
     whole = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                         F.struct(*carried).alias("carried") if carried else F.lit(None).cast("int").alias("carried")
                         ).where("doc_id is not null")
+    version = F.xxhash64("text").alias("version")
+    versions = whole.select("doc_id", version).groupBy("doc_id").agg(F.min("version").alias("low"), F.max("version").alias("high"))
+    if not versions.where("low < high").isEmpty():
+        return _number_texts(whole, carried, width, crowd, whole_characters)
     docs = whole.select("doc_id", "text")
 
     runs = docs.mapInArrow(lambda batches: _describe(batches, width), RUN)
     # Written once and read twice: to count the different runs of each anchor, and to tell every run that count.
+    # The counts are a table too, so that Spark can split the join at an anchor with very many runs.
     owners = written(spark, runs.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")),
                      "repeat-runs")
-    crowds = owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    crowds = written(spark, owners.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1"), "repeat-crowds")
     place = F.struct("first.start", "first.n")
     plan = written(spark, owners.join(crowds, "anchor", "left").groupBy("first.doc_id").agg(
         F.collect_list(F.when(F.col("crowd").isNull(), place)).alias("owned"),
@@ -91,6 +98,15 @@ def remove_repeats(docs: DataFrame, width: int = 100, id_column: str = "doc_id",
             .select("doc_id", *(F.col("carried")[c].alias(c) for c in carried), *added.names))
 
 
+def _number_texts(whole: DataFrame, carried: list[str], width: int, crowd: int, whole_characters: bool) -> DataFrame:
+    """``remove_repeats`` for ids that stand for several texts: each distinct text gets a number in the order of the ids."""
+    keyed = whole.withColumn("version", F.xxhash64("text"))
+    numbers = global_rank(keyed.select("doc_id", "version").distinct(), [F.col("doc_id"), F.col("version")], "number")
+    numbered = keyed.join(numbers, ["doc_id", "version"]).select("number", "text", F.struct("doc_id", "carried").alias("row"))
+    result = remove_repeats(numbered, width, "number", "text", crowd, whole_characters)
+    return result.select("row.doc_id", *(F.col("row.carried")[c].alias(c) for c in carried), *StructType.fromDDL(ADDED).names)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Runs of each slice, equal ones reduced to the first."""
     for batch in text_slices(batches):

@@ -17,7 +17,7 @@ loses no group.
 Defined results: words are split at ASCII white space after lower-casing A-Z.
 A text of fewer words than a shingle is one shingle; a null or blank text has
 fingerprint zero and is linked like any other. Rows without an id are left
-out; rows that repeat an id are one node, and each row is returned.
+out; rows that repeat an id are linked, whatever their texts, and each is returned.
 """
 
 from __future__ import annotations
@@ -45,7 +45,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """Per document: ``doc_id``, ``fingerprint`` (bigint) and ``component_id``, the smallest id in reach."""
     prints = written(docs.sparkSession, fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = near_links(nodes, max_distance, crowd)
+    # An id with several fingerprints links the first ids of all of them.
+    several = prints.groupBy("doc_id").agg((F.min("fingerprint") < F.max("fingerprint")).alias("several")).where("several")
+    same_id = prints.join(several, "doc_id", "left_semi").join(nodes, "fingerprint").select(
+        F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    links = near_links(nodes, max_distance, crowd).union(same_id)
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     named = nodes.join(groups, "first_id", "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))

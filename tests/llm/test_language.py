@@ -41,6 +41,7 @@ def test_neighbours_do_not_matter(documents):
     assert list(names) == [n[0] for n, _ in alone] and np.allclose(scores, [s[0] for _, s in alone])
 
 
-def test_training_needs_labels(documents):
-    with pytest.raises(ValueError):
-        train_languages(documents.where("false"))
+def test_nothing_is_known_without_labels(documents):
+    model = train_languages(documents.where("false"))
+    assert model.languages == ()
+    assert {(r.lang_pred, r.score) for r in identify(documents, model).collect()} == {("und", 0.0)}
