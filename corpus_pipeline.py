@@ -2,7 +2,7 @@
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, folder)`` and
 returns the documents it keeps, with the columns of ``documents``; the last one
-returns their piece ids. Every stage is written and read again before the next,
+returns their piece ids. Rows may repeat ids and texts, and tables may be empty. Every stage is written and read again before the next,
 so a lost executor or a restart repeats one stage at most.
 """
 
@@ -23,33 +23,48 @@ from crmforge.session import written
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``text`` and a number for each row, with the row itself in ``document``; ids may repeat, these numbers do not."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*docs.columns).alias("document"))
+    return written(spark, numbered, "numbered")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in one of the languages that the corpus labels name."""
-    scored = identify(docs, train_languages(docs), language_column="_language", score_column="_score")
-    return scored.where((F.col("_language") != UNDETERMINED) & (F.col("_score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    """Keep documents written in one of the languages that the corpus labels name.
+
+    Null and blank texts go; without any labelled row no language is known and all go.
+    """
+    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    scored = identify(rows, train_languages(docs))
+    return scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("document.*")
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies, whatever the ids; null and blank texts are copies of one another."""
+    rows = _with_row_numbers(spark, docs)
+    dropped = near_duplicates(rows, id_column="row").where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out long strings that occurred earlier; documents of which nothing is left go."""
-    text = F.col("kept").cast("string")
-    cut = remove_repeats(docs, whole_characters=True).where((F.size("spans") == 0) | (F.trim(text) != ""))
-    return cut.withColumns({"text": text, "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    """Cut out long strings that occurred earlier; documents of which nothing is left go, null texts stay as empty ones."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct("doc_id", *rest).alias("document"))
+    cut = remove_repeats(rows, whole_characters=True).withColumn("text", F.col("kept").cast("string")).where(
+        (F.size("spans") == 0) | (F.trim("text") != ""))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows whose text contains an item of the benchmark; other rows under the same id stay."""
+    rows = _with_row_numbers(spark, docs)
+    found = find_benchmark_items(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the remaining texts for training."""
+    """Encode the remaining texts for training; a null text has null pieces, an empty one none."""
     return encode(docs.select("doc_id", "text"), piece_vocabulary_path()).select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"))
 
