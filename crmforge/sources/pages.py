@@ -131,7 +131,8 @@ def page_chains(parsed: DataFrame, summary: DataFrame | None = None) -> DataFram
     ``last_page`` is the least page number with a copy that ends the chain.
     Over pages ``1..last_page`` (all pages when there is none) the status is
     the first of ``error``, ``malformed``, ``conflict``, ``gap``,
-    ``no_last_page`` that applies, else ``complete``. Pages after the last
+    ``no_last_page`` that applies, else ``complete``; without a last page no
+    number can be missing, so there is no ``gap``. Pages after the last
     are ignored. ``n_records`` counts the records of a complete chain, each
     page once, and ``n_missing_id`` those of them without an id.
     """
@@ -149,15 +150,13 @@ def page_chains(parsed: DataFrame, summary: DataFrame | None = None) -> DataFram
         F.max("any_malformed").alias("bad"),
         F.max("conflict").alias("conflict"),
         F.count_distinct(F.when(F.col("page_no") >= 1, F.col("page_no"))).alias("n_pages"),
-        F.max("page_no").alias("max_page"),
         F.sum("n_items").alias("n_items"),
         F.sum("n_no_id").alias("n_no_id"),
     )
-    expected_pages = F.coalesce(F.col("last_page"), F.col("max_page"))
     status = (F.when(F.col("err"), F.lit("error"))
               .when(F.col("bad"), F.lit("malformed"))
               .when(F.col("conflict"), F.lit("conflict"))
-              .when(F.col("n_pages") < expected_pages, F.lit("gap"))
+              .when(F.col("n_pages") < F.col("last_page"), F.lit("gap"))
               .when(F.col("last_page").isNull(), F.lit("no_last_page"))
               .otherwise(F.lit("complete")))
     return per_chain.select(

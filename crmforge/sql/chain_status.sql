@@ -45,7 +45,7 @@ WITH typed AS (
            bool_or(p.any_error) AS err, bool_or(p.any_malformed) AS bad,
            bool_or(p.n_versions > 1) AS conflict,
            count(DISTINCT CASE WHEN p.page_no >= 1 THEN p.page_no END) AS n_pages,
-           max(p.page_no) AS max_page, sum(p.n_items) AS n_items
+           sum(p.n_items) AS n_items
     FROM pages p
     JOIN last_pages l
       ON p.run_at = l.run_at AND p.resource = l.resource AND p.scope_id IS NOT DISTINCT FROM l.scope_id
@@ -56,7 +56,7 @@ WITH typed AS (
            CASE WHEN err THEN 'error'
                 WHEN bad THEN 'malformed'
                 WHEN conflict THEN 'conflict'
-                WHEN n_pages < coalesce(last_page, max_page) THEN 'gap'
+                WHEN n_pages < last_page THEN 'gap'
                 WHEN last_page IS NULL THEN 'no_last_page'
                 ELSE 'complete' END AS status
     FROM chains

@@ -152,14 +152,13 @@ def chains(pages):
         lasts = [n for n, i in info.items() if i["last"]]
         last = min(lasts) if lasts else None
         rng = [n for n in info if last is None or n <= last]
-        expected = last if last is not None else max(rng)
         if any(info[n]["err"] for n in rng):
             status = "error"
         elif any(info[n]["bad"] for n in rng):
             status = "malformed"
         elif any(info[n]["versions"] > 1 for n in rng):
             status = "conflict"
-        elif len({n for n in rng if n >= 1}) < expected:
+        elif last is not None and len({n for n in rng if n >= 1}) < last:
             status = "gap"
         elif last is None:
             status = "no_last_page"
