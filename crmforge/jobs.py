@@ -184,6 +184,12 @@ def approx_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_distinct_records(_landing(spark, folder, keep=False).records)
 
 
+def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that landed records carry, with its JSON types and the runs that show it."""
+    from crmforge.operators import profile
+    return profile.payload_profile(_landing(spark, folder, keep=False).records)
+
+
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """The stamp carried by raw rows of each run and resource."""
     return metrics.run_stamp(_landing(spark, folder, keep=False).records)
@@ -573,12 +579,17 @@ def sync_funnels(spark: SparkSession, folder: str) -> DataFrame:
 
 def applied_store(spark: SparkSession, folder: str, only_first: bool = False, metrics_definition=None):
     """A new store with the folder's landed runs applied in order (all, or the first)."""
+    from crmforge.plans.replay import Replay
     from crmforge.plans.store import Store
-    from crmforge.plans.sync import SyncRunner, deals_per_stage
+    from crmforge.plans.sync import deals_per_stage
     from crmforge.session import new_work_dir
     store = Store(spark, new_work_dir(spark, "sync-first" if only_first else "sync"))
     store.seed(read_table(spark, folder, "sync_log"))
-    SyncRunner(store, _landing(spark, folder), metrics_definition or deals_per_stage).apply_pending(only_first=only_first)
+    runs = Replay(store, _landing(spark, folder), metrics_definition or deals_per_stage)
+    if only_first:
+        runs.apply_pending(only_first=True)
+    else:
+        runs.apply_history()
     return store
 
 
@@ -646,6 +657,25 @@ def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return disagreements(store.deals(state), exported, lines)
 
 
+def _backfilled_store(spark: SparkSession, folder: str):
+    """A store with every landed run applied and the deal export loaded on top."""
+    from crmforge.plans.backfill import load_export
+    store = applied_store(spark, folder)
+    load_export(store, _export(spark, folder))
+    return store
+
+
+def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The deal fact after loading the bulk export on top of the synced state, lost deals included."""
+    store = _backfilled_store(spark, folder)
+    return store.deals(store.current_state())
+
+
+def stage_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deals, and of what value, moved from each stage and status to the next."""
+    return metrics.stage_flow(_backfilled_store(spark, folder).deal_history())
+
+
 # ---------------------------------------------------------------- write modes
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:

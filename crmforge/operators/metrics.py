@@ -110,3 +110,17 @@ def won_business(tables: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("n_deals"), F.sum("amount").cast("decimal(38,6)").alias("total_amount"))
     owners = tables["users"].select(F.col("id").alias("owner_id"), F.col("name").alias("owner"))
     return won.join(owners, "owner_id", "left").select("month", "owner_id", "owner", "n_deals", "total_amount")
+
+
+def stage_flow(history: DataFrame) -> DataFrame:
+    """Number and exact value of deals moving from each pipeline, stage and status to the next.
+
+    ``history`` holds the versions of each deal by ``valid_from``. Versions that
+    differ only in other columns are no move; the value is that after the move.
+    """
+    place = ["pipeline_id", "stage_id", "status"]
+    order = Window.partitionBy("id").orderBy("valid_from")
+    moves = history.select(F.lag(F.struct(*place)).over(order).alias("from"), F.struct(*place).alias("to"), "amount").where(
+        F.col("from").isNotNull() & ~F.col("from").eqNullSafe(F.col("to")))
+    return moves.groupBy(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("from", "to") for c in place)).agg(
+        F.count(F.lit(1)).alias("n_moves"), F.sum("amount").cast("decimal(38,6)").alias("total_amount"))

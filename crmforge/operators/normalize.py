@@ -111,8 +111,12 @@ def stages(raw_stages: DataFrame, pipeline_dim: DataFrame) -> DataFrame:
     """Stages of known pipelines; ``position`` is the first of ``order``,
     ``step_id``, ``index`` that is present, cast to an integer, else 0.
     Only that operand is cast."""
-    known = raw_stages.filter(F.col("pipeline_id").isNotNull()).join(
-        pipeline_dim.select(F.col("id").alias("pipeline_id")), "pipeline_id", "left_semi")
+    return typed_stages(raw_stages.filter(F.col("pipeline_id").isNotNull()).join(
+        pipeline_dim.select(F.col("id").alias("pipeline_id")), "pipeline_id", "left_semi"))
+
+
+def typed_stages(known: DataFrame) -> DataFrame:
+    """The columns of ``stages`` for raw stages whose pipeline is known."""
     r = with_payload(known)
     chosen = F.coalesce(_text("_v", "order"), _text("_v", "step_id"), _text("_v", "index"))
     pos, pos_ok = casts.cast_int(chosen)
@@ -167,10 +171,15 @@ def deal_fields(raw_deals: DataFrame) -> DataFrame:
     )
 
 
+def has_required_fields() -> Column:
+    """Whether deal fields hold a pipeline id, a stage id and non-empty creation and update times."""
+    return (F.col("pipeline_id").isNotNull() & F.col("stage_id").isNotNull()
+            & ~_blank("created_text") & ~_blank("updated_text"))
+
+
 def required_fields(fields: DataFrame) -> DataFrame:
-    """Deals with a pipeline id, a stage id and non-empty creation and update times."""
-    return fields.filter(F.col("pipeline_id").isNotNull() & F.col("stage_id").isNotNull()
-                         & ~_blank("created_text") & ~_blank("updated_text"))
+    """The deals that have all required fields."""
+    return fields.filter(has_required_fields())
 
 
 def stage_keys(stage_dim: DataFrame) -> DataFrame:
@@ -207,8 +216,12 @@ def deals(admitted_fields: DataFrame, user_dim: DataFrame, source_dim: DataFrame
     before empty strings become NULL, so ``closed_at: ""`` hides ``win_time``.
     """
     f = admitted_fields.withColumnRenamed("owner_any", "owner_id")
-    f = nullify_orphans(f, {"owner_id": user_dim, "source_id": source_dim,
-                            "campaign_id": campaign_dim, "organization_id": organization_dim})
+    return typed_deals(nullify_orphans(f, {"owner_id": user_dim, "source_id": source_dim,
+                                           "campaign_id": campaign_dim, "organization_id": organization_dim}))
+
+
+def typed_deals(f: DataFrame) -> DataFrame:
+    """Times and amount of deal fields as typed columns, with the number of those that do not cast."""
     won, won_ok = casts.cast_timestamp(F.col("won_text"))
     created, created_ok = casts.cast_timestamp(F.col("created_text"))
     updated, updated_ok = casts.cast_timestamp(F.col("updated_text"))

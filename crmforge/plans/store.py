@@ -12,7 +12,8 @@ tables to a new folder, and a row appended to the journal publishes it::
     <root>/state/<run>-e<epoch>/child_records/   records received per pipeline and per product
 
 The current state is the folder of the latest run whose effective journal
-row (the row with the highest epoch for that run) says ``ok``. A failed run
+row (the row with the highest epoch for that run) names one. Runs applied at
+once leave one state, named by the last of them that succeeded. A failed run
 leaves an unreferenced folder and an ``error`` row, so readers never see
 partial results. Re-applying a run (after late pages) appends a row with a
 higher epoch; nothing is deleted.
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from crmforge.functions.clock import changed_since, won_cutoff
 from crmforge.session import path_exists
-from crmforge.sources.runlog import worker_cursor
+from crmforge.sources.runlog import BACKFILL, WORKER, worker_cursor
 
 RAW_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -94,6 +95,7 @@ PAIR_SCHEMAS = {
 
 JOURNAL_SCHEMA = T.StructType([
     T.StructField("run_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
     T.StructField("epoch", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("error_message", T.StringType()),
@@ -191,10 +193,11 @@ class Store:
         return self._read_optional(self.journal_path, JOURNAL_SCHEMA)
 
     def effective_journal(self) -> DataFrame:
-        """The latest application of every run."""
-        j = self.journal()
-        return j.groupBy("run_at").agg(F.max_by(F.struct(*[c for c in j.columns if c != "run_at"]),
-                                                F.col("epoch")).alias("_r")).select("run_at", "_r.*")
+        """The latest application of every run and load."""
+        j = self.journal().fillna(WORKER, ["source"])
+        keys = ["run_at", "source"]
+        return j.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in j.columns if c not in keys]),
+                                             F.col("epoch")).alias("_r")).select(*keys, "_r.*")
 
     def append_journal(self, rows: list[dict]) -> None:
         df = self.spark.createDataFrame(rows, JOURNAL_SCHEMA)
@@ -206,11 +209,10 @@ class Store:
            .write.mode("ignore").parquet(self.seed_path)
 
     def sync_log(self) -> DataFrame:
-        """The run log: seed rows unchanged, then one row per applied run."""
+        """The run log: seed rows unchanged, then one row per applied run or load."""
         seed = self._read_optional(self.seed_path, LOG_SCHEMA)
         runs = self.effective_journal().select(
-            F.lit("worker").alias("source"), F.col("run_at").alias("last_synced_at"), "status",
-            "error_message")
+            "source", F.col("run_at").alias("last_synced_at"), "status", "error_message")
         return seed.unionByName(runs)
 
     def request_bounds(self, run_at) -> dict:
@@ -220,14 +222,22 @@ class Store:
         at = F.lit(run_at).cast("timestamp")
         seed = self._read_optional(self.seed_path, LOG_SCHEMA).where(F.col("last_synced_at") <= at)
         runs = self.effective_journal().where(F.col("run_at") < at).select(
-            F.lit("worker").alias("source"), F.col("run_at").alias("last_synced_at"), "status", "error_message")
+            "source", F.col("run_at").alias("last_synced_at"), "status", "error_message")
         return worker_cursor(seed.unionByName(runs)).select(
             won_cutoff(at).alias("cutoff"), "since", changed_since(at).alias("next_since")).first().asDict()
 
     def applied(self) -> list[dict]:
-        """Effective journal rows, oldest run first (one small row per run)."""
-        rows = self.effective_journal().orderBy("run_at").collect()
-        return [r.asDict() for r in rows]
+        """Effective journal rows, oldest first (one small row per run or load).
+
+        A load built on runs that were applied again since has lost its state; the
+        export can be loaded again.
+        """
+        rows, newest = [r.asDict() for r in self.effective_journal().orderBy("run_at", "epoch").collect()], -1
+        for row in rows:
+            if row["source"] == BACKFILL and row["epoch"] < newest:
+                row["state"] = None
+            newest = max(newest, row["epoch"])
+        return rows
 
     def next_epoch(self) -> int:
         got = self.journal().agg(F.max("epoch")).first()[0]
@@ -247,6 +257,12 @@ class Store:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self._partitioned(f"{state}/raw", RAW_SCHEMA)
 
+    def dims_all(self, state: str | None) -> DataFrame:
+        """Every dimension of a state, with its ``table`` column."""
+        if state is None:
+            return self.spark.createDataFrame([], DIM_SCHEMA)
+        return self._partitioned(f"{state}/dims", DIM_SCHEMA)
+
     def raw_deals_with_refs(self, state: str) -> DataFrame:
         """Raw deals with the keys their fact rows depend on."""
         refs = [f.name for f in RAW_SCHEMA.fields if f.name.startswith("ref_")]
@@ -300,7 +316,7 @@ class Store:
         Each run stores only the deals it changed, so the history grows with
         the changes and not with runs times deals.
         """
-        states = [f"{r['state']}/deal_versions" for r in self.applied() if r["status"] == "ok"]
+        states = [f"{r['state']}/deal_versions" for r in self.applied() if r["state"]]
         versions = self.spark.read.schema(VERSION_SCHEMA).parquet(*states) if states else \
             self.spark.createDataFrame([], VERSION_SCHEMA)
         following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
@@ -308,5 +324,5 @@ class Store:
 
     def current_state(self) -> str | None:
         """Folder of the latest successfully applied run, if any."""
-        ok = [r for r in self.applied() if r["status"] == "ok"]
-        return ok[-1]["state"] if ok else None
+        states = [r["state"] for r in self.applied() if r["state"]]
+        return states[-1] if states else None

@@ -31,7 +31,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,7 @@ from crmforge.operators import extract, merge, normalize, raw
 from crmforge.plans.landing import Landing
 from crmforge.plans.store import DEAL_SCHEMA, DIM_SCHEMA, RAW_SCHEMA, RAW_TABLES, VERSION_SCHEMA, Store, conform, run_key
 from crmforge.sources.pages import TOP_LEVEL_RESOURCES
+from crmforge.sources.runlog import WORKER
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -166,6 +169,45 @@ def chain_digest(chains: DataFrame) -> Column:
         "decimal(38,0)")).cast("string")
 
 
+def dimensions(r: dict[str, DataFrame]) -> DataFrame:
+    """All dimensions over the whole raw tables ``r``, told apart by ``table``."""
+    pipelines = normalize.pipelines(r["raw_pipelines"])
+    dims = {
+        "users": normalize.users(r["raw_users"]),
+        "products": normalize.named(r["raw_products"]),
+        "pipelines": pipelines,
+        "pipeline_stages": normalize.stages(r["raw_pipeline_stages"], pipelines),
+        "sources": normalize.named(r["raw_sources"]),
+        "campaigns": normalize.named(r["raw_campaigns"]),
+        "organizations": normalize.named(r["raw_organizations"]),
+        "contacts": normalize.contacts(r["raw_contacts"]),
+    }
+    return reduce(DataFrame.unionByName, (conform(df, DIM_SCHEMA, table) for table, df in dims.items()))
+
+
+def failure_message(failed_top: list[str], bad_values: int) -> str | None:
+    """What a run's log row says about its failure; None for a run without one."""
+    if failed_top:
+        return "incomplete chains or records without id: " + ", ".join(failed_top)
+    return f"{bad_values} value(s) do not cast" if bad_values else None
+
+
+def write_derived_tables(store: Store, state: str, metrics: MetricsDefinition) -> dict:
+    """Write the contact bridge and the metrics of a state whose other tables are written.
+
+    Returns what a failing metrics definition changes in the run's journal row.
+    """
+    normalize.deal_contacts(store.raw(state, "raw_deals"), store.deals(state), store.dim(state, "contacts")) \
+        .write.parquet(f"{state}/deal_contacts")
+    try:
+        table = metrics(store.tables(state))
+    except (AnalysisException, ArithmeticError, AttributeError, LookupError, TypeError, ValueError) as problem:
+        # The definition itself is at fault, so trying again cannot help; a fault while writing stops the sync instead.
+        return {"status": "error", "state": None, "error_message": f"metrics: {problem}"}
+    table.write.parquet(f"{state}/deal_metrics")
+    return {}
+
+
 def _stage_keys(raw_stages: DataFrame, raw_pipelines: DataFrame) -> DataFrame:
     """(id, pipeline_id) of stored stages whose pipeline is stored."""
     return raw_stages.filter(F.col("pipeline_id").isNotNull()).join(
@@ -217,13 +259,16 @@ class SyncRunner:
         if only_first:
             infos = infos[:1]
         applied = self.store.applied()
-        done = {r["run_at"] for r in applied}
+        done = {r["run_at"] for r in applied if r["source"] == WORKER}
         if since is not None:
+            base = [r for r in applied if r["run_at"] < since and r["state"]]
+            # Runs applied at once share the last one's state; going back into them means applying them from the first.
+            since = min([since, *(r["run_at"] for r in applied if r["status"] == "ok" and not r["state"]
+                                  and (not base or r["run_at"] > base[-1]["run_at"]))])
             todo = [i for i in infos if i.run_at >= since]
-            base = [r for r in applied if r["run_at"] < since and r["status"] == "ok"]
         else:
             todo = [i for i in infos if i.run_at not in done]
-            base = [r for r in applied if r["status"] == "ok"]
+            base = [r for r in applied if r["state"]]
         state = base[-1]["state"] if base else None
         epoch = self.store.next_epoch() if epoch is None else epoch
         rows = []
@@ -280,19 +325,8 @@ class SyncRunner:
         return {"stages": 0, "product_deals": 0} | {r["resource"]: r["n"] for r in sums.collect()}
 
     def finish_state(self, state: str) -> dict:
-        """Write the tables that every successful run rebuilds from scratch.
-
-        Returns what a failing metrics definition changes in the run's journal row.
-        """
-        store = self.store
-        deal_fact = store.deals(state)
-        normalize.deal_contacts(store.raw(state, "raw_deals"), deal_fact, store.dim(state, "contacts")) \
-            .write.parquet(f"{state}/deal_contacts")
-        try:
-            self.metrics(store.tables(state)).write.parquet(f"{state}/deal_metrics")
-        except Exception as problem:  # the definition is the caller's code: whatever it raises fails the run
-            return {"status": "error", "state": None, "error_message": f"metrics: {problem}"}
-        return {}
+        """Write the tables that every successful run rebuilds from scratch."""
+        return write_derived_tables(self.store, state, self.metrics)
 
     # ------------------------------------------------------------------
     def apply_run(self, prev: str | None, info: RunInfo, epoch: int) -> dict:
@@ -330,23 +364,8 @@ class SyncRunner:
 
         # Dimensions over the whole (re-read) raw tables.
         r = {t: store.raw(out, t) for t in cols}
-        pipelines = normalize.pipelines(r["raw_pipelines"])
-        dims = {
-            "users": normalize.users(r["raw_users"]),
-            "products": normalize.named(r["raw_products"]),
-            "pipelines": pipelines,
-            "pipeline_stages": normalize.stages(r["raw_pipeline_stages"], pipelines),
-            "sources": normalize.named(r["raw_sources"]),
-            "campaigns": normalize.named(r["raw_campaigns"]),
-            "organizations": normalize.named(r["raw_organizations"]),
-            "contacts": normalize.contacts(r["raw_contacts"]),
-        }
-        dims_all = None
-        for table, df in dims.items():
-            part = conform(df, DIM_SCHEMA, table)
-            dims_all = part if dims_all is None else dims_all.unionByName(part)
         dims_check = Observation("dims")
-        dims_all = dims_all.observe(dims_check, F.sum("bad_values").alias("bad"))
+        dims_all = dimensions(r).observe(dims_check, F.sum("bad_values").alias("bad"))
 
         # Dimension keys are the raw keys, so the fact needs only the raw tables.
         stage_keys = _stage_keys(r["raw_pipeline_stages"], r["raw_pipelines"])
@@ -371,12 +390,8 @@ class SyncRunner:
         dims_all.write.partitionBy("table").parquet(f"{out}/dims")
         deals.write.parquet(f"{out}/deals")
         bad = int(dims_check.get.get("bad") or 0) + int(deals_check.get.get("bad") or 0)
-        status = "ok" if not info.failed_top and bad == 0 else "error"
-        message = None
-        if info.failed_top:
-            message = "incomplete chains or records without id: " + ", ".join(info.failed_top)
-        elif bad:
-            message = f"{bad} value(s) do not cast"
+        message = failure_message(info.failed_top, bad)
+        status = "error" if message else "ok"
 
         if status == "ok":
             # The product bridge only grows, so every published state keeps its own copy.
@@ -393,7 +408,7 @@ class SyncRunner:
             per_product.agg(F.count(F.lit(1)).alias("n_records")).unionByName(
                 per_pipeline.agg(F.count(F.lit(1)).alias("n_records"))).write.parquet(f"{out}/child_records")
 
-        row = {"run_at": info.run_at, "epoch": epoch, "status": status, "error_message": message,
+        row = {"run_at": info.run_at, "source": WORKER, "epoch": epoch, "status": status, "error_message": message,
                "state": out if status == "ok" else None, "failed_top": info.failed_top,
                "bad_values": int(bad), "failed_children": info.failed_children,
                "n_records": info.n_records, "chains": info.chains}

@@ -14,6 +14,7 @@ from crmforge.functions.clock import changed_since
 
 LOG_COLS = ["source", "last_synced_at", "status", "error_message"]
 WORKER = "worker"
+BACKFILL = "backfill"
 
 
 def last_successful_sync(log: DataFrame) -> DataFrame:

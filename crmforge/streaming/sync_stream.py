@@ -35,6 +35,7 @@ from crmforge.plans.landing import PAGE_COLUMNS, Landing
 from crmforge.plans.store import Store, run_key
 from crmforge.plans.sync import MetricsDefinition, SyncRunner, chain_digest, deals_per_stage
 from crmforge.session import path_exists
+from crmforge.sources.runlog import WORKER
 
 API_PAGES_SCHEMA = T.StructType([
     T.StructField("run_at", T.TimestampType()),
@@ -95,7 +96,7 @@ class SyncStream:
         # applied with, or when a stopped attempt had applied an earlier run
         # again but not this one. Copies and pages past a chain's end change nothing.
         redo, newest, applied = set(), -1, {}
-        for row in self.store.applied():
+        for row in (r for r in self.store.applied() if r["source"] == WORKER):
             applied[row["run_at"]] = row["chains"]
             if row["epoch"] < newest:
                 redo.add(row["run_at"])
