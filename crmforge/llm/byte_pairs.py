@@ -9,8 +9,8 @@ No regular expression runs. Each character has a class, and each class stands fo
 a function from what came before to what comes after (see ``STEPS``). Functions
 compose in any grouping, so the state at every character of many texts follows
 from one scan over blocks, and state and class together say where a slice begins.
-Slices are then merged pair by pair, best rank first; the result of each distinct
-slice is remembered. Every token keeps the byte offset at which it ends, and
+Slices are then merged pair by pair, best rank first, many slices side by side; the
+result of each distinct slice is remembered. Every token keeps the byte offset at which it ends, and
 decoding puts each token's bytes back at its place.
 
 Work memory is bounded by slices of the texts, except for one very long text.
@@ -53,6 +53,9 @@ STEPS = {
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Slices remembered per task, and their bytes.
 REMEMBERED, REMEMBERED_BYTES = 300_000, 1 << 25
+#: Slices of more bytes are merged on their own, through a queue.
+LONG = 64
+NO_RANK = np.int32(2**31 - 1)
 
 
 @lru_cache(maxsize=1)
@@ -155,11 +158,64 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+class PairRanks:
+    """The rank of the union of any two neighbouring tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        parts = [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items() for k in range(1, len(token))
+                 if token[:k] in ranks and token[k:] in ranks]
+        left, right, union = np.array(parts, np.int64).reshape(-1, 3).T
+        keys = left << 32 | right
+        order = np.argsort(keys)
+        # A last key that no pair has keeps every search inside the table.
+        self.keys, self.unions = np.append(keys[order], -1), np.append(union[order].astype(np.int32), NO_RANK)
+        self.byte_ids = np.array([ranks[bytes([k])] for k in range(256)], np.int32)
+        self.of_bytes = self.of(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)).reshape(256, 256)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left.astype(np.int64) << 32 | right
+        place = np.searchsorted(self.keys[:-1], wanted)
+        return np.where(self.keys[place] == wanted, self.unions[place], NO_RANK)
+
+
+def merge_side_by_side(words: list[bytes], pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words end to end, and their number per word; each round joins the best pair of every word."""
+    data = np.frombuffer(b"".join(words), np.uint8)
+    word = np.repeat(np.arange(len(words)), list(map(len, words)))
+    ids = pairs.byte_ids[data]
+    rank = pairs.of_bytes[data, np.append(data[1:], 0)[:len(data)]]
+    rank[np.append(word[1:] != word[:-1], True)[:len(data)]] = NO_RANK
+    done = [(word[:0], ids[:0])]
+    while len(ids):
+        heads = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        best = np.repeat(np.minimum.reduceat(rank, heads), np.diff(np.append(heads, len(ids))))
+        settled = best == NO_RANK
+        done.append((word[settled], ids[settled]))
+        picked = np.flatnonzero((rank == best) & ~settled)
+        picked = picked[np.append(True, word[picked][1:] != word[picked][:-1])[:len(picked)]]
+        ids[picked] = rank[picked]
+        # The pairs on both sides of a union are new; a pair that begins in the word before stays without a rank.
+        stale = np.zeros(len(ids), bool)
+        stale[picked] = True
+        before = picked[picked > 0]
+        stale[before[word[before - 1] == word[before]] - 1] = True
+        kept = ~settled
+        kept[picked + 1] = False
+        ids, word, rank, stale = ids[kept], word[kept], rank[kept], stale[kept]
+        at = np.flatnonzero(stale)
+        rank[at] = NO_RANK
+        at = at[at + 1 < len(ids)]
+        at = at[word[at + 1] == word[at]]
+        rank[at] = pairs.of(ids[at], ids[at + 1])
+    word, ids = map(np.concatenate, zip(*done))
+    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
 class Encoder:
     """Encodes lists of texts, remembering the slices of earlier ones."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], pairs: PairRanks):
+        self.ranks, self.pairs = ranks, pairs
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int32)
         self.sizes[list(ranks.values())] = list(map(len, ranks))
         self.forget()
@@ -170,11 +226,16 @@ class Encoder:
         self.ids, self.counts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        fresh = [word for word in dict.fromkeys(words) if word not in self.numbers]
-        merged = [merge_pairs(word.encode(), self.ranks) for word in fresh]
-        self.numbers.update(zip(fresh, range(len(self.counts), len(self.counts) + len(fresh))))
-        self.counts = np.concatenate((self.counts, np.fromiter(map(len, merged), np.int64, len(merged))))
-        self.ids = np.concatenate((self.ids, np.fromiter((k for ids in merged for k in ids), np.int32)))
+        """Merge and number the words not met before: tokens as they are, then short words, then long ones."""
+        fresh = {word: word.encode() for word in dict.fromkeys(words) if word not in self.numbers}
+        whole = {word: self.ranks[raw] for word, raw in fresh.items() if raw in self.ranks}
+        short = {word: raw for word, raw in fresh.items() if len(raw) <= LONG and word not in whole}
+        ids, counts = merge_side_by_side(list(short.values()), self.pairs)
+        long = {word: merge_pairs(raw, self.ranks) for word, raw in fresh.items() if len(raw) > LONG and word not in whole}
+        first = len(self.counts)
+        self.numbers.update(zip([*whole, *short, *long], range(first, first + len(fresh))))
+        self.counts = np.concatenate((self.counts, np.ones(len(whole), np.int64), counts, np.array([*map(len, long.values())], np.int64)))
+        self.ids = np.concatenate((self.ids, np.array([*whole.values()], np.int32), ids, *(np.array(x, np.int32) for x in long.values())))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts end to end, and their number per text."""
@@ -203,10 +264,11 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", ids
     """``docs`` with the token ids of each text, and the byte of the text at which each token ends."""
     docs = docs.drop(ids_column, ends_column)
     schema = StructType([*docs.schema.fields, *(StructField(c, ArrayType(IntegerType())) for c in (ids_column, ends_column))])
-    shared = docs.sparkSession.sparkContext.broadcast(load_ranks(vocabulary_path))
+    ranks = load_ranks(vocabulary_path)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, PairRanks(ranks)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(*shared.value)
         for batch in text_slices(batches, text_column):
             ids, counts = encoder.encode([text or "" for text in batch.column(text_column).to_pylist()])
             ends = np.cumsum(encoder.sizes[ids], dtype=np.int64)
