@@ -23,10 +23,16 @@ from crmforge.session import written
 MIN_LANGUAGE_SCORE = 0.3
 
 
-def _with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``text`` and a number for each row, with the row itself in ``document``; ids may repeat, these numbers do not."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*docs.columns).alias("document"))
-    return written(spark, numbered, "numbered")
+def _with_row_ids(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with an id for each row in a further column, and that column's name.
+
+    The document ids serve if they are unique; otherwise the rows are numbered, and
+    stored so that their numbers stay.
+    """
+    name = max(docs.columns, key=len) + "_row"
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(name, F.col("doc_id")), name
+    return written(spark, docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +47,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first row of each group of near copies, whatever the ids; null and blank texts are copies of one another."""
-    rows = _with_row_numbers(spark, docs)
-    dropped = near_duplicates(rows, id_column="row").where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(dropped, "row", "left_anti").select("document.*")
+    rows, row = _with_row_ids(spark, docs)
+    dropped = near_duplicates(rows, id_column=row).where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,9 +64,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the rows whose text contains an item of the benchmark; other rows under the same id stay."""
-    rows = _with_row_numbers(spark, docs)
-    found = find_benchmark_items(rows.select(F.col("row").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
+    rows, row = _with_row_ids(spark, docs)
+    found = find_benchmark_items(rows.select(F.col(row).alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
