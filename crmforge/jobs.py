@@ -184,6 +184,16 @@ def approx_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_distinct_records(_landing(spark, folder, keep=False).records)
 
 
+def distinct_over_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct record ids over the day, the week and all runs up to each run."""
+    from crmforge.operators.spans import SeenRecords
+    from crmforge.session import new_work_dir
+    prepare(spark)
+    seen = SeenRecords(spark, new_work_dir(spark, "seen-records"))
+    seen.update(read_table(spark, folder, "api_pages"))
+    return seen.over_spans()
+
+
 def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every field that landed records carry, with its JSON types and the runs that show it."""
     from crmforge.operators import profile
@@ -676,6 +686,27 @@ def stage_flow(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.stage_flow(_backfilled_store(spark, folder).deal_history())
 
 
+def sales_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pipeline and age in days: deals won or lost at that age, and the share that has ended so by then."""
+    from crmforge.operators import outcomes
+    store = _backfilled_store(spark, folder)
+    return outcomes.sales_cycle(store.deals(store.current_state()), _export(spark, folder))
+
+
+def win_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each deal is to be won, learned from the won and lost deals."""
+    from crmforge.operators import outcomes
+    store = _backfilled_store(spark, folder)
+    return outcomes.win_forecast(store.deals(store.current_state()))
+
+
+def missing_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that deals name but the sync has not stored, with the number of deals waiting for each."""
+    from crmforge.plans.waiting import missing_references as count_waiting
+    store = applied_store(spark, folder)
+    return count_waiting(store.table(store.current_state(), "waiting_deals"))
+
+
 # ---------------------------------------------------------------- write modes
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
            "n_records": batch.count(), "received": {}}
     if not bad:
         _write_state(store, prev, out, export, batch, rows)
-        problem = write_derived_tables(store, out, metrics)
+        problem = write_derived_tables(store, out, metrics, prev, loaded_at)
     else:
         problem = {"status": "error", "state": None, "error_message": failure_message([], bad)}
     row |= problem

@@ -9,6 +9,7 @@ tables to a new folder, and a row appended to the journal publishes it::
     <root>/state/<run>-e<epoch>/dims/   the dimensions, partitioned by table
     <root>/state/<run>-e<epoch>/deals/, deal_contacts/, deal_products/, deal_metrics/
     <root>/state/<run>-e<epoch>/deal_versions/   the deals that this run added or changed
+    <root>/state/<run>-e<epoch>/waiting_deals/   missing records, with the deals that name them
     <root>/state/<run>-e<epoch>/child_records/   records received per pipeline and per product
 
 The current state is the folder of the latest run whose effective journal
@@ -46,12 +47,6 @@ RAW_SCHEMA = T.StructType([
     T.StructField("owner_id", T.StringType()),
     T.StructField("deal_id", T.StringType()),
     T.StructField("product_id", T.StringType()),
-    T.StructField("ref_pipeline_id", T.StringType()),
-    T.StructField("ref_stage_id", T.StringType()),
-    T.StructField("ref_owner_any", T.StringType()),
-    T.StructField("ref_source_id", T.StringType()),
-    T.StructField("ref_campaign_id", T.StringType()),
-    T.StructField("ref_organization_id", T.StringType()),
     T.StructField("table", T.StringType()),
 ])
 
@@ -89,6 +84,7 @@ PAIR_SCHEMAS = {
     "child_records": "resource string, parent_id string, n_records bigint",
     "deal_contacts": "deal_id string, contact_id string",
     "deal_products": "deal_id string, product_id string",
+    "waiting_deals": "resource string, id string, pipeline_id string, deal_id string",
     "deal_metrics": "pipeline_id string, stage_id string, status string, n_deals bigint, "
                     "total_amount decimal(38,6)",
 }
@@ -263,12 +259,6 @@ class Store:
             return self.spark.createDataFrame([], DIM_SCHEMA)
         return self._partitioned(f"{state}/dims", DIM_SCHEMA)
 
-    def raw_deals_with_refs(self, state: str) -> DataFrame:
-        """Raw deals with the keys their fact rows depend on."""
-        refs = [f.name for f in RAW_SCHEMA.fields if f.name.startswith("ref_")]
-        return (self._partitioned(f"{state}/raw", RAW_SCHEMA)
-                .filter(F.col("table") == "raw_deals").select(*RAW_TABLES["raw_deals"], *refs))
-
     def raw(self, state: str | None, table: str) -> DataFrame:
         cols = RAW_TABLES[table]
         if state is None:
@@ -301,7 +291,7 @@ class Store:
             **{name: self.raw(state, name) for name in RAW_TABLES},
             **{name: self.dim(state, name) for name in DIM_TABLES},
             "deals": self.deals(state),
-            **{name: self.table(state, name) for name in ("deal_contacts", "deal_products", "child_records")}}
+            **{name: self.table(state, name) for name in ("deal_contacts", "deal_products", "waiting_deals", "child_records")}}
 
     def metrics(self) -> DataFrame:
         """The derived metrics of the current state, with the columns of their definition."""

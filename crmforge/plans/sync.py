@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 from crmforge.operators import extract, merge, normalize, raw
 from crmforge.plans.landing import Landing
 from crmforge.plans.store import DEAL_SCHEMA, DIM_SCHEMA, RAW_SCHEMA, RAW_TABLES, VERSION_SCHEMA, Store, conform, run_key
+from crmforge.plans.waiting import completed_deals, write_waiting_deals
 from crmforge.sources.pages import TOP_LEVEL_RESOURCES
 from crmforge.sources.runlog import WORKER
 
@@ -57,12 +58,6 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("owner_id", T.StringType()),
     T.StructField("deal_id", T.StringType()),
     T.StructField("product_id", T.StringType()),
-    T.StructField("ref_pipeline_id", T.StringType()),
-    T.StructField("ref_stage_id", T.StringType()),
-    T.StructField("ref_owner_any", T.StringType()),
-    T.StructField("ref_source_id", T.StringType()),
-    T.StructField("ref_campaign_id", T.StringType()),
-    T.StructField("ref_organization_id", T.StringType()),
     T.StructField("feed_rank", T.IntegerType()),
     T.StructField("parent_page_no", T.IntegerType()),
     T.StructField("parent_position", T.IntegerType()),
@@ -192,11 +187,13 @@ def failure_message(failed_top: list[str], bad_values: int) -> str | None:
     return f"{bad_values} value(s) do not cast" if bad_values else None
 
 
-def write_derived_tables(store: Store, state: str, metrics: MetricsDefinition) -> dict:
-    """Write the contact bridge and the metrics of a state whose other tables are written.
+def write_derived_tables(store: Store, state: str, metrics: MetricsDefinition, prev: str | None = None, received_at=None) -> dict:
+    """Write the waiting deals, the contact bridge and the metrics of a state whose other tables are written.
 
-    Returns what a failing metrics definition changes in the run's journal row.
+    ``prev`` is the state it builds on and ``received_at`` the clock of the deals that
+    are new since. Returns what a failing metrics definition changes in the run's journal row.
     """
+    write_waiting_deals(store, state, prev, received_at)
     normalize.deal_contacts(store.raw(state, "raw_deals"), store.deals(state), store.dim(state, "contacts")) \
         .write.parquet(f"{state}/deal_contacts")
     try:
@@ -277,7 +274,7 @@ class SyncRunner:
         for info in todo:
             row = self.apply_run(state, info, epoch) | self.store.request_bounds(info.run_at)
             if row["status"] == "ok":
-                row |= self.finish_state(row["state"])
+                row |= self.finish_state(row["state"], state, info.run_at)
             if row["status"] == "ok":
                 state = row["state"]
                 row["received"] = info.received | self._child_totals(state)
@@ -288,45 +285,26 @@ class SyncRunner:
             rows.append(row)
         return rows
 
-    def _affected_deals(self, prev: str, out: str, stage_keys: DataFrame,
-                        deal_batch: DataFrame | None) -> DataFrame:
+    def _affected_deals(self, prev: str, out: str, stage_keys: DataFrame, deal_batch: DataFrame) -> DataFrame:
         """Raw deals whose fact row this run can change.
 
         Keys are never removed from raw tables, so a stored deal's row only
-        changes when its raw record arrives again, when its (stage, pipeline)
-        pair becomes a known stage, or when an owner, source, campaign or
-        organization it names becomes known. Every other deal keeps its row,
-        exactly as if all raw deals were normalized again.
+        changes when its raw record arrives again or when a stage, owner,
+        source, campaign or organization that it waits for becomes known.
+        Every other deal keeps its row, exactly as if all raw deals were
+        normalized again.
         """
-        store = self.store
-        deals = store.raw_deals_with_refs(out)
-        parts = []
-        if deal_batch is not None:
-            parts.append(deals.join(deal_batch.select("id").distinct(), "id", "left_semi"))
-        old_keys = _stage_keys(store.raw(prev, "raw_pipeline_stages"), store.raw(prev, "raw_pipelines"))
-        new_keys = (stage_keys.select("id", "pipeline_id")
-                    .subtract(old_keys.select("id", "pipeline_id"))
-                    .toDF("_stage", "_pipeline"))
-        parts.append(deals.join(new_keys, (F.col("ref_stage_id") == F.col("_stage"))
-                                & (F.col("ref_pipeline_id") == F.col("_pipeline")), "left_semi"))
-        for table, ref in (("raw_users", "ref_owner_any"), ("raw_sources", "ref_source_id"),
-                           ("raw_campaigns", "ref_campaign_id"),
-                           ("raw_organizations", "ref_organization_id")):
-            fresh_ids = store.raw(out, table).select("id").subtract(store.raw(prev, table).select("id"))
-            parts.append(deals.join(fresh_ids.toDF("_key"), F.col(ref) == F.col("_key"), "left_semi"))
-        affected = parts[0]
-        for p in parts[1:]:
-            affected = affected.unionByName(p)
-        return affected.dropDuplicates(["id"]).select(*RAW_TABLES["raw_deals"])
+        affected = deal_batch.select("id").union(completed_deals(self.store, prev, out, stage_keys))
+        return self.store.raw(out, "raw_deals").join(affected, "id", "left_semi")
 
     def _child_totals(self, state: str) -> dict[str, int]:
         """Records received for all pipelines and for all products of a run."""
         sums = self.store.table(state, "child_records").groupBy("resource").agg(F.sum("n_records").alias("n"))
         return {"stages": 0, "product_deals": 0} | {r["resource"]: r["n"] for r in sums.collect()}
 
-    def finish_state(self, state: str) -> dict:
-        """Write the tables that every successful run rebuilds from scratch."""
-        return write_derived_tables(self.store, state, self.metrics)
+    def finish_state(self, state: str, prev: str | None = None, received_at=None) -> dict:
+        """Write the tables that follow from the others; see ``write_derived_tables``."""
+        return write_derived_tables(self.store, state, self.metrics, prev, received_at)
 
     # ------------------------------------------------------------------
     def apply_run(self, prev: str | None, info: RunInfo, epoch: int) -> dict:
@@ -370,8 +348,7 @@ class SyncRunner:
         # Dimension keys are the raw keys, so the fact needs only the raw tables.
         stage_keys = _stage_keys(r["raw_pipeline_stages"], r["raw_pipelines"])
         candidates = r["raw_deals"] if prev is None else self._affected_deals(
-            prev, out, stage_keys, deal_batch=arr.filter(F.col("kind") == "raw_deals")
-            if "raw_deals" in kinds else None)
+            prev, out, stage_keys, fresh.filter(F.col("table") == "raw_deals"))
         fields = normalize.deal_fields(candidates)
         fresh = normalize.deals(normalize.admitted(fields, stage_keys), r["raw_users"],
                                 r["raw_sources"], r["raw_campaigns"], r["raw_organizations"])
