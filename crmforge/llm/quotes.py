@@ -8,6 +8,10 @@ passage leads to the nearest earlier message that said it. A message answers the
 one found at the shallowest level; there the longest passage decides, then the
 later message. Deeper levels count when no message quoted above them is known.
 
+Greetings and other phrases that anybody may write prove nothing. A passage leads to a
+message only if it makes up at least half of what is quoted at its level, or if it has
+``MIN_WORDS`` words or more and no more than ``MAX_AUTHORS`` messages say it.
+
 How it scales: the nearest earlier message is found inside blocks of message
 ids first and then among one row per text and block, so a greeting that a third
 of all messages share is spread over many tasks. Conversations follow by
@@ -33,8 +37,10 @@ from crmforge.llm.arrow_text import text_slices
 from crmforge.session import written
 
 BLOCK_IDS = 1 << 16
-PARSED = "message_id long, own_text string, said array<long>, quoted array<struct<hash:long,level:int,length:int>>"
-_QUOTED = pa.struct([("hash", pa.int64()), ("level", pa.int32()), ("length", pa.int32())])
+MIN_WORDS = 4
+MAX_AUTHORS = 20
+PARSED = "message_id long, own_text string, said array<long>, quoted array<struct<hash:long,level:int,length:int,most:boolean>>"
+_QUOTED = pa.struct([("hash", pa.int64()), ("level", pa.int32()), ("length", pa.int32()), ("most", pa.bool_())])
 _MARKS = re.compile(r"(?:>[ \t]?)+")
 _BLANK_LINES = re.compile(r"\n\s*\n")
 
@@ -57,13 +63,13 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(part for level, part in runs if not level).strip(), [run for run in runs if run[0]]
 
 
-def _passages(texts: list[str]) -> dict[int, int]:
-    """Hash and length of the texts together, of each paragraph and of each line."""
+def _passages(texts: list[str]) -> dict[int, str]:
+    """The texts together, each paragraph and each line, normalised, by their hashes."""
     parts = {"\n".join(texts)}
     for text in texts:
         parts.update(_BLANK_LINES.split(text), text.split("\n"))
-    words = {" ".join(part.lower().split()) for part in parts} - {""}
-    return {xxhash.xxh3_64_intdigest(w.encode()) - (1 << 63): len(w) for w in words}
+    passages = {" ".join(part.lower().split()) for part in parts} - {""}
+    return {xxhash.xxh3_64_intdigest(p.encode()) - (1 << 63): p for p in passages}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +80,14 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for level, part in _runs(text or ""):
                 levels.setdefault(level, []).append(part)
             own = levels.pop(0)
-            asked: dict[int, dict[str, int]] = {}
+            asked: dict[tuple[int, bool], dict[str, int | bool]] = {}
             for level in sorted(levels):
-                for known, length in _passages(levels[level]).items():
-                    asked.setdefault(known, {"hash": known, "level": level, "length": length})
+                passages = _passages(levels[level])
+                total = max(map(len, passages.values()), default=0)
+                for known, passage in passages.items():
+                    most = 2 * len(passage) >= total
+                    if most or passage.count(" ") + 1 >= MIN_WORDS:
+                        asked.setdefault((known, most), {"hash": known, "level": level, "length": len(passage), "most": most})
             rows.append((number, "\n".join(own).strip(), list(_passages(own)), list(asked.values())))
         types = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(_QUOTED))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -97,16 +107,17 @@ def link_replies(messages: DataFrame, id_column: str = "message_id", text_column
     parsed = written(spark, unique.mapInArrow(_parse, PARSED), "messages")
 
     said = parsed.select(F.explode("said").alias("hash"), "message_id", F.col("message_id").alias("said_by"),
-                         F.lit(None).cast("int").alias("level"), F.lit(None).cast("int").alias("length"))
+                         *(F.lit(None).cast(t).alias(c) for c, t in (("level", "int"), ("length", "int"), ("most", "boolean"))))
     asked = parsed.select("message_id", F.explode("quoted").alias("part")).select(
-        "part.hash", "message_id", F.lit(None).cast("long").alias("said_by"), "part.level", "part.length")
+        "part.hash", "message_id", F.lit(None).cast("long").alias("said_by"), "part.level", "part.length", "part.most")
     events = said.union(asked).withColumn("block", F.floor(F.col("message_id") / block_ids))
     earlier = Window.partitionBy("hash", "block").orderBy("message_id", F.col("said_by").isNotNull())
     near = events.withColumn("near", F.last("said_by", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-    latest = events.groupBy("hash", "block").agg(F.max("said_by").alias("latest"))
+    latest = events.groupBy("hash", "block").agg(F.max("said_by").alias("latest"), F.count("said_by").alias("authors"))
     before = latest.select("hash", "block", F.last("latest", True).over(
-        Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("far"))
-    found = near.where("said_by is null").join(before, ["hash", "block"]).select(
+        Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("far"),
+                           F.sum("authors").over(Window.partitionBy("hash")).alias("authors"))
+    found = near.where("said_by is null").join(before, ["hash", "block"]).where(F.col("most") | (F.col("authors") <= MAX_AUTHORS)).select(
         "message_id", "level", "length", F.coalesce("near", "far").alias("parent_id")).where("parent_id is not null")
     parents = found.groupBy("message_id").agg(
         F.max(F.struct(-F.col("level"), "length", "parent_id"))["parent_id"].alias("parent_id"))

@@ -51,3 +51,20 @@ def test_partial_and_deeper_quotes(spark):
     got = {r.message_id: (r.parent_id, r.conversation_id) for r in link_replies(
         spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()}
     assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (3, 1), 7: (2, 2), 8: (1, 1), 9: (7, 2)}
+
+
+def test_generic_lines_link_nothing(spark):
+    """Messages made up for the test: greetings and stock phrases beside quotes of a message that is missing."""
+    stock = "Please find the report attached."
+    texts = {
+        1: "Hello,\n\nthe heating on the second floor is out of order.",
+        2: "> Hello,\n>\n> could somebody water the plants while I am away?\n\nI will.",
+        3: "> Hello,\n>\n> the heating on the second floor is out of order.\n\nAgain?",
+        4: "> Hello,\n\nHello to you.",
+    } | {k: f"{stock}\nNumber {k}" for k in range(10, 40)} | {
+        50: f"> {stock}\n> It holds the figures of a month that nobody else wrote about.\nThanks.",
+        51: "> Number 12\nThanks.",
+    }
+    got = {r.message_id: r.parent_id for r in link_replies(
+        spark.createDataFrame(list(texts.items()), "message_id long, text string")).collect()}
+    assert {k: v for k, v in got.items() if v is not None} == {3: 1, 4: 1, 51: 12}
