@@ -651,6 +651,11 @@ def deal_history(spark: SparkSession, folder: str) -> DataFrame:
     return applied_store(spark, folder).deal_history()
 
 
+def table_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every ok run inserted, updated or deleted in the normalized tables, with the changed fields."""
+    return applied_store(spark, folder).table_changes().select("run_at", "table_name", "id", "other_id", "change", "fields")
+
+
 def stage_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Stages whose parent pipeline changed between runs."""
     return raw.stage_moves(_landing(spark, folder, resources=["pipelines", "stages"]).stage_fanout)

@@ -22,8 +22,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crmforge.functions import jsonx
 from crmforge.functions.clock import changed_since, won_cutoff
 from crmforge.operators import merge, normalize
+from crmforge.plans import changes
 from crmforge.plans.store import DEAL_COLS, DEAL_SCHEMA, RAW_SCHEMA, VERSION_SCHEMA, conform
 from crmforge.plans.sync import (ARRIVAL_ORDER, SNAPSHOT_TABLES, RunInfo, SyncRunner, dimensions, extract_arrivals, failure_message,
                                  run_infos)
@@ -35,6 +37,9 @@ from crmforge.sources.pages import DEAL_FEEDS
 REFERENCES = {"owner_id": "raw_users", "source_id": "raw_sources", "campaign_id": "raw_campaigns", "organization_id": "raw_organizations"}
 #: Normalizers whose casts can fail whatever else is stored.
 CHECKED = {"raw_users": normalize.users, "raw_pipelines": normalize.pipelines, "raw_pipeline_stages": normalize.typed_stages}
+#: The normalizer of every dimension, by raw table.
+DIMENSIONS = CHECKED | {"raw_contacts": normalize.contacts} | dict.fromkeys(
+    ("raw_products", "raw_sources", "raw_campaigns", "raw_organizations"), normalize.named)
 
 
 def version_spans(arrivals: DataFrame, key: list[str], values: list[str], n_runs: int) -> DataFrame:
@@ -112,10 +117,12 @@ class Replay(SyncRunner):
         return written(self.spark, last, "arrivals")
 
     def _deal_rows(self, arrivals: DataFrame) -> DataFrame:
-        """Each received deal as a fact row, its references unchecked; ``complete`` if it has all required fields."""
-        raw = arrivals.where("kind = 'raw_deals'").withColumn("id", F.struct("id", "run"))
+        """Each received deal as a fact row, its references unchecked, and its contacts; ``complete`` if it has all required fields."""
+        contacts = jsonx.text_array(jsonx.field(jsonx.parse_variant("payload"), "contact_ids"))
+        raw = arrivals.where("kind = 'raw_deals'").withColumn("id", F.struct("id", "run", F.array_sort(F.array_distinct(F.array_compact(
+            contacts))).alias("contacts")))
         fields = normalize.deal_fields(raw).withColumnRenamed("owner_any", "owner_id").withColumn(
-            "id", F.struct("id.id", "id.run", normalize.has_required_fields().alias("complete")))
+            "id", F.struct("id.id", "id.run", "id.contacts", normalize.has_required_fields().alias("complete")))
         rows = normalize.typed_deals(fields).select("id.*", *DEAL_COLS[1:], F.when(F.col("id.complete"), F.col("bad_values")).alias("bad_values"))
         return written(self.spark, rows, "deal-rows")
 
@@ -168,7 +175,7 @@ class Replay(SyncRunner):
 
         raw_cols = [c for c in RAW_SCHEMA.names if c not in ("table", "id")]
         latest = merge.last_arrival(stored, ["kind", "id"], ["run"], [c for c in raw_cols if c in stored.columns])
-        known = written(spark, stored.where(F.col("kind").isin("raw_products", *REFERENCES.values())).groupBy("kind", "id").agg(
+        known = written(spark, stored.where(F.col("kind").isin("raw_products", "raw_contacts", *REFERENCES.values())).groupBy("kind", "id").agg(
             F.min("run").alias("since")), "known-keys")
         products = known.where("kind = 'raw_products'").select(F.col("id").alias("product_id"), F.col("since").alias("stored_since"))
         listed = self.landing.records.where("resource = 'product_deals' and id is not null").groupBy(
@@ -181,16 +188,27 @@ class Replay(SyncRunner):
         dimensions({t: store.raw(out, t) for t in (*SNAPSHOT_TABLES.values(), "raw_pipeline_stages")}).write.partitionBy(
             "table").parquet(f"{out}/dims")
 
-        versions = self._deal_versions(renumbered(deal_rows), stored, known, len(good))
+        deal_rows = renumbered(deal_rows)
+        versions = self._deal_versions(deal_rows, stored, known, len(good))
         conform(versions.join(runs.select(F.col("new").alias("run"), F.col("run_at").alias("valid_from")), "run"), VERSION_SCHEMA).write.parquet(
             f"{out}/deal_versions")
         versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{out}/deal_versions")
         conform(merge.last_arrival(versions, ["id"], ["valid_from"]), DEAL_SCHEMA).write.parquet(f"{out}/deals")
 
-        # A pair is stored once a run lists it while its deal is in the fact; the last listing decides that as well as any.
+        # A pair is stored by the first run that lists it while its deal is in the fact.
         in_fact = versions.groupBy(F.col("id").alias("deal_id")).agg(F.min("valid_from").alias("in_fact_since"))
-        bridge = listed.groupBy("deal_id", "product_id").agg(F.max("run_at").alias("listed_at")).join(in_fact, "deal_id")
-        bridge.where("listed_at >= in_fact_since").select("deal_id", "product_id").write.parquet(f"{out}/deal_products")
+        bridge = written(spark, listed.join(in_fact, "deal_id").where("run_at >= in_fact_since").groupBy("deal_id", "product_id").agg(
+            F.min("run_at").alias("run_at")), "stored-pairs")
+        bridge.select("deal_id", "product_id").write.parquet(f"{out}/deal_products")
+
+        rows = [changes.keyed_rows(versions, "deals", F.col("valid_from").alias("run_at")), changes.keyed_pairs(bridge, "deal_products", "run_at")]
+        for kind, normalized in DIMENSIONS.items():
+            rows.append(changes.keyed_rows(normalized(stored.where(F.col("kind") == kind).withColumn("id", F.struct("id", "run_at"))).withColumns(
+                {"run_at": F.col("id.run_at"), "id": F.col("id.id")}), kind.removeprefix("raw_"), "run_at"))
+        first_runs = in_fact.join(runs, F.col("in_fact_since") == F.col("run_at")).select(F.col("deal_id").alias("id"), F.col("new").alias("in_fact"))
+        contacts = self._contact_changes(deal_rows, first_runs, known, len(good)).join(
+            runs.select(F.col("new").alias("run"), "run_at"), "run")
+        changes.from_versions(reduce(DataFrame.unionByName, rows)).unionByName(changes.described(contacts)).write.parquet(f"{out}/table_changes")
 
         stages = self.landing.stage_fanout.groupBy("run_at", "pipeline_id").agg(F.count(F.lit(1)).alias("n")).join(
             runs.select("run_at", F.col("new").alias("run")), "run_at")
@@ -204,7 +222,7 @@ class Replay(SyncRunner):
 
     def _deal_versions(self, deal_rows: DataFrame, stored: DataFrame, known: DataFrame, n_runs: int) -> DataFrame:
         """Every version of each deal in the fact, with the number of the ``run`` that brought it."""
-        received = version_spans(deal_rows, ["id"], [c for c in deal_rows.columns if c not in ("id", "run")], n_runs)
+        received = version_spans(deal_rows, ["id"], [c for c in deal_rows.columns if c not in ("id", "run", "contacts")], n_runs)
         parents = version_spans(stored.where("kind = 'raw_pipeline_stages'").select(
             F.col("id").alias("stage_id"), "run", "pipeline_id"), ["stage_id"], ["pipeline_id"], n_runs)
         admitted = overlapping(received.where("complete"), parents, ["stage_id", "pipeline_id"])
@@ -218,6 +236,25 @@ class Replay(SyncRunner):
         rows = at.select("id", "run", *(_once_known(c) if c in REFERENCES else F.col(c) for c in DEAL_COLS[1:]), F.lit(0).alias("bad_values"))
         return version_spans(rows, ["id"], [*DEAL_COLS[1:], "bad_values"], n_runs).withColumnRenamed("begin", "run").drop("end")
 
+    def _contact_changes(self, deal_rows: DataFrame, in_fact: DataFrame, known: DataFrame, n_runs: int) -> DataFrame:
+        """Pairs of deal and contact that appear or go, with the number of the ``run``.
+
+        A pair holds while the deal's newest record names the contact, from the run on
+        in which both are stored.
+        """
+        since = known.where("kind = 'raw_contacts'").select(F.col("id").alias("contact_id"), "since")
+        spans = version_spans(deal_rows, ["id"], ["contacts"], n_runs).join(in_fact, "id").withColumn("contact_id", F.explode("contacts"))
+        spans = spans.join(since, "contact_id").select(
+            F.col("id").alias("deal_id"), "contact_id", F.greatest("begin", "in_fact", "since").alias("begin"), "end").where("begin < end")
+        order = Window.partitionBy("deal_id", "contact_id").orderBy("begin")
+        edges = spans.withColumns({"appears": ~F.col("begin").eqNullSafe(F.lag("end").over(order)),
+                                   "goes": ~F.col("end").eqNullSafe(F.lead("begin").over(order)) & (F.col("end") < n_runs)})
+        events = edges.select("deal_id", "contact_id", F.explode(F.array_compact(F.array(
+            F.when(F.col("appears"), F.struct(F.col("begin").alias("run"), F.lit(True).alias("is_new"))),
+            F.when(F.col("goes"), F.struct(F.col("end").alias("run"), F.lit(False).alias("is_new")))))).alias("e")).select("deal_id", "contact_id", "e.*")
+        rows = changes.keyed_pairs(events, "deal_contacts", "run", "is_new")
+        return rows.withColumns({"values": F.when(F.col("is_new"), F.col("values")), "previous": F.when(~F.col("is_new"), F.col("values"))})
+
     def _bounds(self, rows: list[dict]) -> list[dict]:
         """What each run had to ask the API for, and the bound that follows from it."""
         runs = self.spark.createDataFrame([(row["run_at"],) for row in rows], "run_at timestamp")

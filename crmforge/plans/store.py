@@ -9,6 +9,8 @@ tables to a new folder, and a row appended to the journal publishes it::
     <root>/state/<run>-e<epoch>/dims/   the dimensions, partitioned by table
     <root>/state/<run>-e<epoch>/deals/, deal_contacts/, deal_products/, deal_metrics/
     <root>/state/<run>-e<epoch>/deal_versions/   the deals that this run added or changed
+    <root>/state/<run>-e<epoch>/table_changes/   what this run changed in the normalized tables
+    <root>/state/<run>-e<epoch>/deal_totals/     number and value of deals per pipeline, stage and status
     <root>/state/<run>-e<epoch>/waiting_deals/   missing records, with the deals that name them
     <root>/state/<run>-e<epoch>/child_records/   records received per pipeline and per product
 
@@ -80,11 +82,28 @@ DEAL_SCHEMA = T.StructType([
 
 VERSION_SCHEMA = T.StructType([*DEAL_SCHEMA.fields, T.StructField("valid_from", T.TimestampType())])
 
+#: Columns of all normalized tables besides their keys.
+CHANGE_VALUES = T.StructType(list({f.name: f for f in (*DIM_SCHEMA.fields, *DEAL_SCHEMA.fields)
+                                   if f.name not in ("id", "table", "bad_values")}.values()))
+
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("run_at", T.TimestampType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("other_id", T.StringType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("fields", T.ArrayType(T.StringType())),
+    T.StructField("values", CHANGE_VALUES),
+    T.StructField("previous", CHANGE_VALUES),
+])
+
 PAIR_SCHEMAS = {
     "child_records": "resource string, parent_id string, n_records bigint",
     "deal_contacts": "deal_id string, contact_id string",
     "deal_products": "deal_id string, product_id string",
     "waiting_deals": "resource string, id string, pipeline_id string, deal_id string",
+    "deal_totals": "pipeline_id string, stage_id string, status string, n_deals bigint, n_amounts bigint, "
+                   "total_amount decimal(38,6)",
     "deal_metrics": "pipeline_id string, stage_id string, status string, n_deals bigint, "
                     "total_amount decimal(38,6)",
 }
@@ -291,7 +310,8 @@ class Store:
             **{name: self.raw(state, name) for name in RAW_TABLES},
             **{name: self.dim(state, name) for name in DIM_TABLES},
             "deals": self.deals(state),
-            **{name: self.table(state, name) for name in ("deal_contacts", "deal_products", "waiting_deals", "child_records")}}
+            **{name: self.table(state, name) for name in (
+                "deal_contacts", "deal_products", "deal_totals", "waiting_deals", "child_records")}}
 
     def metrics(self) -> DataFrame:
         """The derived metrics of the current state, with the columns of their definition."""
@@ -306,13 +326,36 @@ class Store:
         Each run stores only the deals it changed, so the history grows with
         the changes and not with runs times deals.
         """
-        states = [f"{r['state']}/deal_versions" for r in self.applied() if r["state"]]
-        versions = self.spark.read.schema(VERSION_SCHEMA).parquet(*states) if states else \
-            self.spark.createDataFrame([], VERSION_SCHEMA)
+        versions = self._over_states("deal_versions", VERSION_SCHEMA, self._states())
         following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
         return versions.select(*DEAL_COLS, "valid_from", following.alias("valid_to"))
 
+    def table_changes(self) -> DataFrame:
+        """What each ok run inserted, updated or deleted in the normalized tables.
+
+        ``values`` holds the columns after the change and ``previous`` those before it.
+        Following all changes in run order from empty tables gives the current ones.
+        """
+        return self.changes_of(self._states())
+
+    def changes_of(self, states: list[str]) -> DataFrame:
+        """The changes that the given states made to the ones they build on."""
+        return self._over_states("table_changes", CHANGE_SCHEMA, states)
+
+    def deal_versions(self, state: str) -> DataFrame:
+        """The deals that a state added or changed, as they are in it."""
+        return self._over_states("deal_versions", VERSION_SCHEMA, [state])
+
+    def _over_states(self, name: str, schema: T.StructType, states: list[str]) -> DataFrame:
+        """A table of which every state stores its own part."""
+        if not states:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{state}/{name}" for state in states))
+
+    def _states(self) -> list[str]:
+        return [r["state"] for r in self.applied() if r["state"]]
+
     def current_state(self) -> str | None:
         """Folder of the latest successfully applied run, if any."""
-        states = [r["state"] for r in self.applied() if r["state"]]
+        states = self._states()
         return states[-1] if states else None

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crmforge.operators import extract, merge, normalize, raw
+from crmforge.plans.changes import write_changes, write_deal_totals
 from crmforge.plans.landing import Landing
 from crmforge.plans.store import DEAL_SCHEMA, DIM_SCHEMA, RAW_SCHEMA, RAW_TABLES, VERSION_SCHEMA, Store, conform, run_key
 from crmforge.plans.waiting import completed_deals, write_waiting_deals
@@ -84,7 +85,8 @@ MetricsDefinition = Callable[[dict[str, DataFrame]], DataFrame]
 
 def deals_per_stage(tables: dict[str, DataFrame]) -> DataFrame:
     """The metrics kept unless the caller supplies a definition."""
-    return normalize.deal_metrics(tables["deals"])
+    return tables["deal_totals"].select(
+        "pipeline_id", "stage_id", "status", "n_deals", F.when(F.col("n_amounts") > 0, F.col("total_amount")).alias("total_amount"))
 
 
 @dataclass
@@ -188,14 +190,17 @@ def failure_message(failed_top: list[str], bad_values: int) -> str | None:
 
 
 def write_derived_tables(store: Store, state: str, metrics: MetricsDefinition, prev: str | None = None, received_at=None) -> dict:
-    """Write the waiting deals, the contact bridge and the metrics of a state whose other tables are written.
+    """Write the waiting deals, the contact bridge, the changes and the metrics of a state whose other tables are written.
 
     ``prev`` is the state it builds on and ``received_at`` the clock of the deals that
-    are new since. Returns what a failing metrics definition changes in the run's journal row.
+    are new since; without it, the changes must be written already. Returns what a failing metrics definition changes in the run's journal row.
     """
     write_waiting_deals(store, state, prev, received_at)
     normalize.deal_contacts(store.raw(state, "raw_deals"), store.deals(state), store.dim(state, "contacts")) \
         .write.parquet(f"{state}/deal_contacts")
+    if received_at is not None:
+        write_changes(store, state, prev, received_at)
+    write_deal_totals(store, state, prev)
     try:
         table = metrics(store.tables(state))
     except (AnalysisException, ArithmeticError, AttributeError, LookupError, TypeError, ValueError) as problem:

@@ -21,7 +21,7 @@ def stored(store):
     """Every table, the log and the history as comparable rows."""
     state = store.current_state()
     tables = store.tables(state) | {"deal_metrics": store.metrics()} if state else {}
-    tables |= {"log": store.sync_log(), "history": store.deal_history(),
+    tables |= {"log": store.sync_log(), "history": store.deal_history(), "changes": store.table_changes(),
                "journal": store.effective_journal().drop("state", "epoch")}
     return {name: sorted(map(str, df.collect())) for name, df in tables.items()}
 
