@@ -233,18 +233,19 @@ class SyncRunner:
     def _arrivals(self) -> DataFrame:
         return self.spark.read.schema(ARRIVAL_SCHEMA).parquet(self.arrivals_path)
 
-    def _extract(self, epoch: int, since=None) -> None:
-        """Write the records of every run to apply once, partitioned by run.
+    def _landing_since(self, first) -> Landing:
+        """What the runs from ``first`` on depend on.
 
-        A run's records depend on its own pages only, so runs before
-        ``since`` are not read.
+        That is their own pages and the earlier product lists, which tell the
+        products whose deals a run has to ask for.
         """
+        needed = (F.col("run_at") >= F.lit(first)) | (F.col("resource") == "products")
+        return Landing(self.landing.pages.where(needed), f"{self.store.root}/landing-{uuid.uuid4().hex[:8]}")
+
+    def _extract(self, epoch: int, landing: Landing, first) -> None:
+        """Write the records of every run from ``first`` on once, partitioned by run."""
         self.arrivals_path = f"{self.store.root}/arrivals-e{epoch}-{self.attempt}"
-        landing = self.landing
-        if since is not None:
-            landing = Landing(self.landing.pages.filter(F.col("run_at") >= F.lit(since)),
-                              f"{self.store.root}/landing-e{epoch}-{self.attempt}")
-        (extract_arrivals(landing).repartition("run_key", "kind")
+        (extract_arrivals(landing).where(F.col("run_at") >= F.lit(first)).repartition("run_key", "kind")
          .write.partitionBy("run_key").parquet(self.arrivals_path))
 
     # ------------------------------------------------------------------
@@ -257,25 +258,26 @@ class SyncRunner:
             first = self.landing.pages.agg(F.min("run_at")).first()[0]
             self.landing = Landing(self.landing.pages.filter(F.col("run_at") == F.lit(first)),
                                    f"{self.store.root}/landing-first-{self.attempt}")
-        infos = run_infos(self.landing)
-        if only_first:
-            infos = infos[:1]
         applied = self.store.applied()
-        done = {r["run_at"] for r in applied if r["source"] == WORKER}
+        landed = {r.run_at for r in self.landing.pages.select("run_at").distinct().collect()}
         if since is not None:
             base = [r for r in applied if r["run_at"] < since and r["state"]]
             # Runs applied at once share the last one's state; going back into them means applying them from the first.
             since = min([since, *(r["run_at"] for r in applied if r["status"] == "ok" and not r["state"]
                                   and (not base or r["run_at"] > base[-1]["run_at"]))])
-            todo = [i for i in infos if i.run_at >= since]
+            pending = {run for run in landed if run >= since}
         else:
-            todo = [i for i in infos if i.run_at not in done]
+            pending = landed - {r["run_at"] for r in applied if r["source"] == WORKER}
             base = [r for r in applied if r["state"]]
+        if not pending:
+            return []
+        first = min(pending)
+        landing = self.landing if pending == landed else self._landing_since(first)
+        todo = [info for info in run_infos(landing) if info.run_at in pending]
         state = base[-1]["state"] if base else None
         epoch = self.store.next_epoch() if epoch is None else epoch
         rows = []
-        if todo:
-            self._extract(epoch, since)
+        self._extract(epoch, landing, first)
         for info in todo:
             row = self.apply_run(state, info, epoch) | self.store.request_bounds(info.run_at)
             if row["status"] == "ok":

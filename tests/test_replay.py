@@ -120,6 +120,18 @@ def test_runs_go_on_after_a_replay(spark, tmp_path, one_by_one):
     assert stored(store) == one_by_one
 
 
+def test_a_new_run_reads_its_own_pages(spark, tmp_path):
+    """Of earlier runs, only the product lists are parsed again."""
+    store = Store(spark, str(tmp_path))
+    Replay(store, Landing(pages_df(spark, run1_pages()))).apply_history()
+    before = set(tmp_path.glob("landing-*"))
+    SyncRunner(store, Landing(pages_df(spark, run1_pages() + run2_pages()))).apply_pending()
+    parsed = [spark.read.parquet(str(path / "records")) for path in set(tmp_path.glob("landing-*")) - before]
+    first = min(r["run_at"] for r in store.applied())
+    assert parsed
+    assert {r.resource for df in parsed for r in df.where(df.run_at == first).collect()} == {"products"}
+
+
 def test_jobs_do_not_grow_with_the_runs(spark, tmp_path):
     def jobs_for(n):
         rows = [(ts(f"2024-06-{1 + k:02d}T12:00:00Z"), *r[1:]) for k in range(n) for r in run1_pages()]
