@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions import jsonx
@@ -56,3 +56,27 @@ def change_order(export: DataFrame, page_size: int = X.PAGE_SIZE) -> DataFrame:
     rank = (F.col("_g") - F.col("_start") + 1).cast("long")
     return out.select("feed", "id", "updated_at", rank.alias("rank"),
                       (F.floor((rank - 1) / page_size) + 1).cast("int").alias("page_no"))
+
+
+class OrderedFeeds:
+    """The change order stored under ``path``, for callers that ask for one page at a time.
+
+    Pages lie in numbered blocks, one folder each, so the number of a page tells where
+    it is and reading it opens that block alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pages_per_block: int = 500):
+        self.spark, self.path, self.pages_per_block = spark, path, pages_per_block
+
+    def write(self, export: DataFrame, page_size: int = X.PAGE_SIZE) -> None:
+        """Order the deals of an export and store them; ``path`` must be new."""
+        block = F.floor((F.col("page_no") - 1) / self.pages_per_block).cast("int")
+        ordered = change_order(export, page_size).withColumn("block", block)
+        ordered.repartition("feed", "block").write.partitionBy("feed", "block").parquet(self.path)
+
+    def page(self, feed: str, page_no: int) -> DataFrame:
+        """The deals of one page with their ranks; none past the last page."""
+        schema = "id string, updated_at timestamp, rank long, page_no int, feed string, block int"
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        wanted = (F.col("feed") == feed) & (F.col("block") == (page_no - 1) // self.pages_per_block) & (F.col("page_no") == page_no)
+        return stored.where(wanted).select("feed", "id", "updated_at", "rank", "page_no")
