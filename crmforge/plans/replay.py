@@ -74,16 +74,20 @@ def overlapping(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 class Replay(SyncRunner):
-    """Applies all landed runs to an empty store in a fixed number of jobs."""
+    """Applies all landed runs, from empty tables on, in a fixed number of jobs."""
 
     def apply_history(self) -> list[dict]:
-        """Apply every landed run; returns the rows added to the journal.
+        """Apply every landed run to an empty store; returns the rows added to the journal."""
+        if self.store.applied():
+            raise ValueError("only an empty store can take a whole history at once")
+        return self.apply_all(0)
+
+    def apply_all(self, epoch: int) -> list[dict]:
+        """Apply every landed run to empty tables, again if the store has applied it before.
 
         If the caller's metrics definition fails, the runs are applied one by one
         instead, since it may have failed from any of them on.
         """
-        if self.store.applied():
-            raise ValueError("only an empty store can take a whole history at once")
         infos = run_infos(self.landing)
         if not infos:
             return []
@@ -91,11 +95,11 @@ class Replay(SyncRunner):
         deal_rows = self._deal_rows(arrivals)
         bad = self._bad_values(infos, arrivals, deal_rows)
         good = [k for k, info in enumerate(infos) if not info.failed_top and not bad[k]]
-        out = f"{self.store.state_path(infos[-1].run_at, 0)}-all-{self.attempt}"
+        out = f"{self.store.state_path(infos[-1].run_at, epoch)}-all-{self.attempt}"
         received = self._write_state(infos, good, arrivals, deal_rows, out) if good else {}
         if good and self.finish_state(out):
-            return self.apply_pending()
-        rows = [{"run_at": info.run_at, "source": runlog.WORKER, "epoch": 0, "status": "ok" if k in received else "error",
+            return self.apply_pending(since=infos[0].run_at)
+        rows = [{"run_at": info.run_at, "source": runlog.WORKER, "epoch": epoch, "status": "ok" if k in received else "error",
                  "error_message": failure_message(info.failed_top, bad[k]), "state": out if good and k == good[-1] else None,
                  "failed_top": info.failed_top, "bad_values": bad[k], "failed_children": info.failed_children,
                  "n_records": info.n_records, "chains": info.chains, "received": received.get(k)} for k, info in enumerate(infos)]
@@ -258,7 +262,7 @@ class Replay(SyncRunner):
     def _bounds(self, rows: list[dict]) -> list[dict]:
         """What each run had to ask the API for, and the bound that follows from it."""
         runs = self.spark.createDataFrame([(row["run_at"],) for row in rows], "run_at timestamp")
-        seeded = {r.run_at: r.last_ok for r in runlog.cursor_as_of(runs, self.store.sync_log()).collect()}
+        seeded = {r.run_at: r.last_ok for r in runlog.cursor_as_of(runs, self.store.seed_log()).collect()}
         cursors, latest = [], None
         for row in rows:
             at = row["run_at"]

@@ -223,19 +223,22 @@ class Store:
         log.select("source", "last_synced_at", "status", "error_message") \
            .write.mode("ignore").parquet(self.seed_path)
 
+    def seed_log(self) -> DataFrame:
+        """The run log found before the first run."""
+        return self._read_optional(self.seed_path, LOG_SCHEMA)
+
     def sync_log(self) -> DataFrame:
         """The run log: seed rows unchanged, then one row per applied run or load."""
-        seed = self._read_optional(self.seed_path, LOG_SCHEMA)
         runs = self.effective_journal().select(
             "source", F.col("run_at").alias("last_synced_at"), "status", "error_message")
-        return seed.unionByName(runs)
+        return self.seed_log().unionByName(runs)
 
     def request_bounds(self, run_at) -> dict:
         """What a run starting at ``run_at`` has to request: won deals closed
         after ``cutoff`` and changed after ``since`` (NULL before the first ok
         run); ``next_since`` is the bound that follows once this run is ok."""
         at = F.lit(run_at).cast("timestamp")
-        seed = self._read_optional(self.seed_path, LOG_SCHEMA).where(F.col("last_synced_at") <= at)
+        seed = self.seed_log().where(F.col("last_synced_at") <= at)
         runs = self.effective_journal().where(F.col("run_at") < at).select(
             "source", F.col("run_at").alias("last_synced_at"), "status", "error_message")
         return worker_cursor(seed.unionByName(runs)).select(

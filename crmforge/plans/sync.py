@@ -249,9 +249,13 @@ class SyncRunner:
          .write.partitionBy("run_key").parquet(self.arrivals_path))
 
     # ------------------------------------------------------------------
-    def apply_pending(self, only_first: bool = False, since=None, epoch: int | None = None) -> list[dict]:
+    def apply_pending(self, only_first: bool = False, since=None, epoch: int | None = None,
+                      at_once: Callable[[int], list[dict]] | None = None) -> list[dict]:
         """Apply every landed run not yet in the journal (or, with ``since``,
-        every run at or after it again), oldest first."""
+        every run at or after it again), oldest first.
+
+        Several runs with no earlier state to build on are left to ``at_once``, if
+        given; it takes the epoch and applies the whole history."""
         if only_first:
             # A run's records depend on its own pages (and products seen no
             # later), so the earliest run needs nothing else.
@@ -271,6 +275,8 @@ class SyncRunner:
             base = [r for r in applied if r["state"]]
         if not pending:
             return []
+        if at_once and not base and len(landed) > 1:
+            return at_once(self.store.next_epoch() if epoch is None else epoch)
         first = min(pending)
         landing = self.landing if pending == landed else self._landing_since(first)
         todo = [info for info in run_infos(landing) if info.run_at in pending]

@@ -9,7 +9,7 @@ late for their run. Each micro-batch (``foreachBatch``):
 2. finds the earliest run whose chain outcomes the batch changed (or that
    was never applied), and
 3. re-applies every run from that one on, in clock order, on top of the
-   state published before it.
+   state published before it, or all runs at once if there is none.
 
 Runs are therefore applied exactly once in their final form: a late page
 re-decides its run and the runs after it, and the journal's effective row
@@ -32,8 +32,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmforge.operators import raw
 from crmforge.plans.landing import PAGE_COLUMNS, Landing
+from crmforge.plans.replay import Replay
 from crmforge.plans.store import Store, run_key
-from crmforge.plans.sync import MetricsDefinition, SyncRunner, chain_digest, deals_per_stage
+from crmforge.plans.sync import MetricsDefinition, chain_digest, deals_per_stage
 from crmforge.session import path_exists
 from crmforge.sources.runlog import WORKER
 
@@ -104,8 +105,8 @@ class SyncStream:
         redo |= {run for run, chains in self.landed.digests(touched).items() if applied.get(run) != chains}
         if not redo:
             return
-        runner = SyncRunner(self.store, Landing(self.landed.pages()), self.metrics)
-        runner.apply_pending(since=min(redo))
+        runs = Replay(self.store, Landing(self.landed.pages()), self.metrics)
+        runs.apply_pending(since=min(redo), at_once=runs.apply_all)
 
     def start(self, pages: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str = "5 minutes") -> StreamingQuery:

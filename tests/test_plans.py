@@ -40,3 +40,8 @@ def test_export_scan_prunes(spark, sf0001):
     plan = plan_of(jobs.export_validation(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("exported_at" not in line.split("ReadSchema:")[-1] for line in scans)
+
+
+def test_chain_status_parses_each_body_once(spark, sf0001):
+    plan = jobs.page_chain(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1

@@ -74,6 +74,13 @@ def test_stream_stopped_before_applying_late_page(spark, tmp_path, monkeypatch,
     assert tables(stream.store) == expected
 
 
+def test_stream_applies_a_backlog_at_once(spark, tmp_path, monkeypatch, expected):
+    monkeypatch.setattr(SyncRunner, "apply_run", None)
+    stream = SyncStream(spark, str(tmp_path))
+    stream(pages_df(spark, run1_pages() + run2_pages()), 0)
+    assert tables(stream.store) == expected
+
+
 # Texts made up for the test; none of them is one JSON document.
 @pytest.mark.parametrize("text", ['{"id":"a"}} trailing', '{"id":"c"},"v":{"id":"zz"}', "{'id':'d'}", '{"id":1},{"id":2}', '{"id":1}]',
                                   "", " ", "1,2", '{"id":1', '{"a":1}} <html>cut', '{"id":1},"#end"]', '[1'])
