@@ -107,16 +107,24 @@ class Lattice:
             begins, nodes = self.begins[:live] + at, self.nodes[:live] + at
             paths = self.costs[begins, reach] + np.where(
                 reach + at <= self.sizes[:live], backward[np.minimum(nodes + reach, len(backward) - 1)], -np.inf)
-            backward[nodes] = _log_sum(paths)
-            share = np.exp(paths + self.forward[nodes] - total[:live]) * counts[:live]
+            top, parts = _parts_of_top(paths)
+            with np.errstate(divide="ignore"):
+                backward[nodes] = top + np.log(parts.sum(axis=0))
+            share = parts * (np.exp(top + self.forward[nodes] - total[:live]) * counts[:live])
             used += np.bincount(self.edges[begins, reach].ravel(), share.ravel(), len(used))
         return used
 
 
-def _log_sum(values: np.ndarray) -> np.ndarray:
+def _parts_of_top(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest logarithm of each column, and every value as a part of that highest one."""
     top = np.maximum(values.max(axis=0), -1e300)
+    return top, np.exp(values - top)
+
+
+def _log_sum(values: np.ndarray) -> np.ndarray:
+    top, parts = _parts_of_top(values)
     with np.errstate(divide="ignore"):
-        return top + np.log(np.exp(values - top).sum(axis=0))
+        return top + np.log(parts.sum(axis=0))
 
 
 def _word_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
