@@ -18,7 +18,6 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmforge.functions import jsonx
 from crmforge.operators import merge, normalize, raw
 from crmforge.plans.store import DEAL_SCHEMA, RAW_SCHEMA, VERSION_SCHEMA, Store, conform
 from crmforge.plans.sync import MetricsDefinition, deals_per_stage, failure_message, write_derived_tables
@@ -43,9 +42,9 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
     out = f"{store.state_path(loaded_at, epoch)}-load-{uuid.uuid4().hex[:8]}"
 
     lines = X.export_deals(export).select(
-        F.lit("deals_ongoing").alias("resource"), "id", jsonx.record_text("item").alias("record"), "item",
+        F.lit("deals_ongoing").alias("resource"), "id", "item",
         F.lit(loaded_at).cast("timestamp").alias("run_at"), F.lit(1).alias("page_no"), F.lit(0).alias("position"))
-    batch = written(store.spark, conform(raw.deal_arrivals(lines), RAW_SCHEMA, "raw_deals"), "export-deals")
+    batch = written(store.spark, conform(raw.raw_columns(raw.deal_arrivals(lines), raw.RAW_DEAL_COLS), RAW_SCHEMA, "raw_deals"), "export-deals")
     admitted = normalize.admitted(normalize.deal_fields(batch), store.dim(prev, "pipeline_stages"))
     rows = written(store.spark, conform(normalize.deals(admitted, *(
         store.dim(prev, t) for t in ("users", "sources", "campaigns", "organizations"))), DEAL_SCHEMA), "export-rows")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions import jsonx
@@ -27,8 +27,8 @@ from crmforge.functions.clock import changed_since, won_cutoff
 from crmforge.operators import merge, normalize
 from crmforge.plans import changes
 from crmforge.plans.store import DEAL_COLS, DEAL_SCHEMA, RAW_SCHEMA, VERSION_SCHEMA, conform
-from crmforge.plans.sync import (ARRIVAL_ORDER, SNAPSHOT_TABLES, RunInfo, SyncRunner, dimensions, extract_arrivals, failure_message,
-                                 run_infos)
+from crmforge.plans.sync import (ARRIVAL_ORDER, SNAPSHOT_TABLES, RunInfo, SyncRunner, dimensions, failure_message, received_records,
+                                 run_infos, with_raw_columns)
 from crmforge.session import written
 from crmforge.sources import runlog
 from crmforge.sources.pages import DEAL_FEEDS
@@ -73,6 +73,17 @@ def overlapping(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
             .drop("_begin", "_end").where("begin < end"))
 
 
+def per_run(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few facts about each run. Joined by broadcast, since dealing all records out by run would leave a task for each run."""
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def _of_kind(arrivals: DataFrame, kind: str) -> DataFrame:
+    """Arrivals of one raw table; those whose numbers are checked come as the text that the table stores."""
+    rows = arrivals.where(F.col("kind") == kind)
+    return rows.withColumn("payload", jsonx.record_text("item")).drop("item") if kind in CHECKED else rows
+
+
 class Replay(SyncRunner):
     """Applies all landed runs, from empty tables on, in a fixed number of jobs."""
 
@@ -112,18 +123,17 @@ class Replay(SyncRunner):
         unusable = [(k, kind) for k, info in enumerate(infos) for resource in info.failed_top
                     for kind in (["raw_deals"] if resource in DEAL_FEEDS else [SNAPSHOT_TABLES[resource]])
                     + ["raw_pipeline_stages"] * (resource == "pipelines")]
-        runs = self.spark.createDataFrame([(info.run_at, k) for k, info in enumerate(infos)], "run_at timestamp, run int")
-        dropped = self.spark.createDataFrame(sorted(set(unusable)), "run int, kind string")
-        arrivals = extract_arrivals(self.landing).where("kind <> 'pairs'").drop("run_key").join(runs, "run_at").join(
-            dropped, ["run", "kind"], "left_anti")
-        values = [c for c in arrivals.columns if c not in ("kind", "id", "run", *ARRIVAL_ORDER)]
+        runs = per_run(self.spark, [(info.run_at, k) for k, info in enumerate(infos)], "run_at timestamp, run int")
+        dropped = per_run(self.spark, sorted(set(unusable)), "run int, kind string")
+        arrivals = received_records(self.landing).where("kind <> 'pairs'").join(runs, "run_at").join(dropped, ["run", "kind"], "left_anti")
+        values = ["item", "synced_at", "pipeline_id"]
         last = merge.last_arrival(arrivals, ["kind", "id", "run"], ARRIVAL_ORDER, values)
         return written(self.spark, last, "arrivals")
 
     def _deal_rows(self, arrivals: DataFrame) -> DataFrame:
         """Each received deal as a fact row, its references unchecked, and its contacts; ``complete`` if it has all required fields."""
-        contacts = jsonx.text_array(jsonx.field(jsonx.parse_variant("payload"), "contact_ids"))
-        raw = arrivals.where("kind = 'raw_deals'").withColumn("id", F.struct("id", "run", F.array_sort(F.array_distinct(F.array_compact(
+        contacts = jsonx.text_array(jsonx.field("item", "contact_ids"))
+        raw = arrivals.where("kind = 'raw_deals'").withColumn("id", F.struct("id", "run", F.sort_array(F.array_distinct(F.array_compact(
             contacts))).alias("contacts")))
         fields = normalize.deal_fields(raw).withColumnRenamed("owner_any", "owner_id").withColumn(
             "id", F.struct("id.id", "id.run", "id.contacts", normalize.has_required_fields().alias("complete")))
@@ -133,7 +143,7 @@ class Replay(SyncRunner):
     def _bad_values(self, infos: list[RunInfo], arrivals: DataFrame, deal_rows: DataFrame) -> list[int]:
         """Per run, the values that do not cast among the records stored as of that run."""
         checked = written(self.spark, reduce(DataFrame.unionByName, (
-            normalize_raw(arrivals.where(F.col("kind") == kind).withColumn("id", F.struct("kind", "id", "run"))).select("id.*", "bad_values")
+            normalize_raw(_of_kind(arrivals, kind).withColumn("id", F.struct("kind", "id", "run"))).select("id.*", "bad_values")
             for kind, normalize_raw in CHECKED.items())), "checked-values")
         keyed = checked.unionByName(deal_rows.select(F.lit("raw_deals").alias("kind"), "id", "run", "bad_values", "stage_id", "pipeline_id"),
                                     allowMissingColumns=True)
@@ -156,7 +166,7 @@ class Replay(SyncRunner):
 
     def _count_bad(self, suspects: DataFrame, parents: DataFrame, failed: set[int], n_runs: int) -> list[int]:
         """``_bad_values`` if exactly the runs ``failed`` fail."""
-        marks = self.spark.createDataFrame([(k, k in failed) for k in range(n_runs)], "run int, failed boolean")
+        marks = per_run(self.spark, [(k, k in failed) for k in range(n_runs)], "run int, failed boolean")
         seen = views(suspects.join(marks, "run"), ["kind", "id"], ["stage_id", "pipeline_id", "bad_values"], n_runs).where("bad_values > 0")
         known = views(parents.join(marks, "run"), ["stage_id"], ["pipeline_id"], n_runs)
         counted = seen.where("kind <> 'raw_deals'").select("begin", "end", "bad_values").union(
@@ -173,12 +183,11 @@ class Replay(SyncRunner):
     def _write_state(self, infos: list[RunInfo], good: list[int], arrivals: DataFrame, deal_rows: DataFrame, out: str) -> dict[int, dict]:
         """Write the tables as of the last good run; returns what each good run received, by resource."""
         spark, store = self.spark, self.store
-        runs = spark.createDataFrame([(old, new, infos[old].run_at) for new, old in enumerate(good)], "old int, new int, run_at timestamp")
+        runs = per_run(spark, [(old, new, infos[old].run_at) for new, old in enumerate(good)], "old int, new int, run_at timestamp")
         renumbered = lambda df: df.withColumnRenamed("run", "old").join(runs.select("old", F.col("new").alias("run")), "old").drop("old")
         stored = renumbered(arrivals)
 
-        raw_cols = [c for c in RAW_SCHEMA.names if c not in ("table", "id")]
-        latest = merge.last_arrival(stored, ["kind", "id"], ["run"], [c for c in raw_cols if c in stored.columns])
+        latest = with_raw_columns(merge.last_arrival(stored, ["kind", "id"], ["run"], ["item", "synced_at", "pipeline_id"]))
         known = written(spark, stored.where(F.col("kind").isin("raw_products", "raw_contacts", *REFERENCES.values())).groupBy("kind", "id").agg(
             F.min("run").alias("since")), "known-keys")
         products = known.where("kind = 'raw_products'").select(F.col("id").alias("product_id"), F.col("since").alias("stored_since"))
@@ -207,7 +216,7 @@ class Replay(SyncRunner):
 
         rows = [changes.keyed_rows(versions, "deals", F.col("valid_from").alias("run_at")), changes.keyed_pairs(bridge, "deal_products", "run_at")]
         for kind, normalized in DIMENSIONS.items():
-            rows.append(changes.keyed_rows(normalized(stored.where(F.col("kind") == kind).withColumn("id", F.struct("id", "run_at"))).withColumns(
+            rows.append(changes.keyed_rows(normalized(_of_kind(stored, kind).withColumn("id", F.struct("id", F.col("synced_at").alias("run_at")))).withColumns(
                 {"run_at": F.col("id.run_at"), "id": F.col("id.id")}), kind.removeprefix("raw_"), "run_at"))
         first_runs = in_fact.join(runs, F.col("in_fact_since") == F.col("run_at")).select(F.col("deal_id").alias("id"), F.col("new").alias("in_fact"))
         contacts = self._contact_changes(deal_rows, first_runs, known, len(good)).join(

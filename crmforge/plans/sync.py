@@ -67,6 +67,11 @@ ARRIVAL_SCHEMA = T.StructType([
     T.StructField("run_key", T.StringType()),
 ])
 
+#: Arrivals whose raw columns are not derived yet, but for the parent pipeline of stages.
+RECEIVED_SCHEMA = T.StructType([
+    *(f for f in ARRIVAL_SCHEMA if f.name not in ("payload", "updated_at", "status", "stage_id", "owner_id", "run_key")),
+    T.StructField("item", T.VariantType())])
+
 # Order of arrivals within a run, most significant first (the run itself is
 # the same for every arrival of a batch).
 ARRIVAL_ORDER = ["feed_rank", "parent_page_no", "parent_position", "page_no", "position"]
@@ -105,7 +110,7 @@ def _run_key_col(ts: str = "run_at"):
     return F.format_string("%017d", F.unix_micros(F.col(ts)))
 
 
-def extract_arrivals(landing: Landing) -> DataFrame:
+def received_records(landing: Landing) -> DataFrame:
     """Every usable received record of every run, in one frame.
 
     ``kind`` names the raw table it feeds (or ``pairs`` for product fan-out
@@ -124,11 +129,22 @@ def extract_arrivals(landing: Landing) -> DataFrame:
         parts.append(raw.timed_arrivals(rec, resource).withColumn("kind", F.lit(SNAPSHOT_TABLES[resource])))
     simple = raw.simple_arrivals(rec)
     parts.append(simple.withColumn("kind", F.concat(F.lit("raw_"), F.col("resource"))).drop("resource"))
-    out = None
-    for p in parts:
-        p = conform(p.withColumn("run_key", _run_key_col()), ARRIVAL_SCHEMA)
-        out = p if out is None else out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (conform(p, RECEIVED_SCHEMA) for p in parts))
+
+
+def with_raw_columns(received: DataFrame) -> DataFrame:
+    """Received records of all kinds with the columns that their raw tables derive from them."""
+    derived, kind = raw.promoted(), F.col("kind")
+    is_deal, is_simple = kind == "raw_deals", kind.isin(*(f"raw_{r}" for r in raw.SIMPLE_RESOURCES))
+    return received.withColumns({
+        "payload": derived["payload"], "updated_at": F.when(~is_simple, derived["updated_at"]),
+        "pipeline_id": F.when(is_deal, derived["pipeline_id"]).otherwise(F.col("pipeline_id")),
+        **{c: F.when(is_deal, derived[c]) for c in ("status", "stage_id", "owner_id")}}).drop("item")
+
+
+def extract_arrivals(landing: Landing) -> DataFrame:
+    """``received_records`` with their raw columns and the key of their run's partition."""
+    return conform(with_raw_columns(received_records(landing)).withColumn("run_key", _run_key_col()), ARRIVAL_SCHEMA)
 
 
 def run_infos(landing: Landing) -> list[RunInfo]:

@@ -33,9 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from crmforge.operators import raw
 from crmforge.plans.landing import PAGE_COLUMNS, Landing
 from crmforge.plans.replay import Replay
-from crmforge.plans.store import Store, run_key
+from crmforge.plans.store import RAW_SCHEMA, Store, run_key
 from crmforge.plans.sync import MetricsDefinition, chain_digest, deals_per_stage
 from crmforge.session import path_exists
+from crmforge.sources.pages import DEAL_FEEDS
 from crmforge.sources.runlog import WORKER
 
 API_PAGES_SCHEMA = T.StructType([
@@ -119,8 +120,8 @@ class SyncStream:
 class RawDealStream:
     """``foreachBatch`` handler keeping the raw deal table current.
 
-    Deal records are kept per run; a batch re-derives the records of the
-    runs it touches (a chain counts once all its pages have landed) and the
+    Only pages of the deal feeds are kept. Deal records are kept per run; a batch
+    re-derives the records of the runs it touches (a chain counts once all its pages have landed) and the
     raw table is the last arrival over the newest records of every run.
     """
 
@@ -135,13 +136,14 @@ class RawDealStream:
         return self.spark.read.schema(schema).json(f"{self.root}/manifest")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("resource").isin(*DEAL_FEEDS))
         touched = [r[0] for r in batch.select("run_at").distinct().collect()]
         if not touched:
             return
         self.landed.add(batch, batch_id)
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         pages = self.landed.pages().filter(F.col("run_at").isin(*touched))
-        arrivals = raw.deal_arrivals(Landing(pages, f"{self.root}/landing/{tag}").records).withColumn(
+        arrivals = raw.deal_arrivals(Landing(pages).records).withColumn(
             "run_key", F.format_string("%017d", F.unix_micros("run_at")))
         arrivals.drop("run_at").write.parquet(f"{self.root}/arrivals/batch={tag}")
         manifest = self.spark.createDataFrame([(run_key(t), tag) for t in touched],
@@ -157,6 +159,8 @@ class RawDealStream:
             .json(f"{self.root}/published")
 
     def raw_deals(self) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/published"):
+            return self.spark.createDataFrame([], RAW_SCHEMA).select(*raw.RAW_DEAL_COLS)
         pub = self.spark.read.schema("batch string").json(f"{self.root}/published")
         last = pub.agg(F.max("batch")).first()[0]
         return self.spark.read.parquet(f"{self.root}/raw_deals/batch={last}").select(*raw.RAW_DEAL_COLS)
