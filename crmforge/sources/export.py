@@ -9,7 +9,7 @@ these deals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmforge.functions import casts, jsonx
@@ -50,11 +50,10 @@ def validation(export: DataFrame) -> DataFrame:
     bad = lines.filter(F.col("problem").isNotNull()).select(
         "file_name", "line_no", F.col("problem").alias("reason"), F.lit(None).cast("string").alias("id"))
     usable = lines.filter(F.col("problem").isNull()).select("file_name", "line_no", "id")
-    firsts = first_arrival_per_key(usable, ["id"], ["file_name", "line_no"],
-                                   ["file_name", "line_no"]).select(
-        "id", F.col("file_name").alias("_f"), F.col("line_no").alias("_l"))
-    repeats = (usable.join(firsts, "id", "inner")
-               .filter((F.col("file_name") != F.col("_f")) | (F.col("line_no") != F.col("_l")))
+    # A window reads the lines once, where a join with the first lines would parse every record twice.
+    place = F.struct("file_name", "line_no")
+    repeats = (usable.withColumn("first", F.min(place).over(Window.partitionBy("id")))
+               .filter(place != F.col("first"))
                .select("file_name", "line_no", F.lit("repeat").alias("reason"), "id"))
     return bad.unionByName(repeats)
 

@@ -11,6 +11,7 @@ from crmforge.plans.landing import Landing
 from crmforge.plans.replay import per_run
 from crmforge.plans.sync import received_records
 from crmforge.session import new_work_dir
+from crmforge.sources import export
 from crmforge.streaming.sync_stream import RawDealStream
 
 
@@ -66,3 +67,12 @@ def test_raw_deal_stream_keeps_deal_pages_only(spark):
     handler(_pages(spark), 1)
     assert [r.status for r in handler.raw_deals().collect()] == ["lost"]
     assert [r.resource for r in handler.landed.pages().select("resource").distinct().collect()] == ["deals_won"]
+
+
+def test_repeated_export_lines_are_found_in_one_pass(spark):
+    """Lines are read once to find unusable ones and once to find repeats."""
+    lines = [("f", n, record) for n, record in enumerate(['{"id": 1}', "", '{"id": "1"}', '{"id": 2}', '{"x": 1}'])]
+    found = export.validation(spark.createDataFrame(lines, "file_name string, line_no int, record string").withColumn(
+        "exported_at", F.current_timestamp()))
+    assert {(r.line_no, r.reason, r.id) for r in found.collect()} == {(1, "empty", None), (2, "repeat", "1"), (4, "no_id", None)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
