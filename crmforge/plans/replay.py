@@ -128,7 +128,7 @@ class Replay(SyncRunner):
         arrivals = received_records(self.landing).where("kind <> 'pairs'").join(runs, "run_at").join(dropped, ["run", "kind"], "left_anti")
         values = ["item", "synced_at", "pipeline_id"]
         last = merge.last_arrival(arrivals, ["kind", "id", "run"], ARRIVAL_ORDER, values)
-        return written(self.spark, last, "arrivals")
+        return written(self.spark, last, "arrivals", "kind")
 
     def _deal_rows(self, arrivals: DataFrame) -> DataFrame:
         """Each received deal as a fact row, its references unchecked, and its contacts; ``complete`` if it has all required fields."""

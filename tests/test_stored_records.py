@@ -76,3 +76,18 @@ def test_repeated_export_lines_are_found_in_one_pass(spark):
         "exported_at", F.current_timestamp()))
     assert {(r.line_no, r.reason, r.id) for r in found.collect()} == {(1, "empty", None), (2, "repeat", "1"), (4, "no_id", None)}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_stored_records_are_read_by_resource_and_never_shuffled(spark):
+    """Copies, pages after the last and incomplete chains are left out by the number of their landed row."""
+    at, user = "2026-01-01T00:00:00Z", lambda n: {"id": f"u{n}"}
+    rows = [page(at, "users", [user(1), {"name": "x"}], last=False), page(at, "users", [user(1), {"name": "x"}], last=False),
+            page(at, "users", [user(2)], page_no=2), page(at, "users", [user(3)], page_no=3), page(at, "products", []),
+            page(at, "sources", [{"id": "s1"}], last=False), page(at, "contacts", body="{")]
+    stored, lazy = Landing(pages_df(spark, rows), new_work_dir(spark, "test-landing")), Landing(pages_df(spark, rows))
+    users = stored.records.where("resource = 'users'")
+    assert "Exchange hashpartitioning" not in _plan(users) and "from_json" not in _plan(users)
+    assert "PartitionFilters: [isnotnull(resource" in _plan(users)
+    shown = lambda df: sorted(map(str, df.select("resource", "page_no", "position", "id", "record").collect()))
+    assert len(shown(users)) == 3 and shown(stored.records) == shown(lazy.records)
+    assert sorted(map(str, stored.chains.collect())) == sorted(map(str, lazy.chains.collect()))
