@@ -41,10 +41,11 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
     prev, epoch = store.current_state(), store.next_epoch()
     out = f"{store.state_path(loaded_at, epoch)}-load-{uuid.uuid4().hex[:8]}"
 
-    lines = X.export_deals(export).select(
+    lines = written(store.spark, X.parse_lines(export).select("file_name", "line_no", "problem", "id", "item"), "export-lines")
+    deals = X.deals_of(lines).select(
         F.lit("deals_ongoing").alias("resource"), "id", "item",
         F.lit(loaded_at).cast("timestamp").alias("run_at"), F.lit(1).alias("page_no"), F.lit(0).alias("position"))
-    batch = written(store.spark, conform(raw.raw_columns(raw.deal_arrivals(lines), raw.RAW_DEAL_COLS), RAW_SCHEMA, "raw_deals"), "export-deals")
+    batch = written(store.spark, conform(raw.raw_columns(raw.deal_arrivals(deals), raw.RAW_DEAL_COLS), RAW_SCHEMA, "raw_deals"), "export-deals")
     admitted = normalize.admitted(normalize.deal_fields(batch), store.dim(prev, "pipeline_stages"))
     rows = written(store.spark, conform(normalize.deals(admitted, *(
         store.dim(prev, t) for t in ("users", "sources", "campaigns", "organizations"))), DEAL_SCHEMA), "export-rows")
@@ -52,7 +53,7 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
     row = {"run_at": loaded_at, "epoch": epoch, "source": BACKFILL, "status": "ok", "state": out, "bad_values": bad,
            "n_records": batch.count(), "received": {}}
     if not bad:
-        _write_state(store, prev, out, export, batch, rows)
+        _write_state(store, prev, out, lines, batch, rows)
         problem = write_derived_tables(store, out, metrics, prev, loaded_at)
     else:
         problem = {"status": "error", "state": None, "error_message": failure_message([], bad)}
@@ -61,7 +62,7 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
     return row
 
 
-def _write_state(store: Store, prev: str | None, out: str, export: DataFrame, batch: DataFrame, rows: DataFrame) -> None:
+def _write_state(store: Store, prev: str | None, out: str, lines: DataFrame, batch: DataFrame, rows: DataFrame) -> None:
     """Write the tables that a load changes, and carry the others over."""
     valid_from = batch.agg(F.max("synced_at").alias("valid_from"))
     raw_all = store.raw_all(prev)
@@ -76,4 +77,4 @@ def _write_state(store: Store, prev: str | None, out: str, export: DataFrame, ba
     pairs = normalize.bridge_pairs(store.raw(out, "raw_deal_products"), store.deals(out), store.raw(out, "raw_products"))
     merge.insert_if_absent(store.table(prev, "deal_products"), pairs, ["deal_id", "product_id"]).write.parquet(f"{out}/deal_products")
     store.table(prev, "child_records").write.parquet(f"{out}/child_records")
-    X.validation(export).write.parquet(f"{out}/rejected_lines")
+    X.unusable_lines(lines).write.parquet(f"{out}/rejected_lines")

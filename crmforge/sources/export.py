@@ -46,7 +46,11 @@ def parse_lines(export: DataFrame) -> DataFrame:
 def validation(export: DataFrame) -> DataFrame:
     """Lines that are not usable deals, with the reason; repeats of an id
     already seen on an earlier usable line included."""
-    lines = parse_lines(export)
+    return unusable_lines(parse_lines(export))
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """``validation`` of parsed lines."""
     bad = lines.filter(F.col("problem").isNotNull()).select(
         "file_name", "line_no", F.col("problem").alias("reason"), F.lit(None).cast("string").alias("id"))
     usable = lines.filter(F.col("problem").isNull()).select("file_name", "line_no", "id")
@@ -72,6 +76,11 @@ def export_deals(export: DataFrame) -> DataFrame:
     return firsts.withColumn("item", jsonx.parse_variant("record"))
 
 
+def deals_of(lines: DataFrame) -> DataFrame:
+    """Like ``export_deals``, from parsed lines that are stored, so that none is parsed again: ``id`` and ``item``."""
+    return first_arrival_per_key(lines.filter(F.col("problem").isNull()), ["id"], ["file_name", "line_no"], ["item"])
+
+
 def deal_time(item: Column | str, name: str) -> Column:
     value, _ = casts.cast_timestamp(jsonx.as_text(jsonx.field(item, name)))
     return value

@@ -10,7 +10,7 @@ from crmforge.operators import normalize, raw
 from crmforge.plans.landing import Landing
 from crmforge.plans.replay import per_run
 from crmforge.plans.sync import received_records
-from crmforge.session import new_work_dir
+from crmforge.session import new_work_dir, written
 from crmforge.sources import export
 from crmforge.streaming.sync_stream import RawDealStream
 
@@ -91,3 +91,12 @@ def test_stored_records_are_read_by_resource_and_never_shuffled(spark):
     shown = lambda df: sorted(map(str, df.select("resource", "page_no", "position", "id", "record").collect()))
     assert len(shown(users)) == 3 and shown(stored.records) == shown(lazy.records)
     assert sorted(map(str, stored.chains.collect())) == sorted(map(str, lazy.chains.collect()))
+
+
+def test_stored_export_lines_are_not_parsed_again(spark):
+    lines = spark.createDataFrame([("f", 0, '{"id": 1, "a": 2}'), ("f", 1, '{"id": 1}'), ("f", 2, "{")], "file_name string, line_no int, record string")
+    stored = written(spark, export.parse_lines(lines.withColumn("exported_at", F.current_timestamp())), "test-lines")
+    deals, unusable = export.deals_of(stored), export.unusable_lines(stored)
+    assert "from_json" not in _plan(deals) + _plan(unusable)
+    assert [(r.id, r.a) for r in deals.select("id", jsonx.field_text("item", "a").alias("a")).collect()] == [("1", "2")]
+    assert {(r.line_no, r.reason) for r in unusable.collect()} == {(1, "repeat"), (2, "unparseable")}
