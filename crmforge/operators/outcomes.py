@@ -45,8 +45,8 @@ def sales_cycle(deals: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def _without(counts: str, *folds: Column) -> Column:
-    """Sum of an array of counts per fold, leaving out ``folds``; fold number ``FOLDS`` is empty."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+    """Stored sum of an array of counts per fold, leaving out ``folds``; fold number ``FOLDS`` is empty."""
+    total = F.col(f"{counts}_total")
     for fold in folds:
         total = total - F.coalesce(F.get(counts, fold), F.lit(0))
     return total
@@ -82,7 +82,9 @@ def win_forecast(deals: DataFrame) -> DataFrame:
 
     per_fold = lambda condition: F.array(*(F.count_if((F.col("fold") == k) & condition) for k in range(FOLDS)))
     cells = written(spark, rows.where(closed).select("status", "fold", grouped(list(range(len(groupings)))).alias("g")).groupBy("g.grouping", "g.group").agg(
-        per_fold(F.lit(True)).alias("n"), per_fold(F.col("status") == "won").alias("won")), "outcomes-per-group")
+        per_fold(F.lit(True)).alias("n"), per_fold(F.col("status") == "won").alias("won"), F.count(F.lit(1)).alias("n_total"),
+        F.count_if(F.col("status") == "won").alias("won_total")).withColumn(
+        "filled", F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda fold: F.get("n", fold) > 0)), "outcomes-per-group")
 
     overall = cells.where("grouping = 0").first()
     if overall is None or not 0 < sum(overall["won"]) < sum(overall["n"]):
@@ -98,7 +100,8 @@ def win_forecast(deals: DataFrame) -> DataFrame:
             p = (_without("won", fold, held_out) + PRIOR_DEALS * prior) / (_without("n", fold, held_out) + PRIOR_DEALS)
             wins = F.get("won", fold)
             return F.when(fold == held_out, 0.0).otherwise(-wins * F.log(p) - (F.get("n", fold) - wins) * F.log(1 - p))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.lit(0.0), lambda total, fold: total + of_fold(fold))
+        # Most groups are small, so most of their folds are empty and lose nothing.
+        return F.aggregate("filled", F.lit(0.0), lambda total, fold: total + of_fold(fold))
 
     losses = cells.select("grouping", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(FOLDS)), loss)).alias("fold", "loss")).groupBy(
         "grouping", "fold").agg(F.sum("loss").alias("loss")).collect()  # one row per grouping and fold

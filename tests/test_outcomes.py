@@ -78,3 +78,9 @@ def test_no_forecast_without_both_outcomes(spark):
     rows = [r for r in made_up(50, lambda owner, source: 1.0)]
     assert {r.p_won for r in win_forecast(deals_df(spark, rows)).collect()} == {None}
     assert win_forecast(deals_df(spark, [])).count() == 0
+
+
+def test_forecast_adds_no_counts_per_deal(spark):
+    """Totals of a group's folds are stored with the group, not summed again for each deal of it."""
+    forecast = win_forecast(deals_df(spark, list(made_up(200, lambda owner, source: 0.5))))
+    assert "aggregate(" not in forecast._jdf.queryExecution().optimizedPlan().toString()
