@@ -45,8 +45,11 @@ def load_export(store: Store, export: DataFrame, loaded_at=None, metrics: Metric
     deals = X.deals_of(lines).select(
         F.lit("deals_ongoing").alias("resource"), "id", "item",
         F.lit(loaded_at).cast("timestamp").alias("run_at"), F.lit(1).alias("page_no"), F.lit(0).alias("position"))
-    batch = written(store.spark, conform(raw.raw_columns(raw.deal_arrivals(deals), raw.RAW_DEAL_COLS), RAW_SCHEMA, "raw_deals"), "export-deals")
-    admitted = normalize.admitted(normalize.deal_fields(batch), store.dim(prev, "pipeline_stages"))
+    # Raw rows are stored together with the fields that the fact reads, so no payload is parsed again.
+    received = raw.raw_columns(raw.deal_arrivals(deals), [*raw.RAW_DEAL_COLS, "item"])
+    stored = written(store.spark, normalize.deal_fields(received.select(F.struct(*raw.RAW_DEAL_COLS).alias("id"), "item")), "export-deals")
+    batch = conform(stored.select("id.*"), RAW_SCHEMA, "raw_deals")
+    admitted = normalize.admitted(stored.withColumn("id", F.col("id.id")), store.dim(prev, "pipeline_stages"))
     rows = written(store.spark, conform(normalize.deals(admitted, *(
         store.dim(prev, t) for t in ("users", "sources", "campaigns", "organizations"))), DEAL_SCHEMA), "export-rows")
     bad = rows.agg(F.sum("bad_values")).first()[0] or 0

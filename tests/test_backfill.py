@@ -13,6 +13,7 @@ from test_replay import stored
 
 from crmforge import jobs
 from crmforge.operators.metrics import stage_flow
+from crmforge.plans import backfill
 from crmforge.plans.backfill import load_export
 from crmforge.plans.landing import Landing
 from crmforge.plans.replay import Replay
@@ -57,6 +58,18 @@ def test_lost_deals_arrive_once(spark, synced):
     assert {k: v for k, v in again.items() if k not in stamped} == {k: v for k, v in after.items() if k not in stamped}
 
 
+def test_fact_rows_need_no_parsing(spark, synced, monkeypatch):
+    plans, written = {}, backfill.written
+
+    def noted(session, df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(session, df, purpose)
+
+    monkeypatch.setattr(backfill, "written", noted)
+    assert load_export(synced, lines(spark, [deal("new")]))["status"] == "ok"
+    assert [purpose for purpose, plan in plans.items() if "from_json(" in plan] == ["export-lines"]
+
+
 def test_a_bad_value_changes_no_table(spark, synced):
     before = stored(synced)
     row = load_export(synced, lines(spark, [deal("d1", status="lost"), deal("new", amount="1.234,50")]))
