@@ -31,10 +31,12 @@ def named_records(raw_deals: DataFrame) -> DataFrame:
     """Every record that a deal with all required fields names, once per deal."""
     parsed = raw_deals.select("id", jsonx.parse_variant("payload").alias("item"))
     contacts = jsonx.text_array(jsonx.field("item", "contact_ids"))
-    fields = normalize.required_fields(normalize.deal_fields(parsed.withColumn("id", F.struct("id", contacts.alias("contacts")))))
+    fields = normalize.deal_fields(parsed.withColumn("id", F.struct("id", contacts.alias("contacts"))))
     one_each = F.array(_record("stages", F.col("stage_id"), F.col("pipeline_id")), *(_record(r, F.col(c)) for r, c in REFERENCES.items()))
     named = F.array_distinct(F.concat(one_each, F.transform("id.contacts", lambda c: _record("contacts", c))))
-    return fields.select(F.col("id.id").alias("deal_id"), F.explode(named).alias("record")).select("record.*", "deal_id").where("id is not null")
+    # A filter on the required fields would move before the parsing and parse every payload again.
+    return fields.select(F.col("id.id").alias("deal_id"), F.explode_outer(F.when(normalize.has_required_fields(), named)).alias("record")).select(
+        "record.*", "deal_id").where("id is not null")
 
 
 def _stored_records(store: Store, state: str, stage_keys: DataFrame) -> DataFrame:

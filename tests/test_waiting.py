@@ -8,6 +8,7 @@ from collections import Counter
 import brute
 
 from crmforge import jobs
+from crmforge.plans.waiting import named_records
 
 
 def test_equals_a_search_of_all_deals(spark, data_root):
@@ -31,3 +32,10 @@ def test_equals_a_search_of_all_deals(spark, data_root):
         expected.update(missing)
     got = {(r.resource, r.id, r.pipeline_id): r.n_deals for r in jobs.missing_references(spark, folder).collect()}
     assert got == expected and {resource for resource, _, _ in got} >= {"stages", "users"}
+
+
+def test_each_payload_is_parsed_once(spark, tmp_path):
+    path = str(tmp_path / "raw")
+    spark.createDataFrame([("d1", '{"id": "d1"}')], "id string, payload string").write.parquet(path)
+    plan = named_records(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
