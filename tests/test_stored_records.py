@@ -100,3 +100,9 @@ def test_stored_export_lines_are_not_parsed_again(spark):
     assert "from_json" not in _plan(deals) + _plan(unusable)
     assert [(r.id, r.a) for r in deals.select("id", jsonx.field_text("item", "a").alias("a")).collect()] == [("1", "2")]
     assert {(r.line_no, r.reason) for r in unusable.collect()} == {(1, "repeat"), (2, "unparseable")}
+
+
+def test_landed_rows_are_gathered_from_their_records_once(spark):
+    """The chains and the choice of used rows both read what was gathered."""
+    summary = Landing(_pages(spark), new_work_dir(spark, "test-landing")).summary
+    assert {path.split("/")[-2] for path in summary.inputFiles()} == {"rows"}
